@@ -1,0 +1 @@
+"""Column expressions and small join helpers used across the jobs."""

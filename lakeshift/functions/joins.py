@@ -1,0 +1,27 @@
+"""Joins whose broadcast side is measured before it is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in bytes of its rows rendered as JSON, that is broadcast.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """Rows times width of ``df``, measured in one small aggregate job."""
+    row = df.agg(F.coalesce(F.sum(F.length(F.to_json(F.struct(*df.columns)))), F.lit(0)).alias("b")).first()
+    return int(row["b"])
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only if measured small.
+
+    The measurement is one aggregate over ``small``.  Beyond the limit the
+    join stays a shuffled join, where adaptive execution splits skewed keys.
+    """
+    if measured_bytes(small) <= limit_bytes:
+        small = F.broadcast(small)
+    return big.join(small, on, how)
