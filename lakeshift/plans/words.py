@@ -107,11 +107,12 @@ def keyed_declare_table(spark: SparkSession, data_dir: str, keyspace: str = KEYS
 def apply_updates(spark: SparkSession, name: str, log: DataFrame, quarantine: str) -> DataFrame:
     """Apply a batch of the update log to a versioned keyed word table.
 
-    Updates with a null key part go to ``quarantine`` (appended); per key
+    Updates with a null key part are written to the ``quarantine`` folder
+    (replacing what an earlier attempt of the same batch wrote); per key
     the batch's winner is merged in only if it is newer than the stored
     row, so reruns and late batches cannot undo a newer write.
     """
-    updates.rejected_updates(log).write.mode("append").parquet(quarantine)
+    updates.rejected_updates(log).write.mode("overwrite").parquet(quarantine)
     winners = updates.winning_updates(log)
     return keyed.upsert_newer(spark, name, winners.select(
         "user_name", "word", "word_count", "written_at", "update_id"
