@@ -130,3 +130,40 @@ def synthetic_keyed_load(spark: SparkSession, data_dir: str, n: int | None = Non
     count = n if n is not None else spark.table(name).count()
     rows = generate.synthetic(spark, count, {"dep_id": DEPARTMENTS, "age": AGES}, seed)
     return keyed.overwrite(spark, name, rows, keys_checked=True)
+
+
+# Reference SQL (DuckDB dialect) over views ``staff_roster`` and
+# ``staff_intake``; the tests compare each job with its statement.
+STAFF_AGE_BY_DEPARTMENT_SQL = """
+SELECT dep_id, count(*) AS n, avg(age) AS avg_age FROM staff_roster GROUP BY dep_id
+"""
+
+CONFORMED_INTAKE_SQL = """
+SELECT CAST(id AS VARCHAR) AS id, CAST(dep_id AS VARCHAR) AS dep_id, age FROM staff_intake
+"""
+
+_CONFLICTING_IDS = """
+SELECT id FROM staff_intake WHERE id IS NOT NULL GROUP BY id
+HAVING count(DISTINCT coalesce(CAST(dep_id AS VARCHAR), '-') || '|' || coalesce(CAST(age AS VARCHAR), '-')) > 1
+"""
+
+INTAKE_FAILURES_SQL = f"""
+SELECT * FROM (
+  SELECT i.id, i.dep_id, i.age,
+         CASE WHEN i.id IS NULL THEN 'null_id'
+              WHEN i.id IN ({_CONFLICTING_IDS}) THEN 'conflicting_id'
+              WHEN i.dep_id IS NULL OR i.dep_id NOT BETWEEN 0 AND 2 THEN 'bad_dep_id'
+              WHEN i.age IS NULL OR i.age NOT BETWEEN 20 AND 59 THEN 'bad_age' END AS reason
+  FROM staff_intake i) WHERE reason IS NOT NULL
+"""
+
+ACCEPTED_INTAKE_SQL = f"""
+SELECT DISTINCT CAST(id AS VARCHAR) AS id, CAST(dep_id AS VARCHAR) AS dep_id, age
+FROM staff_intake WHERE id IS NOT NULL AND id NOT IN ({_CONFLICTING_IDS})
+"""
+
+STAFF_AFTER_UPSERT_SQL = f"""
+WITH accepted AS ({ACCEPTED_INTAKE_SQL})
+SELECT * FROM staff_roster WHERE id NOT IN (SELECT id FROM accepted)
+UNION ALL SELECT * FROM accepted
+"""

@@ -107,3 +107,62 @@ def cut_classifier(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFr
 def price_kmeans(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
     """k-means over scaled (carat, price); centers in original units."""
     return learn.weight_price_clusters(stones(spark, data_dir), k, seed)
+
+
+# Reference SQL (DuckDB dialect) for the exact reports, over a view named
+# ``diamond_stock``; the tests compare each job with its statement.
+GRADE_PRICE_SUMMARY_SQL = """
+SELECT cut, color, clarity, count(*) AS n, count(price) AS priced,
+       min(price) AS min_price, avg(price) AS avg_price, max(price) AS max_price
+FROM diamond_stock GROUP BY cut, color, clarity
+"""
+
+PRICE_PER_CARAT_BY_CLARITY_SQL = """
+SELECT clarity, count(price) AS n, avg(price / carat) AS avg_price_per_carat
+FROM diamond_stock GROUP BY clarity
+"""
+
+CLARITY_COLOR_PIVOT_SQL = """
+SELECT clarity,
+       avg(price) FILTER (WHERE color = 'D') AS "D", avg(price) FILTER (WHERE color = 'E') AS "E",
+       avg(price) FILTER (WHERE color = 'F') AS "F", avg(price) FILTER (WHERE color = 'G') AS "G",
+       avg(price) FILTER (WHERE color = 'H') AS "H", avg(price) FILTER (WHERE color = 'I') AS "I",
+       avg(price) FILTER (WHERE color = 'J') AS "J"
+FROM diamond_stock GROUP BY clarity
+"""
+
+CARAT_BAND_COUNTS_SQL = """
+SELECT CAST(floor(carat / 0.25) * 0.25 AS DOUBLE) AS band_low, count(*) AS n, avg(price) AS avg_price
+FROM diamond_stock GROUP BY 1
+"""
+
+DUPLICATE_STOCK_ROWS_SQL = """
+SELECT carat, cut, color, clarity, depth, table_pct, price, x, y, z, count(*) AS copies
+FROM diamond_stock GROUP BY ALL HAVING count(*) >= 2
+"""
+
+STRING_WIDTH_PROFILE_SQL = """
+SELECT 'cut' AS column_name, CAST(coalesce(max(length(cut)), 0) AS INTEGER) AS max_chars,
+       CAST(coalesce(max(octet_length(encode(cut))), 0) AS INTEGER) AS max_bytes,
+       count(*) FILTER (WHERE cut IS NULL) AS nulls, count(*) FILTER (WHERE cut = '') AS empties
+FROM diamond_stock
+UNION ALL
+SELECT 'color', CAST(coalesce(max(length(color)), 0) AS INTEGER),
+       CAST(coalesce(max(octet_length(encode(color))), 0) AS INTEGER),
+       count(*) FILTER (WHERE color IS NULL), count(*) FILTER (WHERE color = '')
+FROM diamond_stock
+UNION ALL
+SELECT 'clarity', CAST(coalesce(max(length(clarity)), 0) AS INTEGER),
+       CAST(coalesce(max(octet_length(encode(clarity))), 0) AS INTEGER),
+       count(*) FILTER (WHERE clarity IS NULL), count(*) FILTER (WHERE clarity = '')
+FROM diamond_stock
+"""
+
+DIMENSION_QUARANTINE_SQL = """
+SELECT * FROM (
+  SELECT *, CASE WHEN x IS NULL OR x = 0 THEN 'x' WHEN y IS NULL OR y = 0 THEN 'y'
+                 WHEN z IS NULL OR z = 0 THEN 'z' END AS reason
+  FROM diamond_stock) WHERE reason IS NOT NULL
+"""
+
+PRICED_STONES_SQL = "SELECT * FROM diamond_stock WHERE price IS NOT NULL"

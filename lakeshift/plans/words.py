@@ -187,3 +187,116 @@ def keyed_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     words = reports.key_integrity(stored_words(spark, data_dir), "word_counts", ["user_name", "word"])
     staff = reports.key_integrity(read_table(spark, data_dir, "staff_roster"), "staff_roster", ["id"])
     return words.unionByName(staff)
+
+
+# Reference SQL (DuckDB dialect) over views ``word_counts`` and
+# ``word_updates``; the tests compare each job with its statement.
+STORED_WORDS_SQL = "SELECT user_name, word, word_count FROM word_counts"
+
+WORD_TOTALS_BY_USER_SQL = """
+SELECT user_name, count(*) AS n_words, CAST(coalesce(sum(word_count), 0) AS BIGINT) AS total_count
+FROM word_counts GROUP BY user_name
+"""
+
+WORD_TOTALS_OVERALL_SQL = """
+SELECT word, count(*) AS users, CAST(coalesce(sum(word_count), 0) AS BIGINT) AS total_count
+FROM word_counts GROUP BY word
+"""
+
+TOP_WORDS_PER_USER_SQL = """
+SELECT user_name, CAST(rank AS INTEGER) AS rank, word, word_count FROM (
+  SELECT user_name, word, word_count,
+         row_number() OVER (PARTITION BY user_name ORDER BY word_count DESC, word ASC) AS rank
+  FROM word_counts WHERE word_count IS NOT NULL) WHERE rank <= 3
+"""
+
+USER_WORDS_LOOKUP_SQL = """
+SELECT user_name, word, word_count FROM word_counts WHERE user_name = 'mossgrove' ORDER BY word
+"""
+
+WIDTH_VIOLATIONS_SQL = """
+SELECT user_name, word, 'user_name' AS column_name, CAST(length(user_name) AS INTEGER) AS chars
+FROM word_counts WHERE length(user_name) > 256
+UNION ALL
+SELECT user_name, word, 'word', CAST(length(word) AS INTEGER) FROM word_counts WHERE length(word) > 256
+"""
+
+KEYED_INTEGRITY_SQL = """
+SELECT 'word_counts' AS table_name, count(*) AS rows,
+       count(*) FILTER (WHERE user_name IS NULL OR word IS NULL) AS null_keys,
+       (SELECT count(*) FROM (SELECT DISTINCT user_name, word FROM word_counts
+                              WHERE user_name IS NOT NULL AND word IS NOT NULL)) AS distinct_keys,
+       (SELECT count(*) FROM (SELECT user_name, word FROM word_counts
+                              WHERE user_name IS NOT NULL AND word IS NOT NULL
+                              GROUP BY ALL HAVING count(*) > 1)) AS duplicate_keys
+FROM word_counts
+UNION ALL
+SELECT 'staff_roster', count(*), count(*) FILTER (WHERE id IS NULL),
+       (SELECT count(DISTINCT id) FROM staff_roster),
+       (SELECT count(*) FROM (SELECT id FROM staff_roster WHERE id IS NOT NULL
+                              GROUP BY id HAVING count(*) > 1))
+FROM staff_roster
+"""
+
+DISTINCT_UPDATES_SQL = "SELECT DISTINCT * FROM word_updates"
+
+_WINNERS = """
+SELECT user_name, word, word_count FROM word_updates
+WHERE user_name IS NOT NULL AND word IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY user_name, word ORDER BY written_at DESC, update_id DESC) = 1
+"""
+
+WORDS_AFTER_UPSERT_SQL = f"""
+WITH winners AS ({_WINNERS})
+SELECT s.user_name, s.word, s.word_count FROM word_counts s
+ANTI JOIN winners w ON s.user_name = w.user_name AND s.word = w.word
+UNION ALL SELECT * FROM winners
+"""
+
+UPSERT_CHANGE_LOG_SQL = f"""
+WITH winners AS ({_WINNERS})
+SELECT w.user_name, w.word, s.word_count AS old_count, w.word_count AS new_count,
+       CASE WHEN s.user_name IS NULL THEN 'insert'
+            WHEN s.word_count IS NOT DISTINCT FROM w.word_count THEN 'same' ELSE 'update' END AS action
+FROM winners w LEFT JOIN word_counts s ON s.user_name = w.user_name AND s.word = w.word
+"""
+
+UPSERT_CHANGE_SUMMARY_SQL = f"""
+SELECT action, count(*) AS keys FROM ({UPSERT_CHANGE_LOG_SQL}) GROUP BY action
+UNION ALL
+SELECT 'rejected', count(DISTINCT update_id) FROM word_updates WHERE user_name IS NULL OR word IS NULL
+"""
+
+UPDATE_REJECTS_SQL = """
+SELECT DISTINCT update_id,
+       CASE WHEN user_name IS NULL AND word IS NULL THEN 'null_user_and_word'
+            WHEN user_name IS NULL THEN 'null_user' ELSE 'null_word' END AS reason
+FROM word_updates WHERE user_name IS NULL OR word IS NULL
+"""
+
+LATE_UPDATE_REPORT_SQL = """
+SELECT DATE '1970-01-01' + CAST(floor(epoch_us(written_at) / 86400000000) AS INTEGER) AS day,
+       count(*) AS updates,
+       count(*) FILTER (WHERE epoch_us(arrived_at) - epoch_us(written_at) > 3600000000) AS late,
+       max((epoch_us(arrived_at) - epoch_us(written_at)) / 1e6) AS max_delay_seconds
+FROM (SELECT DISTINCT * FROM word_updates) GROUP BY 1
+"""
+
+BUSIEST_USERS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM word_updates),
+     per_user AS (SELECT user_name, count(*) AS updates FROM d WHERE user_name IS NOT NULL GROUP BY user_name)
+SELECT CAST(row_number() OVER (ORDER BY updates DESC, user_name ASC) AS INTEGER) AS rank, user_name, updates,
+       updates / (SELECT count(*) FROM d) AS share
+FROM per_user ORDER BY updates DESC, user_name ASC LIMIT 10
+"""
+
+LATE_UPDATES_SQL = """
+SELECT DISTINCT update_id, written_at, arrived_at,
+       (epoch_us(arrived_at) - epoch_us(written_at)) / 1e6 AS delay_seconds
+FROM word_updates WHERE epoch_us(arrived_at) - epoch_us(written_at) > 7200000000
+"""
+
+UPDATES_BY_ARRIVAL_DAY_SQL = """
+SELECT *, DATE '1970-01-01' + CAST(floor(epoch_us(arrived_at) / 86400000000) AS INTEGER) AS arrival_day
+FROM (SELECT DISTINCT * FROM word_updates)
+"""
