@@ -8,7 +8,8 @@ header in SQL:
 
 * the header of a file is the first line of the split that starts at
   offset 0, found as ``min_by(line, monotonically_increasing_id())``;
-* fields split at commas outside double quotes and lose their quotes;
+* fields split at commas outside double quotes (an even number of quotes
+  before them) and lose their quotes;
 * a line is accepted when it has as many fields as its header and every
   numeric field is missing (``NA``, empty or ``NaN``) or a number.
 
@@ -30,7 +31,7 @@ NUMERIC_FIELDS = ("carat", "depth", "table", "price", "x", "y", "z")
 
 def _field(name: str) -> str:
     pos = f"array_position(names, {quote_literal(name)})"
-    return f"CASE WHEN {pos} > 0 THEN element_at(fields, CAST({pos} AS INT)) END"
+    return f"CASE WHEN {pos} > 0 THEN try_element_at(fields, CAST({pos} AS INT)) END"
 
 
 def _missing(expr: str) -> str:
@@ -53,8 +54,7 @@ def declare_statements(table: str, root: str) -> list[str]:
 
 def report_sql(table: str) -> str:
     """Mean of the numeric price texts per color over accepted lines, ordered by color."""
-    split = f"split(line, r'{csv_lines.COMMA_OUTSIDE_QUOTES}', -1)"
-    unquote = "f -> regexp_replace(f, '\"', '')"
+    split = csv_lines.SPLIT_FIELDS_SQL.format(line="line")
     checks = " AND ".join(_numeric_ok(f"f_{c}") for c in NUMERIC_FIELDS)
     picks = ",\n           ".join(f"{_field(c)} AS f_{c}" for c in ("color", *NUMERIC_FIELDS))
     return f"""
@@ -69,7 +69,7 @@ headers AS (
     SELECT file_path,
            min(rid) AS header_rid,
            transform(
-               transform(split(min_by(line, rid), r'{csv_lines.COMMA_OUTSIDE_QUOTES}', -1), {unquote}),
+               {csv_lines.SPLIT_FIELDS_SQL.format(line="min_by(line, rid)")},
                (n, i) -> CASE WHEN i = 0 AND n = '' THEN '{csv_lines.BLANK_HEADER_NAME}' ELSE n END
            ) AS names
     FROM raw
@@ -77,7 +77,7 @@ headers AS (
     GROUP BY file_path
 ),
 split_lines AS (
-    SELECT h.names, transform({split}, {unquote}) AS fields
+    SELECT h.names, {split} AS fields
     FROM raw r JOIN headers h ON r.file_path = h.file_path
     WHERE r.rid <> h.header_rid AND r.line <> ''
 ),
