@@ -1,0 +1,19 @@
+"""Partition counts for CPU-heavy per-row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over all cores when its scan yields fewer partitions than cores.
+
+    Line parsing costs far more than reading, so a small table stored as
+    one large row group would otherwise be parsed by one task.  A large
+    input already has many more splits than cores and is left alone, so
+    this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

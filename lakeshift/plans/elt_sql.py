@@ -10,6 +10,8 @@ header in SQL:
   offset 0, found as ``min_by(line, monotonically_increasing_id())``;
 * fields split at commas outside double quotes (an even number of quotes
   before them) and lose their quotes;
+* the split comes out of ``LATERAL VIEW inline``, so the filters above it
+  cannot copy the split expression into themselves;
 * a line is accepted when it has as many fields as its header and every
   numeric field is missing (``NA``, empty or ``NaN``) or a number.
 
@@ -31,7 +33,7 @@ NUMERIC_FIELDS = ("carat", "depth", "table", "price", "x", "y", "z")
 
 def _field(name: str) -> str:
     pos = f"array_position(names, {quote_literal(name)})"
-    return f"CASE WHEN {pos} > 0 THEN try_element_at(fields, CAST({pos} AS INT)) END"
+    return f"CASE WHEN {pos} > 0 THEN replace(try_element_at(fields, CAST({pos} AS INT)), '\"', '') END"
 
 
 def _missing(expr: str) -> str:
@@ -54,7 +56,7 @@ def declare_statements(table: str, root: str) -> list[str]:
 
 def report_sql(table: str) -> str:
     """Mean of the numeric price texts per color over accepted lines, ordered by color."""
-    split = csv_lines.SPLIT_FIELDS_SQL.format(line="line")
+    split = csv_lines.RAW_FIELDS_SQL.format(line="line")
     checks = " AND ".join(_numeric_ok(f"f_{c}") for c in NUMERIC_FIELDS)
     picks = ",\n           ".join(f"{_field(c)} AS f_{c}" for c in ("color", *NUMERIC_FIELDS))
     return f"""
@@ -77,8 +79,9 @@ headers AS (
     GROUP BY file_path
 ),
 split_lines AS (
-    SELECT h.names, {split} AS fields
+    SELECT h.names, t.fields
     FROM raw r JOIN headers h ON r.file_path = h.file_path
+    LATERAL VIEW inline(array(struct({split} AS fields))) t
     WHERE r.rid <> h.header_rid AND r.line <> ''
 ),
 placed AS (
