@@ -103,3 +103,24 @@ def lake_incremental_append(spark: SparkSession, data_dir: str, table: str | Non
     name = table or unique_name("gems_incremental")
     stored = append_new_files(spark, landed_lines(spark, data_dir), name)
     return stored.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
+
+
+def elt_csv_to_lake(spark: SparkSession, data_dir: str, path: str | None = None,
+                    name: str | None = None) -> DataFrame:
+    """Load the landed files into a lake table at ``path``, name it and report mean price per color.
+
+    The accepted, typed rows overwrite the lake folder (staged first, so a
+    rerun over the same path is safe); any earlier catalog name is dropped
+    and the name is bound to the folder again, taking the stored schema.
+    The report then reads the table by name: a partial and final hash
+    aggregate on color over two pruned columns, sorted by color with a
+    missing color first.
+    """
+    name = name or unique_name("gems")
+    path = path or run_folder(spark, "gems-lake")
+    rows = csv_lines.accepted_rows(landed_lines(spark, data_dir))
+    lake.overwrite_path(spark, rows, path)
+    lake.register_table(spark, name, path)
+    return spark.sql(
+        f"SELECT color, avg(price) AS price FROM {lake.quote_name(name)} GROUP BY color ORDER BY color"
+    )

@@ -180,3 +180,23 @@ def test_incremental_append_loads_each_file_once(spark, runs):
         table = landing.append_new_files(spark, _frame(spark, [r for r in SMALL if r[0] in files]), name)
     per_file = {r.file_name: r.n for r in table.groupBy("file_name").agg(F.count("*").alias("n")).collect()}
     assert per_file == {"a.csv": 3, "b.csv": 2}
+
+
+def test_elt_to_lake_report_matches_python_parse_and_reruns(spark, sf0001, odd, tmp_path):
+    for i, folder in enumerate((sf0001, odd)):
+        rows = pq.read_table(f"{folder}/diamond_lines.parquet").to_pylist()
+        parsed = parse_files([(r["file_name"], r["line_no"], r["line"]) for r in rows])
+        prices: dict = {}
+        for *_, status, _, t in parsed:
+            if status == "accepted":
+                prices.setdefault(t[2], []).append(t[6])
+        want = {}
+        for color, ps in prices.items():
+            known = [p for p in ps if p is not None]
+            want[color] = sum(known) / len(known) if known else None
+        path, name = str(tmp_path / f"lake{i}"), f"gems_elt_test_{i}"
+        for _ in range(2):  # the second run overwrites the same folder and name
+            got = landing.elt_csv_to_lake(spark, folder, path, name).collect()
+            assert [r.color for r in got] == sorted(want, key=lambda c: (c is not None, c or ""))
+            assert {r.color: r.price for r in got} == pytest.approx(want)
+        assert spark.table(name).count() == sum(len(ps) for ps in prices.values())
