@@ -200,3 +200,14 @@ def test_elt_to_lake_report_matches_python_parse_and_reruns(spark, sf0001, odd,
             assert [r.color for r in got] == sorted(want, key=lambda c: (c is not None, c or ""))
             assert {r.color: r.price for r in got} == pytest.approx(want)
         assert spark.table(name).count() == sum(len(ps) for ps in prices.values())
+
+
+def test_plain_split_agrees_with_quote_aware_split(spark):
+    lines = ["", ",", "a", "a,,b,", ",,", " 1 , 2 ", "NA,,NaN", 'a,"b,c",d', '"open,x', 'x,"y""z",']
+    pattern = F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(csv_lines.FIELD_PATTERN), 1)
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = df.select("line", csv_lines.raw_fields(F.col("line")).alias("fast"), pattern.alias("slow")).collect()
+    for row in got:
+        assert row.fast == row.slow, row.line
+    sql = {r.line: r.f for r in df.selectExpr("line", csv_lines.RAW_FIELDS_SQL.format(line="line") + " AS f").collect()}
+    assert sql == {r.line: r.slow for r in got}
