@@ -211,3 +211,26 @@ def test_plain_split_agrees_with_quote_aware_split(spark):
         assert row.fast == row.slow, row.line
     sql = {r.line: r.f for r in df.selectExpr("line", csv_lines.RAW_FIELDS_SQL.format(line="line") + " AS f").collect()}
     assert sql == {r.line: r.slow for r in got}
+
+
+def test_headers_from_splits_match_first_lines(spark, tmp_path):
+    root = tmp_path / "split"
+    (root / "gems").mkdir(parents=True)
+    big = ["price,carat,cut,color,clarity,depth,table,x,y,z"]
+    big += [f"{300 + i},0.{i % 9 + 1},Ideal,E,SI{i % 2 + 1},61.{i % 10},55,4.{i % 10},4.3,2.7" for i in range(400)]
+    (root / "gems" / "big.csv").write_text("\n".join(big), encoding="utf-8")
+    (root / "gems" / "blank_head.csv").write_text("\nprice,cut\n1,Good", encoding="utf-8")
+    (root / "gems" / "one.csv").write_text("carat,price,color\n0.5,900,D\n", encoding="utf-8")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        lines, heads = csv_files.read_lines_with_headers(spark, str(root))
+        assert lines.rdd.getNumPartitions() > 10
+        plain = csv_files.read_lines(spark, str(root))
+        assert Counter(map(tuple, lines.collect())) == Counter(map(tuple, plain.collect()))
+        first = plain.where(F.col("line_no") == 1).select("file_name", "line")
+        assert sorted(map(tuple, heads.collect())) == sorted(map(tuple, first.collect()))
+        with_heads = csv_lines.classify_lines(lines, header_lines=heads)
+        assert Counter(map(tuple, with_heads.collect())) == Counter(map(tuple, csv_lines.classify_lines(plain).collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
