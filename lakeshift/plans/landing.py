@@ -32,26 +32,38 @@ def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.load_report(landed_lines(spark, data_dir))
 
 
-def load_with_quarantine(spark: SparkSession, lines: DataFrame, base: str) -> tuple[str, str]:
-    """Write accepted rows to ``base/rows`` and rejected lines to ``base/quarantine``.
-
-    Lines are classified once and the result is written twice, so the
-    parse runs in both jobs; both outputs are plain Parquet folders.
+def load_with_quarantine(spark: SparkSession, lines: DataFrame, base: str) -> tuple[DataFrame, DataFrame]:
+    """Load ``lines`` into ``base/classified``, split into accepted rows and rejected lines.
+
+    The lines are parsed once and written once, partitioned by outcome
+    (``status=accepted`` and ``status=rejected``): accepted rows carry their
+    typed values and no text, rejected ones their text and reason and no
+    values.  Returns the accepted rows ``(file_name, <typed columns>)`` and
+    the quarantine ``(file_name, line_no, line, reason)``, each read back
+    from its own partition folder.
     """
     classified = csv_lines.classify_lines(lines)
-    typed = ["file_name", *csv_lines.GEM_LAYOUT.order]
-    rows = lake.write_new(classified.where(F.col("status") == "accepted").select(*typed), f"{base}/rows")
-    bad = lake.write_new(
-        classified.where(F.col("status") == "rejected").select("file_name", "line_no", "line", "reason"),
-        f"{base}/quarantine",
+    accepted = F.col("status") == "accepted"
+    rejected = F.col("status") == "rejected"
+    stored = classified.where(accepted | rejected).select(
+        "file_name",
+        *[F.when(accepted, F.col(c)).alias(c) for c in csv_lines.GEM_LAYOUT.order],
+        "line_no",
+        F.when(rejected, F.col("line")).alias("line"),
+        "reason",
+        "status",
     )
+    path = lake.write_new(stored, f"{base}/classified", partition_by=["status"])
+    back = spark.read.schema(stored.schema).parquet(path)
+    rows = back.where(accepted).select("file_name", *csv_lines.GEM_LAYOUT.order)
+    bad = back.where(rejected).select("file_name", "line_no", "line", "reason")
     return rows, bad
 
 
 def csv_quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the files, putting every rejected line with its reason in a quarantine folder."""
     _, bad = load_with_quarantine(spark, landed_lines(spark, data_dir), run_folder(spark, "gem-load"))
-    return spark.read.parquet(bad)
+    return bad
 
 
 def csv_dedupe_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -234,3 +234,21 @@ def test_headers_from_splits_match_first_lines(spark, tmp_path):
         assert Counter(map(tuple, with_heads.collect())) == Counter(map(tuple, csv_lines.classify_lines(plain).collect()))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
+@pytest.mark.parametrize("source", ["small", "odd"])
+def test_quarantine_load_splits_lines_like_the_parser(spark, odd, tmp_path, source):
+    lines = _frame(spark, SMALL) if source == "small" else landing.landed_lines(spark, odd)
+    rows, bad = landing.load_with_quarantine(spark, lines, str(tmp_path / "load"))
+    want_rows = csv_lines.accepted_rows(lines, keep_file=True)
+    want_bad = csv_lines.rejected_lines(lines)
+    assert Counter(map(tuple, rows.collect())) == Counter(map(tuple, want_rows.collect()))
+    assert Counter(map(tuple, bad.collect())) == Counter(map(tuple, want_bad.collect()))
+    assert bad.columns == ["file_name", "line_no", "line", "reason"]
+
+
+def test_quarantine_load_of_clean_lines_has_an_empty_quarantine(spark, tmp_path):
+    clean = [r for r in SMALL if r[0] == "a.csv"][:2]
+    rows, bad = landing.load_with_quarantine(spark, _frame(spark, clean), str(tmp_path / "clean"))
+    assert bad.count() == 0
+    assert rows.count() == csv_lines.accepted_rows(_frame(spark, clean)).count()
