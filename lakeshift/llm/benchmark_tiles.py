@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.llm import text_arrays as ta
+from lakeshift.llm.key_filter import KeyFilter
 from lakeshift.runtime import read_table, run_folder
 
 FILTER_BITS = 24
@@ -98,10 +99,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_match: int = 5,
     benchmark.select("item_id", item_words(F.lower("text")).alias("w")).select("item_id", "w.*").write.parquet(f"{folder}/items")
     items = spark.read.parquet(f"{folder}/items")
     seeds = items.select("item_id", F.explode("seeds").alias("seed")).distinct()
-    taken = seeds.select(F.shiftrightunsigned("seed", 64 - FILTER_BITS).cast("int").alias("slot")).distinct().toArrow()["slot"].to_numpy()
-    slots = np.zeros(1 << FILTER_BITS, bool)
-    slots[taken] = True
-    likely = spark.sparkContext.broadcast(np.packbits(slots))
+    likely = KeyFilter(seeds.select("seed"), FILTER_BITS)
     doc_kind = pa.struct([("words", pa.list_(pa.int64())), ("seeds", pa.list_(pa.int64()))])
 
     @ta.arrow_function(doc_kind)
@@ -112,8 +110,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_match: int = 5,
             words, first = word_hashes(part)
             starts = seed_starts(first, min_match)
             found = ta.shingle_hashes(words, min_match)[starts]
-            slot = found >> np.uint64(64 - FILTER_BITS)
-            hit = (likely.value[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7))).astype(np.uint8)) & 1 > 0
+            hit = likely.test(found)
             starts, found = starts[hit], found[hit]
             edges = np.zeros(len(words) + 1, int)
             np.add.at(edges, starts, 1)
@@ -152,7 +149,9 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The given documents without the contaminated ones."""
     found = benchmark_matches(docs, benchmark).select("row_key").distinct()
     packed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
-    return packed.join(found.hint("shuffle_hash"), "row_key", "left_anti").select("row.*")
+    suspect = packed.withColumn("suspect", KeyFilter(found).may_hold("row_key"))
+    clear = suspect.where(~F.col("suspect")).select("row.*")
+    return clear.union(suspect.where("suspect").join(found, "row_key", "left_anti").select("row.*"))
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:

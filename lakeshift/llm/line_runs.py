@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.llm import text_arrays as ta
+from lakeshift.llm.key_filter import KeyFilter
 from lakeshift.runtime import read_table, run_folder
 
 FANOUT = 3
@@ -150,7 +151,12 @@ def cut_frequent_lines(docs: DataFrame, min_documents: int = 10, batches: int =
         runs.add(incoming.where(F.col("batch") == batch))
     found = (incoming.join(runs.finish(), KEY).select("row_key", F.struct(*KEY).alias("line"))
              .groupBy("row_key").agg(F.collect_set("line").alias("frequent")))
-    return row.join(found.hint("shuffle_hash"), "row_key", "left").select("row", cut_lines("row.text", "frequent").alias("lines"))
+    found.write.parquet(f"{folder}/found")
+    found = spark.read.parquet(f"{folder}/found")
+    rows = row.withColumn("touched", KeyFilter(found.select("row_key")).may_hold("row_key"))
+    whole = rows.where(~F.col("touched")).withColumn("frequent", F.lit(None).cast(found.schema["frequent"].dataType))
+    touched = rows.where("touched").join(found.hint("shuffle_hash"), "row_key", "left")
+    return whole.union(touched.select(whole.columns)).select("row", cut_lines("row.text", "frequent").alias("lines"))
 
 
 def without_frequent_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:

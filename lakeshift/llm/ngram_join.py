@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from lakeshift.llm import text_arrays as ta
 from lakeshift.llm.components import connected_components
+from lakeshift.llm.key_filter import KeyFilter
 from lakeshift.runtime import read_table, run_folder
 
 SKETCH_BITS = 22
@@ -56,19 +57,19 @@ def prefix_length(size: int, percent: int) -> int:
     return size + (-percent * size) // 100 + 1
 
 
-def ranks(grams: np.ndarray, rarity: np.ndarray, order: int) -> np.ndarray:
-    """Places in one of the global orders: rare n-grams first, then by a hash that differs from order to order."""
-    often = rarity[grams & np.uint64(len(rarity) - 1)].astype(np.uint64)
-    return (often << np.uint64(58)) | (ta.mix(grams + np.uint64(order)) >> np.uint64(6))
-
-
-def prefix(grams: np.ndarray, rarity: np.ndarray, order: int, percent: int) -> np.ndarray:
+def prefix(grams: np.ndarray, rarity: np.ndarray, percent: int) -> np.ndarray:
+    """The set's first n-grams when rare ones come first, and then those with small hashes."""
     length = prefix_length(len(grams), percent)
-    return grams[np.argpartition(ranks(grams, rarity, order), length - 1)[:length]] if length < len(grams) else grams
+    often = rarity[grams & np.uint64(len(rarity) - 1)].astype(np.uint64)
+    rank = (often << np.uint64(58)) | (grams >> np.uint64(6))
+    return grams[np.argpartition(rank, length - 1)[:length]] if length < len(grams) else grams
 
 
 def ngram_rarity(docs: DataFrame, words: int) -> np.ndarray:
-    """For each of 2**SKETCH_BITS hash buckets, the number of binary digits in its count of n-grams over all documents."""
+    """For each of 2**SKETCH_BITS hash buckets, the number of binary digits in its count of n-grams over all documents.
+
+    A task reports at most 255 for a bucket: the order needs to know that an n-gram is frequent, not how much so.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << SKETCH_BITS, np.uint32)
@@ -76,13 +77,13 @@ def ngram_rarity(docs: DataFrame, words: int) -> np.ndarray:
             for part in ta.slices(batch.column(0)):
                 grams = np.concatenate([np.zeros(0, np.uint64), *ngram_sets(part, words)])
                 np.add.at(counts, (grams & np.uint64(len(counts) - 1)).astype(np.int64), np.uint32(1))
-        rows = counts.reshape(-1, CHUNK)
+        rows = np.minimum(counts, 255).astype(np.uint8).reshape(-1, CHUNK)
         yield pa.RecordBatch.from_arrays([pa.array(range(len(rows)), pa.int32()), pa.array([row.tobytes() for row in rows], pa.binary())], ["chunk", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
         total = np.zeros(CHUNK, np.uint64)
         for counts in table["counts"]:
-            total += np.frombuffer(counts.as_buffer(), np.uint32)
+            total += np.frombuffer(counts.as_buffer(), np.uint8)
         digits = np.ceil(np.log2(total + 1.0)).astype(np.uint8)
         return pa.table({"chunk": table["chunk"][:1], "digits": pa.array([digits.tobytes()], pa.binary())})
 
@@ -94,35 +95,56 @@ def ngram_rarity(docs: DataFrame, words: int) -> np.ndarray:
     return rarity
 
 
-def similar_pairs(nodes: np.ndarray, tiles: np.ndarray, sets: list[np.ndarray], rarity: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that join every two similar sets, directly or over others; sets of two tiles are compared across tiles only."""
+def picked(first: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all items of these rows in a flat array, and where each row's items start among them."""
+    sizes = first[rows + 1] - first[rows]
+    at = np.cumsum(sizes) - sizes
+    return np.repeat(first[rows] - at, sizes) + np.arange(sizes.sum()), at
+
+
+def similar_pairs(nodes: np.ndarray, tiles: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that join every two similar sets, directly or over others; sets of two tiles are compared across tiles only.
+
+    Here the orders go by how many of these sets hold an n-gram, counted exactly.
+    """
     sizes = np.array([len(x) for x in sets])
-    grams, codes = np.unique(np.concatenate(sets), return_inverse=True)
-    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    _, codes, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    first = np.concatenate([[0], np.cumsum(sizes)])
     prefixes = []
     for order in range(ORDERS):
-        rows = [np.searchsorted(grams, prefix(x, rarity, order, percent)) for x in sets]
-        prefixes.append((np.concatenate(rows), np.concatenate([[0], np.cumsum([len(x) for x in rows])])))
-    component, links = np.arange(len(sets)), []
-    across = tiles.min() != tiles.max()
+        rank = (held[codes].astype(np.uint64) << np.uint64(40)) | (ta.mix(codes.astype(np.uint64) + np.uint64(order << 32)) >> np.uint64(24))
+        heads = []
+        for at, size in zip(first[:-1], sizes):
+            length = prefix_length(int(size), percent)
+            own = codes[at : at + size]
+            own = own[np.argpartition(rank[at : at + size], length - 1)[:length]] if length < size else own
+            heads.append(own[held[own] > 1])
+        prefixes.append((np.concatenate(heads), np.concatenate([[0], np.cumsum([len(x) for x in heads])])))
+    flat, heads = prefixes[0]
+    by_gram = np.argsort(flat, kind="stable")
+    holders = ta.owners(heads)[by_gram]
+    lists = np.searchsorted(flat[by_gram], np.arange(len(held) + 1))
+    component, links, across = np.arange(len(sets)), [], tiles.min() != tiles.max()
+    marked = np.zeros(len(held), bool)
     for at in range(len(sets) - 1):
-        open_ = component != component[at]
-        open_[: at + 1] = False
-        open_ &= (100 * np.minimum(sizes, sizes[at]) >= percent * np.maximum(sizes, sizes[at]))
+        others = np.unique(holders[picked(lists, flat[heads[at] : heads[at + 1]])[0]])
+        others = others[(others > at) & (component[others] != component[at])
+                        & (100 * np.minimum(sizes[others], sizes[at]) >= percent * np.maximum(sizes[others], sizes[at]))]
         if across:
-            open_ &= tiles != tiles[at]
-        for flat, first in prefixes:
-            if not open_.any():
-                break
-            marked = np.zeros(len(grams), bool)
-            marked[flat[first[at] : first[at + 1]]] = True
-            open_ &= np.logical_or.reduceat(marked[flat], first[:-1])
-        others = np.flatnonzero(open_)
+            others = others[tiles[others] != tiles[at]]
+        for grams, bounds in prefixes[1:]:
+            others = others[bounds[others + 1] > bounds[others]]
+            if len(others):
+                marked[grams[bounds[at] : bounds[at + 1]]] = True
+                places, starts = picked(bounds, others)
+                others = others[np.logical_or.reduceat(marked[grams[places]], starts)]
+                marked[grams[bounds[at] : bounds[at + 1]]] = False
         if len(others) == 0:
             continue
-        marked = np.zeros(len(grams), bool)
-        marked[codes[bounds[at] : bounds[at + 1]]] = True
-        shared = np.array([np.count_nonzero(marked[codes[bounds[x] : bounds[x + 1]]]) for x in others])
+        marked[codes[first[at] : first[at + 1]]] = True
+        places, starts = picked(first, others)
+        shared = np.add.reduceat(marked[codes[places]].astype(np.int64), starts)
+        marked[codes[first[at] : first[at + 1]]] = False
         for other in others[100 * shared >= percent * (sizes[at] + sizes[others] - shared)]:
             if component[other] != component[at]:
                 component[component == component[other]] = component[at]
@@ -131,9 +153,9 @@ def similar_pairs(nodes: np.ndarray, tiles: np.ndarray, sets: list[np.ndarray],
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Return `row_key`, `doc_id`, `n_shingles` and `component_id`, the smallest doc_id a document links to, over any number of links.
+    """Return `row_key`, `doc_id`, `n_shingles`, `component` and `component_id`, the smallest doc_id a document links to, over any number of links.
 
-    `row_key` hashes doc_id and text; repeated rows share it. A null doc_id is ignored as a component's
+    `row_key` hashes doc_id and text; repeated rows share it. `component` is the same number for all linked documents. A null doc_id is ignored as a component's
     smallest unless all are null.
     """
     spark = docs.sparkSession
@@ -148,17 +170,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             sets = ngram_sets(part, words)
             sizes = np.array([len(x) for x in sets])
             node = ta.mix(np.array([x.sum(dtype=np.uint64) for x in sets], np.uint64) + sizes.astype(np.uint64)).view(np.int64)
-            heads = [prefix(x, rarity.value, 0, percent) for x in sets]
+            heads = [prefix(x, rarity.value, percent) for x in sets]
             first = np.concatenate([[0], np.cumsum([len(x) for x in heads])])
             parts.append({"n_shingles": sizes, "node": pa.array(node, mask=sizes == 0),
                           "prefix": ta.list_column(np.concatenate(heads).view(np.int64), first)})
         return ta.struct_of(kind, parts)
 
-    path = f"{run_folder(spark, 'ngram-join')}/signatures"
+    folder = run_folder(spark, "ngram-join")
+    path = f"{folder}/signatures"
     docs.select("doc_id", "row_key", signature("text").alias("s")).select("doc_id", "row_key", "s.*").write.parquet(path)
     signatures = spark.read.parquet(path)
 
-    postings = signatures.select("node", F.explode("prefix").alias("gram")).distinct()
+    postings = signatures.select("node", F.explode("prefix").alias("gram"))
     hubs = postings.groupBy("gram").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last").select("gram", "hub")
     clusters = connected_components(postings.join(hubs, "gram").select("hub", "node"))
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
@@ -166,7 +189,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                .join(clusters, "node").join(sizes, "component"))
 
     tile = F.pmod(F.xxhash64("node"), "tiles").cast("int")
-    placed = (docs.select("row_key", "text").join(members.hint("shuffle_hash"), "row_key")
+    members.write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
+    wanted = KeyFilter(members.select("row_key")).may_hold("row_key")
+    placed = (docs.select("row_key", "text").where(wanted).join(members.hint("shuffle_hash"), "row_key")
               .select("component", "node", "text", tile.alias("tile"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
               .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}).drop("other"))
 
@@ -174,7 +200,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         nodes, rows = np.unique(table["node"].to_numpy(), return_index=True)
         table = table.take(rows)
         sets = [x for part in ta.slices(table["text"]) for x in ngram_sets(part, words)]
-        links = similar_pairs(nodes, table["tile"].to_numpy(), sets, rarity.value, percent)
+        links = similar_pairs(nodes, table["tile"].to_numpy(), sets, percent)
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     links = placed.groupBy("component", "low", "high").applyInArrow(compare, "a bigint, b bigint")
@@ -182,22 +208,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     joined = joined.withColumn("component", F.coalesce("component", "node")).drop("node")
     smallest = joined.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return joined.join(smallest, "component", "left").select(
-        "row_key", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "row_key", "doc_id", "n_shingles", "component", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str, words: int = 4, percent: int = 85) -> DataFrame:
     """Every document's set size and the group of near duplicates it is in."""
-    return near_duplicates(read_table(spark, data_dir, "documents"), words, percent).drop("row_key")
+    return near_duplicates(read_table(spark, data_dir, "documents"), words, percent).drop("row_key", "component")
 
 
 def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The given documents with one row left of each group of near duplicates, the one with the smallest doc_id."""
-    groups = near_duplicates(docs, words, percent)
+    groups = near_duplicates(docs, words, percent).where("n_shingles > 0")
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    linked = groups.where("n_shingles > 0").groupBy("component_id").agg(F.min(rank).alias("first")).select("first.row_key")
-    keys = linked.union(groups.where("n_shingles = 0").select("row_key")).distinct()
-    packed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
-    has_word = F.col("row.text").rlike(r"[^\x20\x09-\x0D]")
-    return (packed.join(keys.hint("shuffle_hash"), "row_key", "left_semi")
-            .withColumn("copy", F.when(has_word, 0).otherwise(F.monotonically_increasing_id()))
-            .dropDuplicates(["row_key", "copy"]).select("row.*"))
+    first = groups.groupBy("component").agg(F.min(rank).alias("first"), F.count("*").alias("rows")).where("rows > 1")
+    path = f"{run_folder(docs.sparkSession, 'near-duplicates')}/grouped"
+    (groups.join(first, "component").select("row_key", (F.col("row_key") == F.col("first.row_key")).alias("stays"))
+           .distinct().write.parquet(path))
+    grouped = docs.sparkSession.read.parquet(path)
+    rows = (docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
+            .withColumn("suspect", KeyFilter(grouped.select("row_key")).may_hold("row_key")))
+    suspects = rows.where("suspect").join(grouped.hint("shuffle_hash"), "row_key", "left")
+    single = suspects.where("stays IS NULL").select("row.*")
+    chosen = suspects.where("stays").dropDuplicates(["row_key"]).select("row.*")
+    return rows.where(~F.col("suspect")).select("row.*").union(single).union(chosen)

@@ -23,7 +23,7 @@ NEWLINE = 0x0A
 #: Bytes of ASCII letters and digits and of all characters beyond ASCII.
 PLAIN = np.array([chr(b).isalnum() if b < 0x80 else True for b in range(256)])
 
-_BLOCK = 1 << 21
+_BLOCK = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(17).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _STEPS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F,
@@ -93,10 +93,10 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """At least `size` powers of the hash base and of its inverse, modulo 2**64."""
-    return _powers(1 << max(10, int(size).bit_length()))
+    return _powers(max(2 * _BLOCK, 1 << int(size).bit_length()))
 
 
-@lru_cache(maxsize=16)
+@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     ups, downs = np.full(size, _BASE, np.uint64), np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
     ups[0] = downs[0] = 1
@@ -106,7 +106,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of the bytes in each span; spans are in order and don't overlap.
 
-    It is a polynomial in the byte codes, read off running sums of about two million bytes at a time.
+    It is a polynomial in the byte codes, read off running sums over short blocks of the texts.
     """
     hashes = np.zeros(len(starts), np.uint64)
     codes = _CODES if not seed else mix(_CODES + np.uint64(seed))
@@ -138,7 +138,7 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return LOWER[data]
 
 
-def slices(column: pa.Array, size: int = 1 << 23) -> Iterator[pa.Array]:
+def slices(column: pa.Array, size: int = 1 << 21) -> Iterator[pa.Array]:
     """The column cut into runs of rows of at most `size` bytes, or one row, so that arrays over the bytes stay small."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
