@@ -97,13 +97,25 @@ def join_tree(tokenizer: Tokenizer, text: str, cuts: list[int], parts: list[Toke
     return parts[0]
 
 
+def encode_apart(tokenizer: Tokenizer, words: pa.Array, chunk: int = 1 << 15) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all words in a row, and how many each has. Many words share one call, with a space between them."""
+    starts = np.concatenate([[0], np.cumsum(pc.utf8_length(words).to_numpy(zero_copy_only=False).astype(np.int64) + 1)])
+    ids, sizes, at = [np.zeros(0, np.int32)], np.zeros(len(words), np.int64), 0
+    while at < len(words):
+        to = max(at + 1, int(np.searchsorted(starts, starts[at] + chunk, side="right")) - 1)
+        made = tokenizer.encode(" ".join(words[at:to].to_pylist()), add_special_tokens=False)
+        begins = np.fromiter((start for start, _ in made.offsets), np.int64, len(made.ids)) + starts[at]
+        sizes[at:to] = np.bincount(np.searchsorted(starts, begins, side="right") - 1 - at, minlength=to - at)
+        ids.append(np.array(made.ids, np.int32))
+        at = to
+    return np.concatenate(ids), sizes
+
+
 def encode_words(tokenizer: Tokenizer, part: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, and where each text's start; every different word is encoded once."""
     lists = pc.ascii_split_whitespace(pc.fill_null(part.cast(pa.large_string()), ""))
     words = lists.flatten().dictionary_encode()
-    made = [x.ids for x in tokenizer.encode_batch(words.dictionary.to_pylist(), add_special_tokens=False)]
-    sizes = np.array([len(ids) for ids in made], np.int64)
-    flat = np.array([i for ids in made for i in ids], np.int32)
+    flat, sizes = encode_apart(tokenizer, words.dictionary)
     which = words.indices.to_numpy()
     ends = np.cumsum(sizes[which])
     place = np.repeat((np.cumsum(sizes) - sizes)[which] - (ends - sizes[which]), sizes[which]) + np.arange(ends[-1] if len(ends) else 0)
@@ -112,7 +124,7 @@ def encode_words(tokenizer: Tokenizer, part: pa.Array) -> tuple[np.ndarray, np.n
 
 
 def decode_rows(tokenizer: Tokenizer, ids: np.ndarray, first: np.ndarray) -> list[str]:
-    return tokenizer.decode_batch([ids[a:b].tolist() for a, b in zip(first[:-1], first[1:])], skip_special_tokens=False)
+    return [tokenizer.decode(ids[a:b].tolist(), skip_special_tokens=False) for a, b in zip(first[:-1], first[1:])]
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, decode: bool = True, leaf: int = LEAF) -> DataFrame:
@@ -124,7 +136,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, decode: bool = True,
     @ta.arrow_function(kind)
     def encode(text: pa.Array) -> pa.Array:
         parts, tokenizer = [], tokenizer_of(definition.value)
-        for part in ta.slices(text):
+        for part in ta.slices(text, 1 << 23):
             ids, first = encode_words(tokenizer, part)
             parts.append({"ids": ta.list_column(ids, first),
                           "decoded": pa.array(decode_rows(tokenizer, ids, first) if decode else [None] * len(part), pa.string())})
