@@ -29,7 +29,7 @@ from lakeshift.runtime import read_table, run_folder
 
 STOP = 256
 GROUPS = 16
-BLOCK = 1 << 23
+BLOCK = 1 << 24
 END = b"\n"
 
 
@@ -147,7 +147,7 @@ def encode_blocks(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({
                     "block": pa.array([number], pa.int64()),
                     "doc_id": pa.array([rows.column("doc_id")], pa.list_(pa.int64())), "held_out": pa.array([rows.column("held_out")], pa.list_(pa.bool_())),
-                    "first": pa.array([first], pa.list_(pa.int64())), "codes": pa.array([tokens.astype(np.int32).tobytes()], pa.binary()),
+                    "first": pa.array([first], pa.list_(pa.int64())), "codes": pa.array([pa.compress(tokens.astype(np.int32).tobytes(), "zstd", asbytes=True)], pa.binary()),
                     "words": pa.array([words.dictionary.cast(pa.string())], pa.list_(pa.string())), "counts": pa.array([counts], pa.list_(pa.int64())),
                 })
                 number += 1
@@ -221,19 +221,20 @@ def score_texts(docs: DataFrame, sweeps: int = 5, averaged: int = 3) -> DataFram
                 fresh = state.fresh(data, first, counts)
                 seats = seat(counts, fresh, state.discount, generator(1000 + number, data))
                 chance += (np.maximum(counts - state.discount * seats, 0) + fresh) / (state.strength + state.tokens)
-            yield pa.RecordBatch.from_pydict({"word": batch.column("word"), "count": counts, "score": np.log10(chance / len(kept.value))})
+            yield pa.RecordBatch.from_pydict({"word": batch.column("word"), "count": counts, "score": np.log10(chance / len(kept.value)).astype(np.float32)})
 
-    answers = entries.select("block", "pos", "word").join(vocabulary.mapInArrow(predict, "word string, count bigint, score double"), "word").drop("word")
+    answers = entries.select("block", "pos", "word").join(vocabulary.mapInArrow(predict, "word string, count bigint, score float"), "word").drop("word")
 
     def add_up(_: tuple, block: pa.Table, answer: pa.Table) -> pa.Table:
         row = {name: block[name][0] for name in block.column_names}
         order = np.argsort(answer["pos"].to_numpy())
         counts, scores = answer["count"].to_numpy()[order], answer["score"].to_numpy()[order]
         base = np.log10((counts + 0.1) / (tokens + 0.1 * (kinds + 1)))
-        codes, first = np.frombuffer(row["codes"].as_buffer(), np.int32), row["first"].values.to_numpy()
+        first = row["first"].values.to_numpy()
+        codes = np.frombuffer(pa.decompress(row["codes"].as_buffer(), int(first[-1]) * 4, "zstd"), np.int32)
         return pa.table({"doc_id": row["doc_id"].values, "held_out": row["held_out"].values, "n_tokens": np.diff(first),
                          "n_known": ta.text_sums(counts[codes] > 0, first), "base_score": ta.text_sums(base[codes], first),
-                         "score": ta.text_sums(scores[codes], first)})
+                         "score": ta.text_sums(scores[codes].astype(float), first)})
 
     scored = (spark.read.parquet(f"{folder}/blocks").select("block", "doc_id", "held_out", "first", "codes").groupBy("block").cogroup(answers.groupBy("block"))
               .applyInArrow(add_up, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"))
