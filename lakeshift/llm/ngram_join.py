@@ -10,7 +10,8 @@ each of several orders before their sets are compared. All orders put rare n-gra
 one is comes from a table of hashed counts over all documents; its size is fixed, and collisions in
 it only cost time, since any order is a valid one.
 
-Copies with equal sets are one node from the start. Candidates that meet under the first order are
+Copies with equal sets are one node from the start. Similar sets have similar sizes, so
+prefixes meet only within neighbouring bands of sizes. Candidates that meet under the first order are
 gathered into clusters, and clusters are compared tile by tile inside tasks, so pairs never become
 rows; a document leaves a comparison once it is in the same component. A cluster of n different
 documents costs n * n / 2 vectorised comparisons at worst, spread over its pairs of tiles.
@@ -32,6 +33,7 @@ from lakeshift.runtime import read_table, run_folder
 
 SKETCH_BITS = 22
 CHUNK = 1 << 16
+POSTING_BITS = 25
 TILE = 1500
 ORDERS = 3
 
@@ -181,9 +183,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     docs.select("doc_id", "row_key", signature("text").alias("s")).select("doc_id", "row_key", "s.*").write.parquet(path)
     signatures = spark.read.parquet(path)
 
-    postings = signatures.select("node", F.explode("prefix").alias("gram"))
-    hubs = postings.groupBy("gram").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last").select("gram", "hub")
-    clusters = connected_components(postings.join(hubs, "gram").select("hub", "node"))
+    band = F.floor(F.log("n_shingles") / (1.001 * np.log(100 / percent)))
+    postings = (signatures.select("node", F.array(band, band + 1).alias("bands"), F.explode("prefix").alias("gram"))
+                .select("node", "gram", F.explode("bands").alias("band")).select("node", F.xxhash64("gram", "band").alias("key"))) if percent < 100 else signatures.select("node", F.explode("prefix").alias("key"))
+    repeated = postings.groupBy("key").count().where("count > 1").select("key")
+    shared = postings.where(KeyFilter(repeated, POSTING_BITS).may_hold("key"))
+    hubs = shared.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last").select("key", "hub")
+    clusters = connected_components(shared.join(hubs, "key").select("hub", "node"))
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
     members = (signatures.where("node IS NOT NULL").groupBy("node").agg(F.min("row_key").alias("row_key"))
                .join(clusters, "node").join(sizes, "component"))
