@@ -31,7 +31,7 @@ from lakeshift.llm.components import connected_components
 from lakeshift.llm.key_filter import KeyFilter
 from lakeshift.runtime import read_table, run_folder
 
-SKETCH_BITS = 22
+SKETCH_BITS = 24
 CHUNK = 1 << 16
 POSTING_BITS = 25
 TILE = 1500

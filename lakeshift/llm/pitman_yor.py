@@ -183,7 +183,7 @@ def spelled_share(vocabulary: DataFrame, spelling: Spelling) -> float:
     """The probability that a spelled word is one of those in the training texts."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_pydict({"share": [sum(float(np.exp(spelling.log_words(*word_bytes(batch.column(0)))).sum()) for batch in batches)]})
+        yield pa.RecordBatch.from_pydict({"share": [float(sum(np.exp(spelling.log_words(*word_bytes(batch.column(0)))).sum() for batch in batches))]})
 
     return vocabulary.where("count > 0").select("word").mapInArrow(add, "share double").agg(F.sum("share")).first()[0] or 1.0
 
