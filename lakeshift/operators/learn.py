@@ -92,7 +92,7 @@ def weight_price_clusters(stock: DataFrame, k: int = 5, seed: int = 42,
 
     Runs Lloyd iterations to a fixed point (tolerance 0), then takes every
     center as the mean of its assigned points in original units and numbers
-    clusters by increasing center carat.
+    clusters by increasing center carat. Fails if the centers still move after ``max_iter`` iterations.
     """
     points = stock.where(F.col("price").isNotNull()).select("carat", F.col("price").cast("double").alias("price"))
     sd = points.agg(F.stddev("carat").alias("sc"), F.stddev("price").alias("sp")).first()
@@ -102,6 +102,8 @@ def weight_price_clusters(stock: DataFrame, k: int = 5, seed: int = 42,
         points.withColumn("_c", F.col("carat") / sc).withColumn("_p", F.col("price") / sp)
     )
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(scaled)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means was still moving after {max_iter} iterations; raise max_iter")
     assigned = model.transform(scaled)
     centers = assigned.groupBy("prediction").agg(
         F.avg("carat").alias("center_carat"),

@@ -35,7 +35,12 @@ def quote_literal(text: str) -> str:
 
 def write_new(df: DataFrame, path: str, fmt: str = "parquet",
               partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` to a path that must not exist yet; returns the path."""
+    """Write ``df`` to a path that must not exist yet; returns the path.
+
+    Rows are gathered by partition value first, so the number of files follows the size of the data.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
