@@ -7,15 +7,15 @@ a HyperLogLog++ sketch, and both merge partial states across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeshift.functions.joins import join_small
-
 # Quantile summary size: relative rank error is 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the HyperLogLog++ distinct counts.
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.02
+# Items that the sketch of frequent items follows in each task.
+TRACKED_ITEMS = 10_000
 # Two-sided 95% normal quantile.
 Z95 = 1.959963984540054
 
@@ -45,49 +45,51 @@ def distinct_per_group(df: DataFrame, key: str, item: str, name: str) -> DataFra
     )
 
 
-def top_items(df: DataFrame, item: str, k: int, name: str) -> DataFrame:
-    """The ``k`` most frequent non-null items with their counts, ranked 1..k.
+def top_items(df: DataFrame, item: str, k: int, name: str, tracked: int = TRACKED_ITEMS) -> DataFrame:
+    """The ``k`` most frequent non-null items with their estimated counts, ranked 1..k.
 
-    Counts are combined per task before the shuffle (so memory per task is
-    bounded by the distinct items it sees) and the ranking is a global
-    top-k, so the counts carry no error.
+    One pass keeps a sketch of at most ``tracked`` items per task, whatever the number of distinct items.
+    Its counts are off by a few rows in every ``tracked``.
     """
-    counts = df.where(F.col(item).isNotNull()).groupBy(item).agg(F.count(F.lit(1)).alias(name))
-    top = counts.orderBy(F.col(name).desc(), F.col(item).asc()).limit(k)
-    w = Window.orderBy(F.col(name).desc(), F.col(item).asc())
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), item, name)
+    sketch = df.where(F.col(item).isNotNull()).agg(F.expr(f"approx_top_k({item}, {int(k)}, {int(tracked)})").alias("_top"))
+    return sketch.select(F.posexplode("_top").alias("_pos", "_t")).select(
+        (F.col("_pos") + 1).alias("rank"), F.col("_t.item").alias(item), F.col("_t.count").alias(name)
+    )
+
+
+def row_draw(seed: int) -> Column:
+    """A number in [0, 1) for each row of a Parquet scan, set by the seed, the row's file and its place there."""
+    h = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return F.pmod(h, F.lit(1 << 52)) / F.lit(float(1 << 52))
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row independently with probability ``fraction``.
+    """Keep each row of a Parquet scan independently with probability ``fraction``.
 
     The same fraction applies within every stratum, so the sample is
-    stratified by any column; the same seed over the same input files gives
-    the same rows.
+    stratified by any column; the same seed over the same files gives the
+    same rows, however the files are split into tasks.
     """
-    return df.where(F.rand(seed) < F.lit(fraction))
+    return df.where(row_draw(seed) < F.lit(fraction))
 
 
 def sampled_mean(df: DataFrame, key: str, measure: str, seed: int,
-                 rows_per_group: int = 40_000) -> DataFrame:
+                 precision_rows: int = 40_000) -> DataFrame:
     """Per key: exact count of non-null measures, sampled mean and a 95% interval.
 
-    A first aggregate counts each group's non-null measures; each group is
-    then sampled at ``rows_per_group / n`` (all rows when smaller), and the
-    interval uses the finite-population correction, so a fully read group
-    gets its exact mean with a zero-width interval.  Groups without any
-    measure give nulls.
+    A first aggregate counts each group's ``n`` non-null measures; its rows
+    are then kept at rate ``m / (m + n)`` with ``m = precision_rows``. With
+    the finite-population correction, that gives every group the same
+    standard error: its standard deviation over the root of ``m``, 0.5 % of
+    it by default. Groups without any measure give nulls. ``df`` is a
+    Parquet scan.
     """
     counts = df.groupBy(key).agg(F.count(measure).alias("n"))
-    rates = counts.where(F.col("n") > 0).select(
-        F.col(key).alias("_rk"),
-        "n",
-        F.least(F.lit(1.0), F.lit(float(rows_per_group)) / F.col("n")).alias("_rate"),
-    )
-    priced = df.where(F.col(measure).isNotNull()).select(key, F.col(measure).cast("double").alias("_v"))
-    sample = join_small(priced, rates, priced[key].eqNullSafe(rates["_rk"])).where(
-        F.rand(seed) < F.col("_rate")
-    )
+    m = F.lit(float(precision_rows))
+    rates = counts.where(F.col("n") > 0).select(F.col(key).alias("_rk"), "n", (m / (m + F.col("n"))).alias("_rate"))
+    priced = df.where(F.col(measure).isNotNull()).select(
+        key, F.col(measure).cast("double").alias("_v"), row_draw(seed).alias("_draw"))
+    sample = priced.join(rates, priced[key].eqNullSafe(rates["_rk"])).where(F.col("_draw") < F.col("_rate"))
     stats = sample.groupBy(key).agg(
         F.count(F.lit(1)).alias("m"),
         F.max("n").alias("_n"),

@@ -168,17 +168,21 @@ def upsert_newer(spark: SparkSession, name: str, rows: DataFrame, version: Seque
     any split into batches, gives the same table.  The batch may repeat a
     key; its greatest version wins there too.
     """
+    return _write_version(spark, name, with_newer(spark, name, rows, version))
+
+
+def with_newer(spark: SparkSession, name: str, rows: DataFrame, version: Sequence[str]) -> DataFrame:
+    """Keyed table ``name`` as ``upsert_newer`` would leave it, merged on read; nothing is written."""
     target = spark.table(name)
     keys = key_columns(spark, name)
     batch = conform(rows, target.schema)
     others = [c for c in target.columns if c not in keys]
     order = F.struct(*[F.col(c) for c in version])
     best = F.max_by(F.struct(*[F.col(c) for c in others]), order)
-    merged = (
+    return (
         target.unionByName(batch)
         .groupBy(*keys)
         .agg(best.alias("_row"))
         .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
         .select(*target.columns)
     )
-    return _write_version(spark, name, merged)

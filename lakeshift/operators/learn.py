@@ -22,22 +22,25 @@ GRADE_COLUMNS = ("cut", "color", "clarity")
 CUT_GRADES = ("Fair", "Good", "Very Good", "Premium", "Ideal")
 
 
-def _split(df: DataFrame, seed: int, train_share: float = 0.8):
-    train, test = df.randomSplit([train_share, 1.0 - train_share], seed)
-    return train, test
+def _split(df: DataFrame, seed: int, train_percent: int = 80) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows by a hash of the row, so equal rows fall on one side."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), *df.columns), F.lit(100))
+    return df.where(draw < train_percent), df.where(draw >= train_percent)
 
 
 def price_model(stock: DataFrame, model_dir: str, seed: int = 42) -> DataFrame:
     """Fit log(price) on weight, grades and proportions; R^2 on held-out rows.
 
-    Rows with any null column are left out.  Grades are one-hot encoded as
+    Rows with any null column are left out; a price of 0 or less ends the
+    job, as it has no logarithm.  Grades are one-hot encoded as
     stored; log(carat) joins the raw measures because price grows as a
     power of weight.  The fitted pipeline is saved to ``model_dir`` and the
     test rows are scored with the reloaded model.
     """
-    usable = stock.dropna(subset=list(STONE_COLUMNS)).where(F.col("price") > 0).select(
+    usable = stock.dropna(subset=list(STONE_COLUMNS)).select(
         *STONE_COLUMNS,
-        F.log("price").alias("label"),
+        F.when(F.col("price") > 0, F.log("price")).otherwise(
+            F.raise_error(F.lit("a stone's price is not above 0"))).alias("label"),
         F.log(F.greatest(F.col("carat"), F.lit(1e-6))).alias("log_carat"),
     )
     train, test = _split(usable, seed)
@@ -47,18 +50,14 @@ def price_model(stock: DataFrame, model_dir: str, seed: int = 42) -> DataFrame:
     numeric = ["carat", "log_carat", "depth", "table_pct", "x", "y", "z"]
     assembler = VectorAssembler(inputCols=numeric + [f"{c}_v" for c in GRADE_COLUMNS], outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0, maxIter=50)
+    train.persist()
     Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train).write().overwrite().save(model_dir)
+    n_train, n_test = train.count(), test.count()
+    train.unpersist()
     scored = PipelineModel.load(model_dir).transform(test)
     r2 = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="r2").evaluate(scored)
-    counts = usable.agg(
-        F.count(F.lit(1)).alias("_all")
-    )
-    n_test = test.count()
-    return counts.select(
-        (F.col("_all") - F.lit(n_test)).cast("bigint").alias("n_train"),
-        F.lit(n_test).cast("bigint").alias("n_test"),
-        F.lit(float(r2)).alias("r2_log_price"),
-    )
+    return stock.sparkSession.createDataFrame(
+        [(n_train, n_test, float(r2))], "n_train bigint, n_test bigint, r2_log_price double")
 
 
 def cut_model(stock: DataFrame, model_dir: str, seed: int = 42) -> DataFrame:
@@ -68,9 +67,12 @@ def cut_model(stock: DataFrame, model_dir: str, seed: int = 42) -> DataFrame:
     train, test = _split(labelled, seed)
     indexer = StringIndexer(inputCol="cut", outputCol="label", stringOrderType="alphabetAsc")
     assembler = VectorAssembler(inputCols=features, outputCol="features")
-    forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=40,
-                                    maxDepth=10, seed=seed)
+    forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=20,
+                                    maxDepth=8, seed=seed)
+    train.persist()
     Pipeline(stages=[indexer, assembler, forest]).fit(train).write().overwrite().save(model_dir)
+    n_train = train.count()
+    train.unpersist()
     scored = PipelineModel.load(model_dir).transform(test)
     accuracy = MulticlassClassificationEvaluator(
         labelCol="label", predictionCol="prediction", metricName="accuracy"
@@ -79,7 +81,7 @@ def cut_model(stock: DataFrame, model_dir: str, seed: int = 42) -> DataFrame:
     return per_label.agg(
         F.sum("k").alias("n_test"), F.max("k").alias("_top")
     ).select(
-        (F.lit(labelled.count()) - F.col("n_test")).cast("bigint").alias("n_train"),
+        F.lit(n_train).cast("bigint").alias("n_train"),
         F.col("n_test").cast("bigint").alias("n_test"),
         F.lit(float(accuracy)).alias("accuracy"),
         (F.col("_top") / F.col("n_test")).alias("majority_share"),

@@ -17,31 +17,6 @@ from pyspark.sql import functions as F
 COLOR_GRADES = ("D", "E", "F", "G", "H", "I", "J")
 
 
-def numeric_or_null(c: Column, on_bad: str = "null") -> Column:
-    """A text or number column as double; unreadable text and ``NaN`` become null.
-
-    With ``on_bad="error"`` unreadable text raises instead of being skipped.
-    """
-    value = c.cast("double") if on_bad == "error" else c.try_cast("double")
-    return F.when(~F.isnan(value), value)
-
-
-def grouped_avg(df: DataFrame, keys: Sequence[str], measure: str, alias: str,
-                on_bad: str = "null", decimal_scale: int | None = None) -> DataFrame:
-    """Mean of ``measure`` per ``keys``; null and unreadable measures are skipped.
-
-    ``decimal_scale`` sums the measure as a decimal of that scale, so the mean
-    does not depend on the order rows are added in.
-    """
-    value = numeric_or_null(F.col(measure), on_bad)
-    if decimal_scale is not None:
-        dec = value.cast(f"decimal(38,{decimal_scale})")
-        mean = (F.sum(dec).cast("double") / F.count(dec)).alias(alias)
-    else:
-        mean = F.avg(value).alias(alias)
-    return df.groupBy(*keys).agg(mean)
-
-
 def grade_price_summary(stock: DataFrame) -> DataFrame:
     """Per (cut, color, clarity): rows, priced rows, min, mean and max price."""
     return stock.groupBy("cut", "color", "clarity").agg(
@@ -119,25 +94,14 @@ def totals_by(df: DataFrame, key: str, count_name: str) -> DataFrame:
     )
 
 
-def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
-                    spread_by: str, buckets: int = 64) -> DataFrame:
+def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows of each group under ``order``, with ``rank`` 1..k.
 
-    A group's rows are first cut by a hash of ``spread_by`` into ``buckets``
-    pieces and the top ``k`` of each piece is kept, so a group holding a large
-    share of all rows is ranked by many tasks; the final ranking then sees at
-    most ``k * buckets`` rows per group.
+    Spark cuts each task's rows to the first ``k`` of a group before the shuffle, so a group holding a large
+    share of all rows is ranked by many tasks.
     """
-    piece = F.pmod(F.xxhash64(spread_by), F.lit(buckets))
-    w_piece = Window.partitionBy(*group, piece).orderBy(*order)
-    pre = (
-        df.withColumn("_piece", piece)
-        .withColumn("_r", F.row_number().over(w_piece))
-        .where(F.col("_r") <= k)
-        .drop("_r", "_piece")
-    )
     w = Window.partitionBy(*group).orderBy(*order)
-    return pre.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
 def string_width_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -61,18 +61,6 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     )
 
 
-def apply_winners(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """The keyed table after applying winners: a winner's count replaces the stored one."""
-    w = winners.select(*WORD_KEY, F.col("word_count").alias("_new"), F.lit(True).alias("_hit"))
-    return (
-        stored.join(w, list(WORD_KEY), "full_outer")
-        .select(
-            *WORD_KEY,
-            F.when(F.col("_hit"), F.col("_new")).otherwise(F.col("word_count")).cast("int").alias("word_count"),
-        )
-    )
-
-
 def change_log(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """Per key touched by a valid update: old count, new count, insert/update/same."""
     s = stored.select(*WORD_KEY, F.col("word_count").alias("old_count"), F.lit(True).alias("_stored"))

@@ -2,23 +2,18 @@
 
 Spark's CSV source maps fields by position with one header for all files,
 which misplaces fields in a folder whose files order or quote their
-headers differently.  So the table is declared over the raw lines (every
-column text, nothing copied) and each line is placed by its own file's
-header in SQL:
-
-* the header of a file is the first line of the split that starts at
-  offset 0, found as ``min_by(line, monotonically_increasing_id())``;
-* fields split at commas outside double quotes (an even number of quotes
-  before them) and lose their quotes;
-* the split comes out of ``LATERAL VIEW inline``, so the filters above it
-  cannot copy the split expression into themselves;
-* a line is accepted when it has as many fields as its header and every
-  numeric field is missing (``NA``, empty or ``NaN``) or a number.
-
-The header table has one row per file.  The optimizer's estimate for it
-is the scan size, so the join starts as a shuffle join; adaptive execution
-measures the header stage and turns the join into a broadcast when it is
-small, so no size is guessed up front.
+headers differently.  So the files are declared as a table of lines, and a
+view over it places each line by its own file's header and gives the ten
+text columns; nothing is copied.
+
+* The header of a file is the first line of its first split. Later lines
+  with the same text are headers too.
+* Fields split at commas outside double quotes and lose their quotes. The
+  split comes out of ``LATERAL VIEW inline``, so the filters above it cannot
+  copy the split expression into themselves.
+* The view holds the lines with as many fields as their header. The report
+  takes those whose numeric fields are missing (``NA``, empty or ``NaN``)
+  or numbers.
 """
 
 from __future__ import annotations
@@ -46,60 +41,57 @@ def _numeric_ok(expr: str) -> str:
 
 
 def declare_statements(table: str, root: str) -> list[str]:
-    """Drop the name if present, then declare a text table over the CSV files under ``root``."""
+    """Name the CSV files under ``root`` as view ``table`` of text columns, over a table ``<table>_lines``."""
+    lines = quote_name(f"{table}_lines")
+    picks = ", ".join(f"{_field(c)} AS {quote_name(c)}" for c in csv_lines.GEM_LAYOUT.order)
     return [
-        f"DROP TABLE IF EXISTS {quote_name(table)}",
-        f"CREATE TABLE {quote_name(table)} (value STRING) USING text OPTIONS ("
+        f"DROP TABLE IF EXISTS {lines}",
+        f"CREATE TABLE {lines} (value STRING) USING text OPTIONS ("
         f"path {quote_literal(root)}, lineSep '\\n', recursiveFileLookup 'true', pathGlobFilter '*.csv')",
-    ]
-
-
-def report_sql(table: str) -> str:
-    """Mean of the numeric price texts per color over accepted lines, ordered by color."""
-    split = csv_lines.RAW_FIELDS_SQL.format(line="line")
-    checks = " AND ".join(_numeric_ok(f"f_{c}") for c in NUMERIC_FIELDS)
-    picks = ",\n           ".join(f"{_field(c)} AS f_{c}" for c in ("color", *NUMERIC_FIELDS))
-    return f"""
-WITH raw AS (
-    SELECT _metadata.file_path AS file_path,
-           _metadata.file_block_start AS block_start,
-           monotonically_increasing_id() AS rid,
-           value AS line
-    FROM {quote_name(table)}
-),
-headers AS (
-    SELECT file_path,
-           min(rid) AS header_rid,
-           transform(
-               {csv_lines.SPLIT_FIELDS_SQL.format(line="min_by(line, rid)")},
-               (n, i) -> CASE WHEN i = 0 AND n = '' THEN '{csv_lines.BLANK_HEADER_NAME}' ELSE n END
-           ) AS names
-    FROM raw
+        f"""
+CREATE OR REPLACE TEMPORARY VIEW {quote_name(table)} AS
+WITH firsts AS (
+    SELECT file_path, min_by(line, rid) AS header
+    FROM (
+        SELECT _metadata.file_path AS file_path, _metadata.file_block_start AS block_start,
+               monotonically_increasing_id() AS rid, value AS line
+        FROM {lines}
+    )
     WHERE block_start = 0
     GROUP BY file_path
 ),
+headers AS (
+    SELECT file_path, header, {csv_lines.SPLIT_FIELDS_SQL.format(line="header")} AS names FROM firsts
+),
 split_lines AS (
     SELECT h.names, t.fields
-    FROM raw r JOIN headers h ON r.file_path = h.file_path
-    LATERAL VIEW inline(array(struct({split} AS fields))) t
-    WHERE r.rid <> h.header_rid AND r.line <> ''
-),
-placed AS (
-    SELECT size(fields) = size(names) AS width_ok,
-           {picks}
-    FROM split_lines
+    FROM (SELECT _metadata.file_path AS file_path, value AS line FROM {lines}) r
+    JOIN headers h ON r.file_path = h.file_path
+    LATERAL VIEW inline(array(struct({csv_lines.RAW_FIELDS_SQL.format(line="line")} AS fields))) t
+    WHERE r.line <> h.header AND r.line <> ''
 )
-SELECT CASE WHEN NOT {_missing('f_color')} THEN f_color END AS color,
-       avg(CASE WHEN f_price RLIKE r'{csv_lines.NUMBER_PATTERN}' THEN CAST(trim(f_price) AS DOUBLE) END) AS price
-FROM placed
-WHERE width_ok AND {checks}
+SELECT {picks}
+FROM split_lines
+WHERE size(fields) = size(names)
+""",
+    ]
+
+
+def report_sql(table: str) -> str:
+    """Mean of the numeric price texts per color over accepted lines, ordered by color."""
+    checks = " AND ".join(_numeric_ok(quote_name(c)) for c in NUMERIC_FIELDS)
+    return f"""
+SELECT CASE WHEN NOT {_missing('color')} THEN color END AS color,
+       avg(CASE WHEN price RLIKE r'{csv_lines.NUMBER_PATTERN}' THEN CAST(trim(price) AS DOUBLE) END) AS price
+FROM {quote_name(table)}
+WHERE {checks}
 GROUP BY 1
 ORDER BY color ASC NULLS FIRST
 """
 
 
-def elt_sql_only(spark: SparkSession, csv_root: str, table: str = "gem_csv_raw") -> DataFrame:
-    """Declare the CSV files under ``csv_root`` as table ``table`` and report mean price per color."""
+def elt_sql_only(spark: SparkSession, csv_root: str, table: str = "gem_csv") -> DataFrame:
+    """Declare the CSV files under ``csv_root`` as view ``table`` and report mean price per color."""
     for statement in declare_statements(table, csv_root):
         spark.sql(statement)
     return spark.sql(report_sql(table))

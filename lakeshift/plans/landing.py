@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshift.functions.joins import join_small
 from lakeshift.runtime import read_table, run_folder, unique_name
 from lakeshift.sources import csv_lines, lake
 
@@ -84,36 +83,41 @@ def lake_partitioned_by_color(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.groupBy("color").agg(F.count(F.lit(1)).alias("n"))
 
 
-def append_new_files(spark: SparkSession, lines: DataFrame, name: str) -> DataFrame:
-    """Append to lake table ``name`` the accepted rows of files it has not loaded yet.
+def append_new_files(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
+    """Append to the lake table in ``folder`` the accepted rows of files it has not loaded yet.
 
-    Loaded files are recorded in the manifest table ``<name>_manifest``
-    after their rows commit.  A file counts as loaded if the manifest lists
-    it or the table already holds rows from it, so a run that stopped
-    between the two writes is not loaded again.  Returns a scan of the table.
+    Every run is a load with a name of its own. It writes the list of its new files, then their rows, and
+    commits by renaming the list into the manifest. Reads take only the rows of loads in the manifest, so a
+    run that stops at any step leaves nothing behind that counts, and the next run loads those files again.
+    A file arrives with all its lines in one run; runs on one folder must not overlap.
     """
-    manifest = f"{name}_manifest"
-    files = lines.select("file_name").distinct()
-    if not spark.catalog.tableExists(name):
-        table = lake.create_lake_table(spark, csv_lines.accepted_rows(lines, keep_file=True), name)
-        lake.create_lake_table(spark, files, manifest)
-        return table
-    done = spark.table(manifest).select("file_name").unionByName(
-        spark.table(name).join(files, "file_name", "left_semi").select("file_name")
-    )
-    new_files = files.join(done, "file_name", "left_anti")
-    new_lines = join_small(lines, new_files, "file_name", "left_semi")
-    rows = csv_lines.accepted_rows(new_lines, keep_file=True)
-    rows.write.mode("append").format("parquet").saveAsTable(name)
-    new_files.write.mode("append").format("parquet").saveAsTable(manifest)
-    spark.sql(f"REFRESH TABLE {lake.quote_name(name)}")
-    return spark.table(name)
+    load = unique_name("load")
+    manifest, planned = f"{folder}/manifest", f"{folder}/planned/{load}"
+    lake.make_folder(spark, manifest)
+    lake.make_folder(spark, f"{folder}/rows")
+    files = lines.select("file_name").distinct().join(loaded_files(spark, folder), "file_name", "left_anti")
+    lake.write_new(files, planned)
+    new_lines = lines.join(spark.read.parquet(planned), "file_name", "left_semi")
+    lake.write_new(csv_lines.accepted_rows(new_lines, keep_file=True), f"{folder}/rows/load={load}")
+    lake.move_path(spark, planned, f"{manifest}/load={load}")
+    return loaded_rows(spark, folder)
+
+
+def loaded_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest of an incremental lake table: ``file_name, load``."""
+    return spark.read.schema("file_name string, load string").parquet(f"{folder}/manifest")
+
+
+def loaded_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of all committed loads with their ``file_name``."""
+    columns = ", ".join(f"`{c}` {csv_lines.GEM_LAYOUT.spark_type(c)}" for c in csv_lines.GEM_LAYOUT.order)
+    rows = spark.read.schema(f"file_name string, {columns}, load string").parquet(f"{folder}/rows")
+    return rows.join(loaded_files(spark, folder).select("load").distinct(), "load", "left_semi").drop("load")
 
 
-def lake_incremental_append(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+def lake_incremental_append(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Append the landed files not loaded before; stored rows per file."""
-    name = table or unique_name("gems_incremental")
-    stored = append_new_files(spark, landed_lines(spark, data_dir), name)
+    stored = append_new_files(spark, landed_lines(spark, data_dir), folder or run_folder(spark, "gems-incremental"))
     return stored.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -121,8 +125,8 @@ def elt_csv_to_lake(spark: SparkSession, data_dir: str, path: str | None = None,
                     name: str | None = None) -> DataFrame:
     """Load the landed files into a lake table at ``path``, name it and report mean price per color.
 
-    The accepted, typed rows overwrite the lake folder (staged first, so a
-    rerun over the same path is safe); any earlier catalog name is dropped
+    The accepted, typed rows replace the lake folder once they are written;
+    any earlier catalog name is dropped
     and the name is bound to the folder again, taking the stored schema.
     The report then reads the table by name: a partial and final hash
     aggregate on color over two pruned columns, sorted by color with a

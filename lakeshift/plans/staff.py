@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshift.functions.joins import join_small
 from lakeshift.operators import generate, keyed, reports
 from lakeshift.runtime import read_table, run_folder, unique_name
 from lakeshift.sources import lake
@@ -68,7 +67,7 @@ def intake_checks(rows: DataFrame) -> DataFrame:
     0..2), bad_age (null or outside 20..59).
     """
     _, conflicting = resolve_by_key(rows, "id")
-    flagged = join_small(rows, conflicting.select("id", F.lit(True).alias("_conflict")), "id", "left")
+    flagged = rows.join(conflicting.select("id", F.lit(True).alias("_conflict")), "id", "left")
     dep_ok = F.col("dep_id").between(*DEPARTMENTS)
     age_ok = F.col("age").between(*AGES)
     reason = (

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.operators import estimates, learn, reports
-from lakeshift.runtime import read_table, run_folder, unique_name
+from lakeshift.runtime import read_table, run_folder
 from lakeshift.sources import lake
 
 STONE = "diamond_stock"
@@ -67,15 +67,14 @@ def dimension_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_overwrite_from_self(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the stones as a lake table, then rewrite it from itself without the unpriced rows.
+    """Write the stones as a lake table at a path, then overwrite that path from itself without the unpriced rows.
 
-    The rewrite reads the table it replaces; the new version is written
-    beside the old one and the name moves to it only after the write has
-    committed.
+    The new rows are written beside the path and the folders swapped after
+    that, so a failed write leaves the old rows in place.
     """
-    name = unique_name("stone_lake")
-    table = lake.create_lake_table(spark, stones(spark, data_dir), name)
-    return lake.rewrite_table(spark, name, table.where(F.col("price").isNotNull()))
+    path = lake.write_new(stones(spark, data_dir), run_folder(spark, "stone-lake"))
+    lake.overwrite_path(spark, spark.read.parquet(path).where(F.col("price").isNotNull()), path)
+    return spark.read.parquet(path)
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

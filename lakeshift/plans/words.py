@@ -50,7 +50,7 @@ def top_words_per_user(spark: SparkSession, data_dir: str, k: int = 3) -> DataFr
     """Each user's ``k`` stored words with the highest counts, ties by word."""
     counted = stored_words(spark, data_dir).where(F.col("word_count").isNotNull())
     top = reports.top_k_per_group(
-        counted, ["user_name"], [F.col("word_count").desc(), F.col("word").asc()], k, spread_by="word"
+        counted, ["user_name"], [F.col("word_count").desc(), F.col("word").asc()], k
     )
     return top.select("user_name", F.col("rank").cast("int").alias("rank"), "word", "word_count")
 
@@ -73,7 +73,8 @@ def width_violations(spark: SparkSession, data_dir: str, width: int = 256) -> Da
 def _load_word_table(spark: SparkSession, data_dir: str, name: str, ddl: str = WORD_TABLE_DDL,
                      keyspace: str | None = None) -> str:
     full = f"{keyspace}.{name}" if keyspace else name
-    keyed.declare(spark, full, ddl, ["user_name", "word"], replace=True)
+    if not spark.catalog.tableExists(full):
+        keyed.declare(spark, full, ddl, ["user_name", "word"])
     rows = stored_words(spark, data_dir)
     if ddl != WORD_TABLE_DDL:
         rows = rows.select("*", F.lit(None).cast("timestamp").alias("written_at"),
@@ -95,7 +96,7 @@ def keyed_read_words(spark: SparkSession, data_dir: str, keyspace: str = KEYSPAC
 
 def keyed_declare_table(spark: SparkSession, data_dir: str, keyspace: str = KEYSPACE,
                         table: str = TABLE) -> DataFrame:
-    """Declare the typed word table with key (user_name, word), load it and read it back.
+    """Declare the typed word table with key (user_name, word) if absent, load it and read it back.
 
     The load checks the key first: a batch with a null key part or a
     repeated key raises ``KeyViolation`` and the table stays as it was.
@@ -162,12 +163,12 @@ def busiest_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct words per user (HyperLogLog++, 1% relative deviation)."""
+    """Approximate distinct words per user (HyperLogLog++, 2% relative deviation)."""
     return estimates.distinct_per_group(update_log(spark, data_dir), "user_name", "word", "distinct_words")
 
 
 def approx_top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """The ``k`` most often updated words; counts of distinct updates."""
+    """The ``k`` most often updated words with estimated counts of distinct updates."""
     distinct = updates.dedupe_updates(update_log(spark, data_dir)).select("word")
     return estimates.top_items(distinct, "word", k, "est_updates")
 

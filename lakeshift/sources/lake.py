@@ -5,9 +5,8 @@ plus, optionally, a catalog name whose ``LOCATION`` is that folder.  Writes
 never delete the files a reader may still be using:
 
 * ``write_new`` refuses to touch an existing path.
-* ``overwrite_path`` first copies the new rows to a staging folder, so a
-  frame that reads the path it replaces is fully evaluated before the
-  target is cleared.
+* ``overwrite_path`` writes the new rows beside the path and then swaps the
+  two folders, so the old rows stay readable until the new ones are whole.
 * ``rewrite_table`` writes a new version folder and then switches the
   catalog name to it with ``ALTER TABLE ... SET LOCATION``; a failed write
   leaves the name on the old files.
@@ -17,10 +16,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeshift.runtime import run_folder
+from lakeshift.runtime import run_folder, unique_name
 
 
 def quote_name(name: str) -> str:
@@ -48,32 +46,50 @@ def write_new(df: DataFrame, path: str, fmt: str = "parquet",
     return path
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` and its parents if they are missing."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def move_path(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder; fails if ``target`` exists."""
+    if path_exists(spark, target):
+        raise FileExistsError(target)
+    make_folder(spark, target.rstrip("/").rsplit("/", 1)[0])
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(source).getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.rename(path(source), path(target)):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def overwrite_path(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet",
-                   partition_by: Sequence[str] = ()) -> str:
-    """Replace the files at ``path`` with the rows of ``df``.
+                   partition_by: Sequence[str] = ()) -> str | None:
+    """Replace the files at ``path`` with the rows of ``df``, which may read ``path`` itself.
 
-    The rows are first written to a fresh staging folder and the target is
-    overwritten from that copy, so ``df`` may read ``path`` itself.  Should
-    the second write fail, the staged copy stays whole and its path is in
-    the raised error.  Returns the staging folder.
+    The rows are written beside the path first, then the two folders are swapped by renaming. A failed write
+    leaves ``path`` as it was; a failed swap puts the old folder back. Returns the folder that now holds the
+    old files (frames over them are stale), or None if there were none.
     """
+    path = path.rstrip("/")
+    mark = unique_name("")
+    new = write_new(df, f"{path}.new{mark}", fmt, partition_by)
+    if not path_exists(spark, path):
+        move_path(spark, new, path)
+        return None
+    old = f"{path}.old{mark}"
+    move_path(spark, path, old)
     try:
-        write_new(df, path, fmt, partition_by)
-        return path
-    except AnalysisException as err:
-        if "PATH_ALREADY_EXISTS" not in str(err) and "already exists" not in str(err):
-            raise
-    staged = run_folder(spark, "staged-overwrite")
-    write_new(df, staged, fmt, partition_by)
-    copy = spark.read.format(fmt).load(staged)
-    writer = copy.write.format(fmt).mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    try:
-        writer.save(path)
-    except Exception as err:
-        raise RuntimeError(f"overwrite of {path} failed; the new rows are staged at {staged}") from err
-    return staged
+        move_path(spark, new, path)
+    except Exception:
+        move_path(spark, old, path)
+        raise
+    return old
 
 
 def drop_table(spark: SparkSession, name: str) -> None:

@@ -15,7 +15,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshift.plans import elt_sql, landing
-from lakeshift.sources import csv_files, csv_lines
+from lakeshift.runtime import run_folder
+from lakeshift.sources import csv_files, csv_lines, lake
 
 NUMBER = re.compile(csv_lines.NUMBER_PATTERN)
 NUMERIC = ("carat", "depth", "table", "price", "x", "y", "z")
@@ -51,8 +52,7 @@ def parse_files(rows):
         if lines[0][0] != 1:
             continue
         names = split(lines[0][1])
-        if names and names[0] == "":
-            names[0] = "_c0"
+        names = [n or "_c0" for n in names]
         for no, line in lines[1:]:
             if line == "":
                 out.append((name, no, line, "blank", None, None))
@@ -161,6 +161,9 @@ def test_sql_report_matches_dataframe_parse(spark, tmp_path):
     frame = csv_lines.accepted_rows(_frame(spark, SMALL)).groupBy("color").agg(F.avg("price").alias("p"))
     assert sql == {r.color: r.p for r in frame.collect()}
     assert set(sql) == {"E", None, "J"}
+    view = spark.sql("SELECT * FROM gem_raw_test")
+    assert view.dtypes == [(c, "string") for c in ORDER]
+    assert view.count() == 6  # lines with as many fields as their header
 
 
 def test_partitioned_lake_counts(spark, sf0001):
@@ -173,13 +176,62 @@ def test_partitioned_lake_counts(spark, sf0001):
 
 @pytest.mark.parametrize("runs", [[["a.csv"], ["a.csv", "b.csv"], ["b.csv"]], [["a.csv", "b.csv"]] * 2])
 def test_incremental_append_loads_each_file_once(spark, runs):
-    from lakeshift.runtime import unique_name
-
-    name = unique_name("gems_inc_test")
+    folder = run_folder(spark, "gems-inc-test")
     for files in runs:
-        table = landing.append_new_files(spark, _frame(spark, [r for r in SMALL if r[0] in files]), name)
+        table = landing.append_new_files(spark, _frame(spark, [r for r in SMALL if r[0] in files]), folder)
+    _check_incremental(spark, table, folder)
+
+
+def _check_incremental(spark, table, folder):
     per_file = {r.file_name: r.n for r in table.groupBy("file_name").agg(F.count("*").alias("n")).collect()}
     assert per_file == {"a.csv": 3, "b.csv": 2}
+    assert sorted(r.file_name for r in landing.loaded_files(spark, folder).collect()) == ["a.csv", "b.csv"]
+
+
+@pytest.mark.parametrize("step", [1, 2, 3])
+def test_incremental_append_after_a_stop_at_each_step(spark, monkeypatch, step):
+    folder = run_folder(spark, "gems-stop-test")
+    landing.append_new_files(spark, _frame(spark, [r for r in SMALL if r[0] == "a.csv"]), folder)
+    steps = iter(range(1, 4))
+
+    def stopping(action):
+        def run(*args, **kwargs):
+            if next(steps) == step:
+                raise InterruptedError
+            return action(*args, **kwargs)
+        return run
+
+    with monkeypatch.context() as patch:
+        patch.setattr(lake, "write_new", stopping(lake.write_new))
+        patch.setattr(lake, "move_path", stopping(lake.move_path))
+        with pytest.raises(InterruptedError):
+            landing.append_new_files(spark, _frame(spark, SMALL), folder)
+    assert landing.loaded_rows(spark, folder).count() == 3
+    _check_incremental(spark, landing.append_new_files(spark, _frame(spark, SMALL), folder), folder)
+
+
+def test_odd_numbers_headers_and_empty_files(spark):
+    rows = [
+        ("h.csv", 1, "carat,cut,color,clarity,depth,table,price,x,y,z"),
+        ("n.csv", 1, "carat,,color,clarity,depth,table,price,x,y,z"),
+        ("n.csv", 2, "0.5,7,E,VS1,61,55,3000000000,5,5,3"),
+        ("n.csv", 3, f"0.5,7,E,VS1,{'9' * 40},55,12.7,5,5,3"),
+        ("n.csv", 4, "0.5,7,E,VS1,61,55,9e2,5,5,3"),
+    ]
+    got = csv_lines.classify_lines(_frame(spark, rows)).orderBy("line_no").collect()
+    assert [(r.status, r.price) for r in got] == [("accepted", None), ("accepted", None), ("accepted", 900)]
+    report = {r.file_name: tuple(r)[1:] for r in csv_lines.load_report(_frame(spark, rows)).collect()}
+    assert report == {"h.csv": (0, 0, 0, 0, 0), "n.csv": (3, 3, 0, 0, 0)}
+    types = {r.position: (r.column_name, r.data_type)
+             for r in csv_lines.infer_column_types(_frame(spark, rows)).collect() if r.file_name == "n.csv"}
+    assert types[2] == ("_c0", "int") and types[5] == ("depth", "double") and types[7] == ("price", "double")
+
+
+def test_dedupe_load_keeps_one_of_each_row(spark, sf0001):
+    rows = pq.read_table(f"{sf0001}/diamond_lines.parquet").to_pylist()
+    parsed = parse_files([(r["file_name"], r["line_no"], r["line"]) for r in rows])
+    want = {t for *_, status, _, t in parsed if status == "accepted"}
+    assert Counter(map(tuple, landing.csv_dedupe_load(spark, sf0001).collect())) == Counter(want)
 
 
 def test_elt_to_lake_report_matches_python_parse_and_reruns(spark, sf0001, odd, tmp_path):

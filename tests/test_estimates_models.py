@@ -48,6 +48,13 @@ def test_stratified_sample(spark, sf001):
     a = stone.stratified_stock_sample(spark, sf001, 0.1, seed=11)
     b = stone.stratified_stock_sample(spark, sf001, 0.1, seed=11)
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        split = stone.stratified_stock_sample(spark, sf001, 0.1, seed=11)
+        assert split.exceptAll(a).count() == a.exceptAll(split).count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert a.exceptAll(stone.stones(spark, sf001)).count() == 0
     kept = {r.color: r["count"] for r in a.groupBy("color").count().collect()}
     for r in stone.stones(spark, sf001).groupBy("color").count().collect():
@@ -66,7 +73,7 @@ def test_sampled_mean_interval(spark, sf001):
         if n >= 1000:
             assert abs(r.est_price - m) <= 0.02 * m
         assert r.low - 1e-6 <= m <= r.high + 1e-6
-    small = estimates.sampled_mean(stone.stones(spark, sf001), "color", "price", seed=5, rows_per_group=800)
+    small = estimates.sampled_mean(stone.stones(spark, sf001), "color", "price", seed=5, precision_rows=800)
     for r in small.collect():
         n, _ = exact[r.color]
         assert r.n == n and r.low - 1e-9 <= r.est_price <= r.high + 1e-9

@@ -115,6 +115,22 @@ def test_overwrite_path_from_itself(spark):
     lake.write_new(spark.range(10), path)
     lake.overwrite_path(spark, spark.read.parquet(path).where("id < 4"), path)
     assert spark.read.parquet(path).count() == 4
+    with pytest.raises(Exception, match="boom"):
+        lake.overwrite_path(spark, spark.read.parquet(path).select(F.raise_error(F.lit("boom")).alias("id")), path)
+    assert spark.read.parquet(path).count() == 4
+
+
+def test_both_names_of_a_keyed_table_read_the_same_rows(spark, sf0001):
+    full = _rows(words.keyed_read_words(spark, sf0001, table="words_read_test"))
+    assert full == _rows(keyed.read(spark, "words_read_test", words.KEYSPACE)) and full
+
+
+def test_refused_load_keeps_the_declared_table(spark, sf0001, tmp_path):
+    before = _rows(words.keyed_declare_table(spark, sf0001, table="words_refused_test"))
+    spark.createDataFrame([("ann", None, 1)], WORDS).write.parquet(f"{tmp_path}/word_counts.parquet")
+    with pytest.raises(keyed.KeyViolation):
+        words.keyed_declare_table(spark, str(tmp_path), table="words_refused_test")
+    assert _rows(spark.table(f"{words.KEYSPACE}.words_refused_test")) == before
 
 
 def test_update_log_append_reruns_add_nothing(spark, sf001):

@@ -7,8 +7,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeshift.operators import keyed, updates
@@ -61,10 +63,11 @@ def test_stream_dedup_and_late_quarantine(spark):
     rows = _log_rows()
     log = spark.createDataFrame(rows, LOG_DDL)
     base = run_folder(spark, "stream-test")
+    rows = random.Random(3).sample(rows, len(rows))  # both jobs take updates in any order
     _run_twice(spark, rows, lambda s: update_log.start_dedup(s, f"{base}/d", f"{base}/dc"))
-    assert _multiset(spark.read.parquet(f"{base}/d")) == _multiset(updates.dedupe_updates(log))
+    assert _multiset(update_log.appended_updates(spark, f"{base}/d")) == _multiset(updates.dedupe_updates(log))
     _run_twice(spark, rows, lambda s: update_log.start_late_quarantine(s, f"{base}/l", f"{base}/lc"))
-    assert _multiset(spark.read.parquet(f"{base}/l")) == _multiset(
+    assert _multiset(update_log.appended_updates(spark, f"{base}/l")) == _multiset(
         updates.late_updates(log, 7200.0).select("update_id", "written_at", "arrived_at", "delay_seconds"))
 
 
@@ -81,6 +84,18 @@ def test_stream_window_totals(spark):
     assert got == want
 
 
+def test_window_totals_fail_when_the_watermark_passes_updates_by(spark):
+    rows = _log_rows()[::-1]
+    base = run_folder(spark, "window-order-test")
+    folder = run_folder(spark, "log-test")
+    schema = spark.createDataFrame([], LOG_DDL).schema
+    with pytest.raises(RuntimeError, match="after the watermark"):
+        for part in range(4):
+            _write_chunks(spark, rows, folder, [part])
+            update_log.finish(update_log.start_window_totals(
+                update_log.update_stream(spark, f"{folder}/*", schema), f"{base}/c", f"{base}/cc"))
+
+
 def test_stream_upsert_equals_batch(spark):
     rows = _log_rows()
     stored = [("mossgrove", "w0", 5), ("u1", "w1", None), ("zed", "w9", 1)]
@@ -89,11 +104,16 @@ def test_stream_upsert_equals_batch(spark):
     keyed.load(spark, name, spark.createDataFrame(stored, words.WORD_TABLE_DDL).select(
         "*", F.lit(None).cast("timestamp").alias("written_at"), F.lit(None).cast("bigint").alias("update_id")))
     base = run_folder(spark, "upsert-test")
-    _run_twice(spark, rows, lambda s: update_log.start_upsert(spark, s, name, f"{base}/q", f"{base}/c"))
-    got = _multiset(spark.table(name).select("user_name", "word", "word_count"))
-    batch = updates.apply_winners(spark.createDataFrame(stored, words.WORD_TABLE_DDL),
-                                  updates.winning_updates(spark.createDataFrame(rows, LOG_DDL)))
-    assert got == _multiset(batch)
+    _run_twice(spark, rows, lambda s: update_log.start_upsert(s, f"{base}/d", f"{base}/q", f"{base}/c"))
+    got = _multiset(update_log.upserted(spark, name, f"{base}/d").select("user_name", "word", "word_count"))
+    want = {(u, w): n for u, w, n in stored}
+    for _, u, w, n, _, _ in sorted(rows, key=lambda r: (r[4], r[0])):
+        if u is not None and w is not None:
+            want[u, w] = n
+    assert got == Counter((u, w, n) for (u, w), n in want.items())
+    deltas = spark.read.parquet(f"{base}/d").drop("batch_id")
+    folded = keyed.upsert_newer(spark, name, deltas, ["written_at", "update_id"])
+    assert _multiset(folded.select("user_name", "word", "word_count")) == got
     assert spark.read.parquet(f"{base}/q").count() == 1
 
 
