@@ -78,12 +78,12 @@ def text_counts(text: pa.Array) -> pa.Array:
 
 
 def judge_documents(docs: DataFrame, min_words: int = 20, max_repeat_percent: int = 30, min_documents: int = 10,
-                    min_host_percent: float = 1.0, min_left_percent: int = 30) -> DataFrame:
+                    min_left_percent: int = 30) -> DataFrame:
     """Return for each row its `doc_id`, the counts, the words lost to boilerplate, `base_failed`, `depleted` and `kept`.
 
-    A line is boilerplate on a host when it is in at least `min_documents` of the host's documents
-    and in `min_host_percent` of them. A document is depleted when fewer than `min_words` words or
-    less than `min_left_percent` percent of them stay.
+    A line is boilerplate on a host when it is in at least `min_documents` of the host's documents,
+    however many the host has. A document is depleted when fewer than `min_words` words or less than
+    `min_left_percent` percent of them stay.
     """
     spark = docs.sparkSession
     path = f"{run_folder(spark, 'host-lines')}/counts"
@@ -92,10 +92,7 @@ def judge_documents(docs: DataFrame, min_words: int = 20, max_repeat_percent: in
     counts = spark.read.parquet(path)
 
     lines = counts.select("row", "host", F.explode("lines").alias("line")).select("row", "host", "line.*")
-    hosts = counts.groupBy("host").agg(F.count("*").alias("host_documents"))
-    common = (lines.groupBy("host", "key").agg(F.count_distinct("row").alias("documents"))
-              .where(F.col("documents") >= min_documents)
-              .join(hosts, "host").where(F.col("documents") * 100 >= F.col("host_documents") * min_host_percent))
+    common = lines.groupBy("host", "key").agg(F.count_distinct("row").alias("documents")).where(F.col("documents") >= min_documents)
     lost = lines.join(common.select("host", "key"), ["host", "key"]).groupBy("row").agg(F.sum("words").alias("lost"))
 
     left = F.col("n_words") - F.col("lost_words")

@@ -79,6 +79,12 @@ def test_quality_counts_and_boilerplate(docs):
     assert judged[20]["base_failed"] and not judged[21]["kept"]
 
 
+def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
+    rows = [(k, ("Read more here\n" if k < 10 else "Seen nine times\n" if k < 19 else "") + words(k, 30), "a") for k in range(1200)]
+    judged = host_lines.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {row["doc_id"]: row["lost_words"] for row in judged.where("lost_words > 0").collect()} == dict.fromkeys(range(10), 3)
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(3)
     rows = [(k, " ".join(rng.choice(["the", "and", "thing"] if k % 2 else ["der", "und", "nicht"]) for _ in range(12)), "en" if k % 2 else "de")
