@@ -1,21 +1,24 @@
-"""A hierarchical Pitman-Yor language model over words and their spelling, for perplexity.
+"""A hierarchical Pitman-Yor language model over words in context and their spelling, for perplexity.
 
 Each level is a restaurant in the Chinese-restaurant picture: customers are tokens, tables serve one
-dish each, and every table sends one customer to the parent restaurant. Tokens of all training texts
-sit in the word restaurant. Its parent spells the word byte by byte: restaurants for contexts of two
+dish each, and every table sends one customer to the parent restaurant. A token of the training texts
+sits in the restaurant of the word before it; a text's first word follows an end token. All of these
+share the word restaurant as their parent. Its parent spells the word byte by byte: restaurants for contexts of two
 bytes share the parent of their last byte, those share one parent without context, and that one has
-a uniform parent. Gibbs sweeps seat every dish anew given all others. A word's probability is the
-average of its predictive probabilities over the last sweeps. The vocabulary is closed: half of the
+a uniform parent. Gibbs sweeps seat every dish anew given all others. A word's probability without context is
+the average of its predictive probabilities over the last sweeps. The vocabulary is closed: half of the
 parent's weight goes to known words by spelling, half to all alike, and an unknown word counts as one more.
 
 Words are runs of characters other than ASCII white space, with A-Z in lower case; each text ends with
 one end token. Counts cover all training texts. Texts are turned into blocks of codes once, and only
-the different words of a block are shuffled. A null text has the end token alone.
+the different words and word pairs of a block are shuffled; pairs travel as packed lists of hashes, and
+their counts return in the same order. A pair's tables are drawn from its hash, so every block that holds
+the pair draws the same. A null text has the end token alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +33,7 @@ from lakeshift.runtime import read_table, run_folder
 STOP = 256
 GROUPS = 16
 BLOCK = 1 << 24
+BUCKET = 1 << 19
 END = b"\n"
 
 
@@ -48,12 +52,47 @@ def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, rng: np.rand
     return np.minimum(tables, customers)
 
 
+class KeyedDraws:
+    """Random numbers that depend on nothing but the keys, one for each key."""
+
+    def __init__(self, keys: np.ndarray, seed: int) -> None:
+        self.keys, self.calls = ta.mix(keys + np.uint64(seed)), 0
+
+    def random(self, size: int) -> np.ndarray:
+        self.calls += 1
+        return ((ta.mix(self.keys + np.uint64(self.calls)) >> np.uint64(11)) + 0.5) / 2.0**53
+
+    def poisson(self, mean: np.ndarray) -> np.ndarray:
+        """Poisson numbers by their distribution function, and by the normal one for means above 50."""
+        if not len(mean):
+            return mean
+        draw, angle = self.random(len(mean)), self.random(len(mean))
+        small, drawn = np.minimum(mean, 50), np.zeros(len(mean))
+        term = np.exp(-small)
+        below = term.copy()
+        for k in range(1, 120):
+            drawn += draw > below
+            term *= small / k
+            below += term
+        normal = np.sqrt(-2 * np.log(draw)) * np.cos(2 * np.pi * angle)
+        return np.where(mean > 50, np.maximum(np.rint(mean + np.sqrt(mean) * normal), 0), drawn)
+
+
 @dataclass
 class Spelling:
     """Predictive probabilities of the next byte, or STOP, after each context of two bytes."""
 
     chances: np.ndarray
 
+    def __reduce__(self) -> tuple:
+        """Travel compressed: each sweep sends its spelling to all executors, which keep it on disk."""
+        return Spelling.restore, (pa.compress(self.chances.astype(np.float32).tobytes(), "zstd", asbytes=True),)
+
+    @staticmethod
+    def restore(packed: bytes) -> Spelling:
+        shape = ((STOP + 1) * GROUPS, STOP + 1)
+        return Spelling(np.frombuffer(pa.decompress(packed, shape[0] * shape[1] * 4, "zstd"), np.float32).reshape(shape).astype(float))
+
     @staticmethod
     def places(data: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Context and symbol of every byte and stop of these words, and each word's first place."""
@@ -122,6 +161,89 @@ def generator(sweep: int, data: np.ndarray) -> np.random.Generator:
     return np.random.default_rng([sweep, len(data), int(data[:4096].sum())])
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Compress 64-bit numbers, with their bytes of equal weight side by side."""
+    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(packed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, size * 8, "zstd", asbytes=True), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
+
+
+class Pairs:
+    """The different pairs of a block's tokens with the token before, in the order of their hashes."""
+
+    def __init__(self, row: dict[str, pa.Scalar]) -> None:
+        self.first = row["first"].values.to_numpy()
+        codes = np.frombuffer(pa.decompress(row["codes"].as_buffer(), int(self.first[-1]) * 4, "zstd"), np.int32)
+        data, bounds = word_bytes(row["words"].values)
+        hashes = ta.span_hashes(data, bounds[:-1], bounds[1:])
+        found, which = np.unique(np.roll(codes, 1).astype(np.int64) * len(hashes) + codes, return_inverse=True)
+        before, word = np.divmod(found, len(hashes))
+        keys = ta.mix(ta.mix(hashes[before]) + hashes[word])
+        order = np.argsort(keys)
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        self.codes, self.size = codes, len(hashes)
+        self.before, self.word, self.keys, self.of_token = before[order], word[order], keys[order], place[which]
+
+    def tables(self, counts: np.ndarray, fresh: np.ndarray, discount: float, seed: int) -> np.ndarray:
+        """The tables of each pair; without weight for a new one, a single table."""
+        tables = np.minimum(counts, 1).astype(float)
+        for part in (np.flatnonzero((counts > 1) & (counts <= 12)), np.flatnonzero(counts > 12)):
+            tables[part] = seat(counts[part], fresh[part], discount, KeyedDraws(self.keys[part], seed))
+        return tables
+
+
+def count_pairs(spark: SparkSession, path: str) -> DataFrame:
+    """Add to each block in this folder its pairs' training counts over all blocks, doubled, plus 1 in the one block that stands for the pair."""
+    blocks = spark.read.parquet(path)
+    buckets = 1 + (blocks.agg(F.sum(F.element_at("first", -1))).first()[0] or 0) // BUCKET
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                row = {name: batch.column(name)[k] for name in batch.schema.names}
+                pairs = Pairs(row)
+                train = np.repeat(~row["held_out"].values.to_numpy(zero_copy_only=False), np.diff(pairs.first))
+                counts = np.bincount(pairs.of_token[train], minlength=len(pairs.keys))
+                bucket = ((pairs.keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+                used, at = np.unique(bucket, return_index=True)
+                spans = list(zip(at, np.append(at[1:], len(bucket))))
+                yield pa.RecordBatch.from_pydict({
+                    "block": pa.array([row["block"].as_py()] * len(used), pa.int64()), "bucket": used, "size": np.array([b - a for a, b in spans], np.int64),
+                    "keys": pa.array([pack(np.diff(pairs.keys[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
+                    "counts": pa.array([pack(counts[a:b]) for a, b in spans], pa.binary())})
+
+    def add(messages: pa.Table) -> pa.Table:
+        messages = messages.sort_by("block")
+        sizes = messages["size"].to_pylist()
+        keys = np.concatenate([np.cumsum(unpack(x, n).view(np.uint64)) for x, n in zip(messages["keys"].to_pylist(), sizes)])
+        counts = np.concatenate([unpack(x, n) for x, n in zip(messages["counts"].to_pylist(), sizes)])
+        _, first, which = np.unique(keys, return_index=True, return_inverse=True)
+        counted = 2 * np.bincount(which, counts).astype(np.int64)[which]
+        counted[first] += 1
+        parts = np.split(counted, np.cumsum(sizes)[:-1])
+        return messages.select(["block", "bucket", "size"]).append_column("counted", pa.array([pack(part) for part in parts], pa.binary()))
+
+    def tally(_: tuple, block: pa.Table, counted: pa.Table) -> pa.Table:
+        pairs, counted = Pairs({name: block[name][0] for name in block.column_names}), counted.sort_by("bucket")
+        values = np.concatenate([unpack(x, n) for x, n in zip(counted["counted"].to_pylist(), counted["size"].to_pylist())])
+        own = (values & 1 == 1) & (values > 1)
+        for name, side in (("followers", pairs.before), ("customers", pairs.word)):
+            block = block.append_column(name, pa.array([np.bincount(side[own], minlength=pairs.size)], pa.list_(pa.int64())))
+        for name, count in (("once", 1), ("twice", 2)):
+            block = block.append_column(name, pa.array([int((values[own] >> 1 == count).sum())], pa.int64()))
+        return block.append_column("pairs", pa.array([pack(values)], pa.binary()))
+
+    counted = (blocks.select("block", "held_out", "first", "codes", "words").mapInArrow(deal, "block bigint, bucket bigint, size bigint, keys binary, counts binary")
+               .groupBy("bucket").applyInArrow(add, "block bigint, bucket bigint, size bigint, counted binary"))
+    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in blocks.schema)
+    return spark.read.parquet(path).groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
+        tally, f"{columns}, followers array<bigint>, customers array<bigint>, once bigint, twice bigint, pairs binary")
+
+
 def encode_blocks(docs: DataFrame) -> DataFrame:
     """Blocks of texts: ids and held-out marks, each text's first token, token codes, and the block's words with training counts."""
 
@@ -164,7 +286,7 @@ def seat_words(vocabulary: DataFrame, state: Sweep, number: int) -> tuple[np.nda
         total, tables = np.zeros(cells), 0.0
         for batch in batches:
             data, first = word_bytes(batch.column("word"))
-            counts = batch.column("count").to_numpy()
+            counts = batch.column("customers").to_numpy()
             seats = seat(counts, state.fresh(data, first, counts), state.discount, generator(number, data))
             context, symbol, at = Spelling.places(data, first)
             total += np.bincount(context * (STOP + 1) + symbol, np.repeat(seats, np.diff(at)), minlength=cells)
@@ -188,55 +310,103 @@ def spelled_share(vocabulary: DataFrame, spelling: Spelling) -> float:
     return vocabulary.where("count > 0").select("word").mapInArrow(add, "share double").agg(F.sum("share")).first()[0] or 1.0
 
 
-def score_texts(docs: DataFrame, sweeps: int = 5, averaged: int = 3) -> DataFrame:
+def learn_words(vocabulary: DataFrame, start: Spelling | None, sweeps: int) -> list[Sweep]:
+    """The sampler's states over the word restaurant, whose customers are the tables of all contexts."""
+    customers, kinds, once, twice = vocabulary.agg(*[F.coalesce(F.sum(x), F.lit(0)) for x in (
+        F.col("customers"), (F.col("count") > 0).cast("int"), (F.col("customers") == 1).cast("int"), (F.col("customers") == 2).cast("int"))]).first()
+    rng, spelling = np.random.default_rng(11), start or Spelling(np.full(((STOP + 1) * GROUPS, STOP + 1), 1 / (STOP + 1)))
+    states = [Sweep(spelling, kinds, kinds, customers, discount_of(once, twice), spelled_share(vocabulary, spelling))]
+    for number in range(sweeps):
+        spelled, tables = seat_words(vocabulary, states[-1], number)
+        spelling = Spelling.sample(spelled, states[-1].spelling if start or number else None, rng)
+        states.append(Sweep(spelling, kinds, tables, customers, states[0].discount, spelled_share(vocabulary, spelling)))
+    return states
+
+
+def discount_of(once: int, twice: int) -> float:
+    return min(0.95, max(0.05, once / max(1, once + 2 * twice)))
+
+
+def score_texts(docs: DataFrame, sweeps: int = 5, averaged: int = 3, context_sweeps: int = 1, strength: float = 2.0) -> DataFrame:
     """Score `docs` (doc_id, text, held_out), learning from those not held out.
 
+    The contexts start with one table for each of their words. Each of the `context_sweeps` seats them
+    anew, and the word restaurant is learned again from their tables. `strength` is that of a context.
+
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score (unigrams with 0.1 added to each
     count) and score, both base-10 logarithms of the text's probability.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "pitman-yor")
     encode_blocks(docs).write.parquet(f"{folder}/blocks")
-    blocks = spark.read.parquet(f"{folder}/blocks")
-    entries = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts"))).select("block", "pos", F.col("col.words").alias("word"), F.col("col.counts").alias("count"))
-    entries.groupBy("word").agg(F.sum("count").alias("count")).write.parquet(f"{folder}/vocabulary")
-    vocabulary = spark.read.parquet(f"{folder}/vocabulary")
-    tokens, kinds, once, twice = vocabulary.agg(*[F.coalesce(F.sum(x), F.lit(0)) for x in (
-        F.col("count"), (F.col("count") > 0).cast("int"), (F.col("count") == 1).cast("int"), (F.col("count") == 2).cast("int"))]).first()
-
-    rng, uniform = np.random.default_rng(11), Spelling(np.full(((STOP + 1) * GROUPS, STOP + 1), 1 / (STOP + 1)))
-    discount = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
-    states = [Sweep(uniform, kinds, kinds, tokens, discount, spelled_share(vocabulary, uniform))]
-    for number in range(sweeps):
-        customers, tables = seat_words(vocabulary, states[-1], number)
-        spelling = Spelling.sample(customers, states[-1].spelling if number else None, rng)
-        states.append(Sweep(spelling, kinds, tables, tokens, states[0].discount, spelled_share(vocabulary, spelling)))
-    kept = spark.sparkContext.broadcast(states[-averaged:])
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, first = word_bytes(batch.column("word"))
-            counts, chance = batch.column("count").to_numpy(), np.zeros(batch.num_rows)
-            for number, state in enumerate(kept.value):
-                fresh = state.fresh(data, first, counts)
-                seats = seat(counts, fresh, state.discount, generator(1000 + number, data))
-                chance += (np.maximum(counts - state.discount * seats, 0) + fresh) / (state.strength + state.tokens)
-            yield pa.RecordBatch.from_pydict({"word": batch.column("word"), "count": counts, "score": np.log10(chance / len(kept.value)).astype(np.float32)})
-
-    answers = entries.select("block", "pos", "word").join(vocabulary.mapInArrow(predict, "word string, count bigint, score float"), "word").drop("word")
+    count_pairs(spark, f"{folder}/blocks").write.parquet(f"{folder}/pairs")
+    blocks = spark.read.parquet(f"{folder}/pairs")
+    discount = discount_of(*blocks.agg(*[F.coalesce(F.sum(x), F.lit(0)) for x in ("once", "twice")]).first())
+    entries = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts", "followers", "customers"))).select(
+        "block", "pos", F.col("col.words").alias("word"), F.col("col.counts").alias("count"), "col.followers", "col.customers")
+    seated = entries.select("word", "count", "followers", "customers", F.lit(0.0).alias("old_weight"), F.lit(0.0).alias("old_chance"))
+    answer_columns = "count bigint, followers bigint, old_weight double, old_chance double, chance double"
+
+    def predictor(states: list[Sweep]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        kept = spark.sparkContext.broadcast(states[-averaged:])
+
+        def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                data, first = word_bytes(batch.column("word"))
+                customers, chance = batch.column("customers").to_numpy(), np.zeros(batch.num_rows)
+                for number, state in enumerate(kept.value):
+                    fresh = state.fresh(data, first, customers)
+                    seats = seat(customers, fresh, state.discount, generator(1000 + number, data))
+                    chance += (np.maximum(customers - state.discount * seats, 0) + fresh) / (state.strength + state.tokens)
+                yield pa.RecordBatch.from_pydict({name: batch.column(name) for name in ("word", "count", "followers", "old_weight", "old_chance")}
+                                                 | {"chance": chance / len(kept.value)})
+
+        return predict
+
+    def in_context(block: pa.Table, answer: pa.Table, seed: int) -> tuple[dict, Pairs, dict, np.ndarray, np.ndarray]:
+        """The block, its pairs, what is known of its words, and the pairs' counts and present tables."""
+        row = {name: block[name][0] for name in block.column_names}
+        order, pairs = np.argsort(answer["pos"].to_numpy()), Pairs(row)
+        known = {name: answer[name].to_numpy()[order] for name in answer.column_names}
+        values = unpack(row["pairs"].as_py(), len(pairs.keys))
+        return row, pairs, known, values, pairs.tables(values >> 1, known["old_weight"][pairs.before] * known["old_chance"][pairs.word], discount, seed)
+
+    def seater(seed: int) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
+        def reseat(_: tuple, block: pa.Table, answer: pa.Table) -> pa.Table:
+            """Seat the block's pairs anew, and count the tables of those it stands for."""
+            row, pairs, known, values, _ = in_context(block, answer, seed - 1)
+            weight = strength + discount * known["followers"]
+            tables = pairs.tables(values >> 1, weight[pairs.before] * known["chance"][pairs.word], discount, seed)
+            tables[values & 1 == 0] = 0
+            sums = {name: np.bincount(side, tables, pairs.size).astype(np.int64) for name, side in (("followers", pairs.before), ("customers", pairs.word))}
+            return pa.table({"word": row["words"].values, "count": row["counts"].values, "old_weight": weight, "old_chance": known["chance"]} | sums)
+
+        return reseat
+
+    spelling = None
+    for number in range(context_sweeps + 1):
+        (seated.groupBy("word").agg(*[F.sum(name).alias(name) for name in ("count", "followers", "customers")],
+                                    *[F.max(name).alias(name) for name in ("old_weight", "old_chance")]).write.parquet(f"{folder}/vocabulary-{number}"))
+        vocabulary = spark.read.parquet(f"{folder}/vocabulary-{number}")
+        states = learn_words(vocabulary, spelling, sweeps)
+        spelling = states[-1].spelling
+        answers = entries.select("block", "pos", "word").join(vocabulary.mapInArrow(predictor(states), f"word string, {answer_columns}"), "word").drop("word")
+        if number < context_sweeps:
+            seated = (spark.read.parquet(f"{folder}/pairs").select("block", "first", "codes", "words", "counts", "pairs").groupBy("block").cogroup(answers.groupBy("block"))
+                      .applyInArrow(seater(number + 1), "word string, count bigint, old_weight double, old_chance double, followers bigint, customers bigint"))
+    tokens, kinds = vocabulary.agg(*[F.coalesce(F.sum(x), F.lit(0)) for x in (F.col("count"), (F.col("count") > 0).cast("int"))]).first()
 
     def add_up(_: tuple, block: pa.Table, answer: pa.Table) -> pa.Table:
-        row = {name: block[name][0] for name in block.column_names}
-        order = np.argsort(answer["pos"].to_numpy())
-        counts, scores = answer["count"].to_numpy()[order], answer["score"].to_numpy()[order]
+        row, pairs, known, values, tables = in_context(block, answer, context_sweeps)
+        counts, first = known["count"], pairs.first
         base = np.log10((counts + 0.1) / (tokens + 0.1 * (kinds + 1)))
-        first = row["first"].values.to_numpy()
-        codes = np.frombuffer(pa.decompress(row["codes"].as_buffer(), int(first[-1]) * 4, "zstd"), np.int32)
+        parent = (strength + discount * known["followers"])[pairs.before] * known["chance"][pairs.word]
+        scores = np.log10((np.maximum((values >> 1) - discount * tables, 0) + parent) / (strength + counts[pairs.before]))
         return pa.table({"doc_id": row["doc_id"].values, "held_out": row["held_out"].values, "n_tokens": np.diff(first),
-                         "n_known": ta.text_sums(counts[codes] > 0, first), "base_score": ta.text_sums(base[codes], first),
-                         "score": ta.text_sums(scores[codes].astype(float), first)})
+                         "n_known": ta.text_sums(counts[pairs.codes] > 0, first), "base_score": ta.text_sums(base[pairs.codes], first),
+                         "score": ta.text_sums(scores[pairs.of_token], first)})
 
-    scored = (spark.read.parquet(f"{folder}/blocks").select("block", "doc_id", "held_out", "first", "codes").groupBy("block").cogroup(answers.groupBy("block"))
+    scored = (spark.read.parquet(f"{folder}/pairs").select("block", "doc_id", "held_out", "first", "codes", "words", "pairs").groupBy("block").cogroup(answers.groupBy("block"))
               .applyInArrow(add_up, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
 

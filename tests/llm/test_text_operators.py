@@ -117,6 +117,26 @@ def test_language_model_counts(docs):
     assert all(np.isfinite(row["score"]) and row["score"] < 0 for row in scored.values())
 
 
+def test_language_model_knows_the_order_of_words(spark):
+    fluent = words(7, 40).split()
+    shuffled = random.Random(8).sample(fluent, len(fluent))
+    rows = [(k, " ".join(fluent), False) for k in range(20)] + [(100, " ".join(fluent), True), (101, " ".join(shuffled), True)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartition(3)
+    scored = {row["doc_id"]: row["score"] for row in pitman_yor.score_texts(table, sweeps=2, averaged=1).collect()}
+    assert scored[100] > -5 and scored[101] < scored[100] - 20
+
+
+def test_chances_of_the_next_word_add_up_to_one(spark):
+    """Scores of texts of up to two words give the matrix of the chances, scaled; its largest eigenvalue is 1 if each row adds up to 1."""
+    rng, known = random.Random(5), ["a", "b", "c", "unseen"]
+    rows = [(-1 - k, " ".join(rng.choices("abc", [5, 3, 1], k=9)), False) for k in range(60)]
+    short = ["", *known, *(f"{x} {y}" for x in known for y in known)]
+    table = spark.createDataFrame(rows + [(k, text, True) for k, text in enumerate(short)], "doc_id long, text string, held_out boolean").repartition(3)
+    found = {short[row["doc_id"]]: row["score"] for row in pitman_yor.score_texts(table).where("held_out").collect()}
+    chances = [[10 ** found[""], *(10 ** found[y] for y in known)]] + [[1, *(10 ** (found[f"{x} {y}"] - found[x]) for y in known)] for x in known]
+    assert abs(max(abs(np.linalg.eigvals(chances))) - 1) < 0.01
+
+
 def test_documents_across_token_files(spark, tmp_path):
     stream = [5, 7, 1, 2, 3, 7, 7, 4, 4, 4, 4, 4, 7, 9]
     for number, part in enumerate([stream[:4], stream[4:9], stream[9:]]):
