@@ -2,7 +2,8 @@
 
 A stream is a folder of files with nothing but token ids, in the order of their names; an
 end-of-document id closes each document, which may start in one file and end in a later one. Files
-are cut into blocks, and one vectorised search finds the end ids of a block. Prefix sums and a prefix
+are only listed at first; each task reads the byte ranges of its own blocks, so a file may have any length,
+but must be in a store that PyArrow can open. One vectorised search finds the end ids of a block. Prefix sums and a prefix
 maximum over the blocks then tell where each block's first document began. They need three numbers
 for each block, first within each file and then over the files.
 
@@ -15,6 +16,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -22,21 +24,37 @@ from lakeshift.llm import text_arrays as ta
 from lakeshift.runtime import run_folder
 
 
+def open_file(path: str) -> pa.NativeFile:
+    """Open a file by the path that Spark lists for it."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem().open_input_file("/" + path.removeprefix("file:").lstrip("/"))
+    system, inside = fs.FileSystem.from_uri(path)
+    return system.open_input_file(inside)
+
+
 def document_tokens(spark: SparkSession, folder: str, end_id: int, token_type: str = "<u2", block_tokens: int = 1 << 21) -> DataFrame:
     """Return `document` (its number in the stream), `start` (its first token's place), `n_tokens` and `complete`."""
     width = np.dtype(token_type).itemsize
 
+    block_bytes = block_tokens * width
+
     @ta.arrow_function(pa.list_(pa.int64()))
-    def ends(block: pa.Array) -> pa.Array:
+    def ends(path: pa.Array, block: pa.Array) -> pa.Array:
         """The places just after each end id."""
-        return pa.array([np.flatnonzero(np.frombuffer(value.as_buffer(), token_type) == end_id) + 1 for value in block], pa.list_(pa.int64()))
+        found = []
+        for name, number in zip(path.to_pylist(), block.to_pylist()):
+            with open_file(name) as file:
+                part = file.read_at(block_bytes, number * block_bytes)
+            found.append(np.flatnonzero(np.frombuffer(part, token_type) == end_id) + 1)
+        return pa.array(found, pa.list_(pa.int64()))
 
-    files = spark.read.format("binaryFile").load(folder).where("length > 0").select("path", "content", "length")
-    last_block = F.floor((F.col("length") - 1) / (block_tokens * width)).cast("int")
-    blocks = (files.select("path", "content", F.explode(F.sequence(F.lit(0), last_block)).alias("block"))
-              .select("path", "block", F.expr(f"substring(content, block * {block_tokens * width} + 1, {block_tokens * width})").alias("part")))
+    files = spark.read.format("binaryFile").load(folder).where("length > 0").select("path", "length")
+    tasks = 1 + (files.agg(F.sum("length")).first()[0] or 0) // block_bytes
+    last_block = F.floor((F.col("length") - 1) / block_bytes)
+    blocks = files.select("path", "length", F.explode(F.sequence(F.lit(0).cast("bigint"), last_block)).alias("block")).repartition(tasks)
+    tokens = F.least(F.lit(block_bytes), F.col("length") - F.col("block") * block_bytes) / width
     path = f"{run_folder(spark, 'separators')}/blocks"
-    blocks.select("path", "block", (F.length("part") / width).cast("bigint").alias("tokens"), ends("part").alias("ends")).write.parquet(path)
+    blocks.select("path", "block", tokens.cast("bigint").alias("tokens"), ends("path", "block").alias("ends")).write.parquet(path)
     found = spark.read.parquet(path).withColumn("found", F.size("ends").cast("bigint"))
 
     def before(order: WindowSpec, column: str, how: Callable[[str], Column] = F.sum) -> Column:

@@ -145,6 +145,16 @@ def test_documents_across_token_files(spark, tmp_path):
     assert [tuple(row) for row in found] == [(0, 0, 1, True), (1, 2, 3, True), (2, 6, 0, True), (3, 7, 5, True), (4, 13, 1, False)]
 
 
+def test_token_files_beyond_the_limit_of_one_cell(spark, tmp_path):
+    np.array([5, 7, 1, 2, 3, 7, 4], "<u2").tofile(tmp_path / "long part")
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 8)
+    try:
+        found = separator_scan.document_tokens(spark, f"file://{tmp_path}", 7, block_tokens=3).orderBy("document").collect()
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert [tuple(row) for row in found] == [(0, 0, 1, True), (1, 2, 3, True), (2, 6, 1, False)]
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert line_runs.without_frequent_lines(none).count() == 0
