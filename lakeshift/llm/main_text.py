@@ -207,10 +207,17 @@ def learn_weights(pages: list[str], passes: int = 8, step: float = 0.05) -> dict
 
 
 def labelled_pages(pages: DataFrame, column: str = "html", most: int = 400, longest: int = 1 << 16) -> list[str]:
-    """A fixed sample of at most `most` pages of up to `longest` characters that mark their article."""
+    """A fixed sample of at most `most` different pages of up to `longest` characters that mark their article.
+
+    The pages with the lowest hashes are taken; the hashes are chosen first, so that tasks send no pages that aren't used.
+    """
     page = F.col(column)
-    marked = pages.where((F.length(page) <= longest) & page.rlike(r"(?i)<(article|main)\b")).select(page.alias("page"))
-    return [row["page"] for row in marked.orderBy(F.xxhash64("page"), "page").limit(most).collect()]
+    marked = pages.where((F.length(page) <= longest) & page.rlike(r"(?i)<(article|main)\b")).select(page.alias("page"), F.xxhash64(page).alias("hash"))
+    chosen = [row["hash"] for row in marked.select("hash").distinct().orderBy("hash").limit(most).collect()]
+    if not chosen:
+        return []
+    sample = marked.where(F.col("hash") <= chosen[-1]).groupBy("hash").agg(F.min("page").alias("page"))
+    return [row["page"] for row in sample.orderBy("hash").collect()]
 
 
 def main_text(weights: dict[str, float]):

@@ -37,12 +37,14 @@ from lakeshift.runtime import read_table, run_folder
 SPACE = 0x20
 GROWTH = 8
 #: Bytes of text that are encoded and aligned at once.
-SLICE = 1 << 22
+SLICE = 1 << 21
+#: Different pieces of text that a process keeps the ids of, and those that one call encodes.
+MOST_PIECES, PIECES_AT_ONCE = 1 << 19, 1 << 13
 
 
 @dataclass
 class Vocabulary:
-    """The bytes of every token, in one row with the start of each, and their encoder."""
+    """The bytes of every token, in one row with the start of each, and the function that encodes pieces that each start with a space."""
 
     data: np.ndarray
     starts: np.ndarray
@@ -104,15 +106,46 @@ def piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-def encode_pieces(vocabulary: Vocabulary, pieces: list[str], which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all pieces in a row, and where those of each piece start; `which` numbers the different pieces in the order of the texts."""
-    made = vocabulary.encode(pieces)
-    counts = np.fromiter(map(len, made), np.int64, len(made))
-    flat = np.fromiter(chain.from_iterable(made), np.int64, int(counts.sum()))
-    sizes = counts[which]
-    first = np.concatenate([[0], np.cumsum(sizes)])
-    place = np.repeat((np.cumsum(counts) - counts)[which] - first[:-1], sizes) + np.arange(first[-1])
-    return flat[place], first
+class Pieces:
+    """The ids of both kinds for every different piece met so far; all are forgotten when there are too many."""
+
+    def __init__(self, vocabularies: tuple[Vocabulary, Vocabulary]):
+        self.vocabularies = vocabularies
+        self.forget()
+
+    def forget(self) -> None:
+        self.places: dict[str, int] = {}
+        self.ids = [np.zeros(0, np.int32), np.zeros(0, np.int32)]
+        self.first = [np.zeros(1, np.int64), np.zeros(1, np.int64)]
+
+    def learn(self, pieces: list[str]) -> None:
+        for k, vocabulary in enumerate(self.vocabularies):
+            made = vocabulary.encode(pieces)
+            self.ids[k] = np.concatenate([self.ids[k], np.fromiter(chain.from_iterable(made), np.int32)])
+            self.first[k] = np.concatenate([self.first[k], self.first[k][-1] + np.cumsum(np.fromiter(map(len, made), np.int64, len(made)))])
+        self.places.update(zip(pieces, range(len(self.places), len(self.places) + len(pieces))))
+
+    def encode(self, pieces: np.ndarray, which: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each kind the ids of all pieces in a row, and where those of each piece start; `which` numbers the different pieces in order."""
+        new = [piece for piece in pieces if piece not in self.places]
+        if len(self.places) + len(new) > MOST_PIECES:
+            self.forget()
+            new = pieces.tolist()
+        for at in range(0, len(new), PIECES_AT_ONCE):
+            self.learn(new[at : at + PIECES_AT_ONCE])
+        places = np.fromiter(map(self.places.__getitem__, pieces), np.int64, len(pieces))[which]
+        found = []
+        for ids, first in zip(self.ids, self.first):
+            sizes = first[places + 1] - first[places]
+            starts = np.concatenate([[0], np.cumsum(sizes)])
+            found.append((ids[np.repeat(first[places] - starts[:-1], sizes) + np.arange(starts[-1])], starts))
+        return found
+
+
+@lru_cache(maxsize=1)
+def pieces_of(definition: str, model: bytes) -> Pieces:
+    """The pieces that this process has met, with a byte-level BPE and a SentencePiece model."""
+    return Pieces((byte_vocabulary(definition), piece_vocabulary(model)))
 
 
 def spelled(vocabulary: Vocabulary, ids: np.ndarray) -> np.ndarray:
@@ -167,19 +200,15 @@ class Alignment:
     groups: np.ndarray
 
 
-def align_texts(column: pa.Array, one: Vocabulary, other: Vocabulary) -> Alignment:
+def align_texts(column: pa.Array, known: Pieces) -> Alignment:
     """Encode texts with both tokenizers and cut them into the smallest groups that cover the same bytes."""
     data, bounds = spaced_texts(column)
     starts = piece_starts(data, bounds)
     pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)]).dictionary_encode()
-    words, which = pieces.dictionary.cast(pa.large_string()).to_pylist(), pieces.indices.to_numpy()
     at = np.searchsorted(starts, bounds)
-    coded = []
-    for vocabulary in (one, other):
-        ids, first = encode_pieces(vocabulary, words, which)
-        coded.append((ids, first[at]))
+    coded = [(ids, first[at]) for ids, first in known.encode(pieces.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False), pieces.indices.to_numpy())]
     kept = np.diff(bounds) > 0
-    for vocabulary, (ids, first) in zip((one, other), coded):
+    for vocabulary, (ids, first) in zip(known.vocabularies, coded):
         spelling, sizes = spelled(vocabulary, ids), ta.text_sums(vocabulary.sizes(ids), first)
         if len(spelling) == len(data) and (sizes == np.diff(bounds)).all():
             wrong = np.flatnonzero(spelling != data)
@@ -188,7 +217,7 @@ def align_texts(column: pa.Array, one: Vocabulary, other: Vocabulary) -> Alignme
             offsets = np.concatenate([[0], np.cumsum(sizes)])
             kept &= np.array([np.array_equal(spelling[a:b], data[c:d]) for a, b, c, d in zip(offsets, offsets[1:], bounds, bounds[1:])], bool)
     ids, first, ends = [], [], []
-    for vocabulary, (all_ids, begins) in zip((one, other), coded):
+    for vocabulary, (all_ids, begins) in zip(known.vocabularies, coded):
         counts = np.where(kept, np.diff(begins), 0)
         ids.append(all_ids[np.repeat(kept, np.diff(begins))])
         first.append(np.concatenate([[0], np.cumsum(counts)]))
@@ -211,7 +240,7 @@ def group_digests(found: Alignment) -> list[str]:
     before = np.concatenate([[0], a_ends + b_ends])
     sizes = np.diff(np.concatenate([[0], a_ends])), np.diff(np.concatenate([[0], b_ends]))
     places = [np.repeat(begin - (np.cumsum(size) - size), size) + np.arange(size.sum()) for begin, size in zip((before[:-1], before[:-1] + sizes[0]), sizes)]
-    codes[places[0]], codes[places[1]] = a * 4, b * 4
+    codes[places[0]], codes[places[1]] = a.astype(np.int64) * 4, b.astype(np.int64) * 4
     codes[before[:-1] + sizes[0] - 1] += 1
     codes[before[1:] - 1] += 2
     bounds = found.first[0] + found.first[1]
@@ -239,18 +268,20 @@ def align_documents(docs: DataFrame, byte_file: str, piece_file: str, kind: pa.S
 
     @ta.arrow_function(kind)
     def align(text: pa.Array) -> pa.Array:
-        one, other = byte_vocabulary(files.value[0]), piece_vocabulary(files.value[1])
-        return ta.struct_of(kind, [describe(align_texts(part, one, other)) for part in ta.slices(text, SLICE)])
+        known = pieces_of(*files.value)
+        return ta.struct_of(kind, [describe(align_texts(part, known)) for part in ta.slices(text, SLICE)])
 
     return docs.select(F.struct("*").alias("row"), align("text").alias("made")).select("row", "made.*")
 
 
-LINKED = pa.struct([("n_a", pa.int64()), ("n_b", pa.int64()), ("groups_sha256", pa.string()), ("links", pa.list_(pa.int64()))])
+#: A link is the pair of tokens that end at a common cut, as one number: the first id times this, plus the second.
+LINK_BASE = 1 << 15
+LINKED = pa.struct([("n_a", pa.int64()), ("n_b", pa.int64()), ("groups_sha256", pa.string()), ("links", pa.list_(pa.int32()))])
 
 
 def linked_tokens(found: Alignment) -> dict[str, object]:
-    """Counts, a digest of the groups, and each common end's pair of ids as one number, the first id in the upper 32 bits."""
-    pairs = found.ids[0][found.ends[0] - 1] << 32 | found.ids[1][found.ends[1] - 1]
+    """Counts, a digest of the groups, and the links, for vocabularies of up to 65,536 and 32,768 tokens."""
+    pairs = found.ids[0][found.ends[0] - 1] * np.int32(LINK_BASE) + found.ids[1][found.ends[1] - 1]
     return {"n_a": np.diff(found.first[0]), "n_b": np.diff(found.first[1]), "groups_sha256": group_digests(found), "links": ta.list_column(pairs, found.groups)}
 
 
@@ -262,7 +293,7 @@ def link_strength(linked: DataFrame):
     """
     counted = linked.select(F.explode("links").alias("link")).groupBy("link").count().toArrow().sort_by("link")
     links, counts = counted["link"].to_numpy(), counted["count"].to_numpy()
-    _, second = np.unique(links & 0xFFFFFFFF, return_inverse=True)
+    _, second = np.unique(links % LINK_BASE, return_inverse=True)
     highest = np.zeros(len(links), np.int64)
     np.maximum.at(highest, second, counts)
     table = linked.sparkSession.sparkContext.broadcast((links, counts, counts == highest[second]))
