@@ -136,7 +136,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, decode: bool = True,
     @ta.arrow_function(kind)
     def encode(text: pa.Array) -> pa.Array:
         parts, tokenizer = [], tokenizer_of(definition.value)
-        for part in ta.slices(text, 1 << 23):
+        for part in ta.slices(text, 1 << 22):
             ids, first = encode_words(tokenizer, part)
             parts.append({"ids": ta.list_column(ids, first),
                           "decoded": pa.array(decode_rows(tokenizer, ids, first) if decode else [None] * len(part), pa.string())})

@@ -145,6 +145,8 @@ def fit_languages(labelled: DataFrame, max_rows: int = 2000) -> LanguageModel:
     return train(shares, np.searchsorted(languages, table["lang"].to_pylist()), languages)
 
 
+#: Bytes of text whose subwords are looked up at once; several arrays hold a number for each.
+GUESS_SLICE = 1 << 19
 _GUESS = pa.struct([("lang", pa.string()), ("score", pa.float64())])
 
 
@@ -154,7 +156,7 @@ def guess_language(model: LanguageModel, text: str = "text") -> Column:
     @ta.arrow_function(_GUESS)
     def guess(column: pa.Array) -> pa.Array:
         parts = []
-        for part in ta.slices(column):
+        for part in ta.slices(column, GUESS_SLICE):
             letters = pc.fill_null(pc.match_substring_regex(part, r"\p{L}"), False).to_numpy(zero_copy_only=False)
             if not model.languages:
                 letters[:] = False
@@ -170,8 +172,14 @@ def guess_language(model: LanguageModel, text: str = "text") -> Column:
 
 
 def keep_known_languages(docs: DataFrame, min_probability: float = 0.5) -> DataFrame:
-    """The documents whose language is recognised, unchanged; the model learns from their own `lang` labels."""
-    guess = guess_language(fit_languages(docs))
+    """The documents whose language is recognised, unchanged; the model learns from their own `lang` labels.
+
+    Without a label no language can be told apart, and all documents stay.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs
+    guess = guess_language(model)
     return docs.where(guess.getField("score") >= min_probability)
 
 

@@ -49,7 +49,8 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
                    "time tt u var wbr label".split())
 WORD, LINKED = "word", "linked word"
 START = {WORD: 1.0, LINKED: 0.3}
-TAG = -1.0
+#: Weights of tags that no labelled page has: block-level ones, and those within text.
+TAG, TAG_IN_TEXT = -1.0, -0.1
 
 
 class Part(NamedTuple):
@@ -128,10 +129,14 @@ def read_parts(page: str) -> list[Part]:
     return parts
 
 
+def tag_weight(kind: str, weights: dict[str, float]) -> float:
+    return weights.get(kind, TAG_IN_TEXT if kind.strip("/") in INLINE else TAG)
+
+
 def score(part: Part, weights: dict[str, float]) -> float:
     if part.kind is None:
         return 0.0
-    return part.words * weights[part.kind] if part.kind in START else weights.get(part.kind, TAG)
+    return part.words * weights[part.kind] if part.kind in START else tag_weight(part.kind, weights)
 
 
 def best_run(parts: list[Part], weights: dict[str, float]) -> tuple[int, int]:
@@ -200,7 +205,7 @@ def learn_weights(pages: list[str], passes: int = 8, step: float = 0.05) -> dict
                 if kind in START:
                     weights[kind] = max(0.1, weights[kind] + step * max(-1, min(1, move)))
                 else:
-                    weights[kind] = min(-0.001, weights.get(kind, TAG) + step * max(-4, min(4, move)))
+                    weights[kind] = min(-0.001, tag_weight(kind, weights) + step * max(-4, min(4, move)))
         if not missed:
             break
     return weights

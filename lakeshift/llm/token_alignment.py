@@ -37,9 +37,9 @@ from lakeshift.runtime import read_table, run_folder
 SPACE = 0x20
 GROWTH = 8
 #: Bytes of text that are encoded and aligned at once.
-SLICE = 1 << 21
+SLICE = 1 << 20
 #: Different pieces of text that a process keeps the ids of, and those that one call encodes.
-MOST_PIECES, PIECES_AT_ONCE = 1 << 19, 1 << 13
+MOST_PIECES, PIECES_AT_ONCE = 1 << 18, 1 << 13
 
 
 @dataclass
