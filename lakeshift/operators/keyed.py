@@ -89,6 +89,15 @@ def check_keys(rows: DataFrame, keys: Sequence[str]) -> None:
         )
 
 
+def refuse_null_keys(rows: DataFrame, keys: Sequence[str]) -> None:
+    """Raise ``KeyViolation`` if a row of ``rows`` has a null key part; stops at the first."""
+    null_key = F.lit(False)
+    for k in keys:
+        null_key = null_key | F.col(k).isNull()
+    if not rows.where(null_key).isEmpty():
+        raise KeyViolation(f"a row has no value for a part of the key {list(keys)}")
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Convert ``df``'s columns by name to ``schema``'s types and order.
 

@@ -81,14 +81,39 @@ def change_log(stored: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def change_summary(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Keys inserted, updated and unchanged, plus the number of rejected updates."""
-    actions = change_log(stored, winning_updates(updates)).groupBy("action").agg(
-        F.count(F.lit(1)).alias("keys")
+    """Keys inserted, updated and unchanged, plus the number of rejected updates; always these four rows."""
+    actions = change_log(stored, winning_updates(updates)).agg(
+        *[F.count(F.when(F.col("action") == name, 1)).alias(name) for name in ("insert", "update", "same")]
     )
     rejected = rejected_updates(updates).agg(
         F.lit("rejected").alias("action"), F.count(F.lit(1)).alias("keys")
     )
-    return actions.unionByName(rejected)
+    return actions.unpivot([], ["insert", "update", "same"], "action", "keys").unionByName(rejected)
+
+
+def key_history(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each count a key has held: ``user_name, word, word_count, valid_from, valid_to``.
+
+    A stored row is its key's first version, with ``valid_from`` null. Of valid updates with one key and time of
+    writing, the one with the largest ``update_id`` counts. A version ends when the key's next one begins; the last
+    has no end. The next version is looked up within the day of writing and, for a day's last version, among the
+    first ones of the key's days, so the versions of a key that is written all the time spread over many tasks.
+    """
+    written = (
+        valid_updates(updates)
+        .groupBy(*WORD_KEY, F.col("written_at").alias("valid_from"))
+        .agg(F.max_by("word_count", "update_id").alias("word_count"))
+    )
+    first = stored.select(*WORD_KEY, "word_count", F.lit(None).cast("timestamp").alias("valid_from"))
+    # The stored row's day comes before all others.
+    day = F.coalesce(utc_day("valid_from"), F.lit("0001-01-01").cast("date"))
+    versions = first.unionByName(written).withColumn("_day", day)
+    within = versions.withColumn("_next", F.lead("valid_from").over(Window.partitionBy(*WORD_KEY, "_day").orderBy("valid_from")))
+    starts = versions.groupBy(*WORD_KEY, "_day").agg(F.min("valid_from").alias("_start"))
+    later = starts.select(*WORD_KEY, "_day", F.lead("_start").over(Window.partitionBy(*WORD_KEY).orderBy("_day")).alias("_later"))
+    return within.join(later, [*WORD_KEY, "_day"]).select(
+        *WORD_KEY, "word_count", "valid_from", F.coalesce("_next", "_later").alias("valid_to")
+    )
 
 
 def utc_day(c: str):

@@ -95,3 +95,18 @@ def elt_sql_only(spark: SparkSession, csv_root: str, table: str = "gem_csv") ->
     for statement in declare_statements(table, csv_root):
         spark.sql(statement)
     return spark.sql(report_sql(table))
+
+
+def csv_text_table(spark: SparkSession, csv_root: str, table: str = "gem_text") -> DataFrame:
+    """Name the CSV files under ``csv_root`` as table ``table`` of ten text columns and scan it by that name.
+
+    Nothing is copied: the name reads the files. It holds the lines whose numeric fields are numbers or missing, each
+    field as the text read; a missing field is null, ``NaN`` stays. A name in use is bound anew.
+    """
+    fields = f"{table}_fields"
+    checks = " AND ".join(_numeric_ok(quote_name(c)) for c in NUMERIC_FIELDS)
+    kept = ", ".join(f"CASE WHEN NOT {_missing(quote_name(c))} THEN {quote_name(c)} END AS {quote_name(c)}" for c in csv_lines.GEM_LAYOUT.order)
+    for statement in [*declare_statements(fields, csv_root), f"DROP VIEW IF EXISTS {quote_name(table)}",
+                      f"CREATE OR REPLACE TEMPORARY VIEW {quote_name(table)} AS SELECT {kept} FROM {quote_name(fields)} WHERE {checks}"]:
+        spark.sql(statement)
+    return spark.table(table)

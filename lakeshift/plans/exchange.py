@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from lakeshift.runtime import read_table, unique_name
+from lakeshift.runtime import read_table, run_folder, unique_name
 from lakeshift.sources import csv_lines
 from lakeshift.sources import warehouse as wh_io
-from lakeshift.sources.lake import quote_name
+from lakeshift.sources.lake import quote_name, register_table, switch_location, table_location
 from lakeshift.sources.warehouse import Warehouse
 
 STONE = "diamond_stock"
@@ -49,6 +49,45 @@ def extract_to_parquet(spark: SparkSession, data_dir: str, source: DataFrame | N
     return cut_counts(extract)
 
 
+def sized_stone_extract(spark: SparkSession, data_dir: str, view: str = "stone_extract") -> DataFrame:
+    """Write the stones as an extract whose text columns carry their widths; report the widths that the extract declares.
+
+    The extract stays readable under the session's name ``view``. A later load declares its columns from the metadata
+    (``warehouse.column_types``) without measuring again. ``table_pct`` becomes ``_table``.
+    """
+    stock = stones(spark, data_dir).withColumnRenamed("table_pct", "_table")
+    folder = run_folder(spark, "sized-extract")
+    wh_io.with_widths(stock, wh_io.measure_widths(stock)).write.mode("errorifexists").parquet(folder)
+    spark.read.parquet(folder).createOrReplaceTempView(view)
+    columns = [(k, f.name, (f.metadata or {}).get("maxlength")) for k, f in enumerate(spark.table(view).schema.fields, 1)]
+    return spark.createDataFrame(columns, "position int, column_name string, maxlength bigint")
+
+
+def refresh_extract(spark: SparkSession, remote: DataFrame, name: str, key: str) -> dict[str, object]:
+    """Copy ``remote`` to the extract named ``name`` if it has changed since the last copy.
+
+    Its row count and largest ``key`` are compared with those held beside the extract. A new copy gets a folder of its
+    own, with its numbers in it; binding the name to the rows there is the last step, so a failed refresh leaves the
+    old extract with its old numbers. Returns ``remote_rows``, ``max_key`` and whether the table was ``extracted``.
+    The numbers are those of the rows copied, should the remote table change meanwhile.
+    """
+    numbers = [F.count(F.lit(1)).alias("remote_rows"), F.max(key).alias("max_key")]
+    found = remote.agg(*numbers).first()
+    if spark.catalog.tableExists(name):
+        held = spark.read.parquet(table_location(spark, name).rstrip("/").rsplit("/", 1)[0] + "/numbers").first()
+        if held == found:
+            return {**found.asDict(), "extracted": False}
+    folder = run_folder(spark, "extract")
+    remote.write.parquet(f"{folder}/rows")
+    copied = spark.read.parquet(f"{folder}/rows").agg(*numbers)
+    copied.write.parquet(f"{folder}/numbers")
+    if spark.catalog.tableExists(name):
+        switch_location(spark, name, f"{folder}/rows")
+    else:
+        register_table(spark, name, f"{folder}/rows")
+    return {**copied.first().asDict(), "extracted": True}
+
+
 def warehouse_create_load(spark: SparkSession, data_dir: str, wh: Warehouse, table: str) -> DataFrame:
     """Create ``table`` from the stone schema (fails if it exists), load every row via staging."""
     wh_io.load_staged(spark, stones(spark, data_dir), wh, table, mode="errorifexists")

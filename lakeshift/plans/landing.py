@@ -8,6 +8,8 @@ of frame through ``lakeshift.sources.csv_files.read_lines``.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from lakeshift.runtime import read_table, run_folder, unique_name
 from lakeshift.sources import csv_lines, lake
 
 LINES = "diamond_lines"
+# The gem columns with prices as written, fractions included.
+EXACT_PRICES = replace(csv_lines.GEM_LAYOUT, doubles=(*csv_lines.GEM_LAYOUT.doubles, "price"), ints=())
 
 
 def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,3 +144,25 @@ def elt_csv_to_lake(spark: SparkSession, data_dir: str, path: str | None = None,
     return spark.sql(
         f"SELECT color, avg(price) AS price FROM {lake.quote_name(name)} GROUP BY color ORDER BY color"
     )
+
+
+def with_usual_price(listings: DataFrame, stock: DataFrame, spread: int = 16) -> DataFrame:
+    """Each listing with ``avg_price``, the mean price of the stones in ``stock`` with its carat and cut.
+
+    The means are small next to the listings, so each is kept ``spread`` times and the listings of a common carat and
+    cut are dealt over as many tasks. Where Spark finds the means small enough to broadcast, nothing is dealt at all.
+    Equal carats are equal numbers; cuts compare exactly. Without priced stones of that kind ``avg_price`` is null.
+    """
+    means = stock.where(F.col("price").isNotNull() & F.col("cut").isNotNull()).groupBy("carat", "cut").agg(F.avg("price").alias("avg_price"))
+    copies = means.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    part = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(spread)).cast("int")
+    return listings.withColumn("_part", part).join(copies, ["carat", "cut", "_part"], "left").drop("_part")
+
+
+def listing_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accepted listing with its price, the usual price of such a stone in stock, and the ratio of both."""
+    accepted = csv_lines.classify_lines(landed_lines(spark, data_dir), EXACT_PRICES).where(F.col("status") == "accepted")
+    listed = accepted.select("file_name", "line_no", "carat", "cut", "price")
+    priced = with_usual_price(listed, read_table(spark, data_dir, "diamond_stock"))
+    ratio = F.when(F.col("avg_price") != 0, F.col("price") / F.col("avg_price"))
+    return priced.select("file_name", "line_no", "carat", "cut", "price", "avg_price", ratio.alias("price_ratio"))

@@ -8,12 +8,14 @@ log's winner per key is its latest ``written_at``, ties to the larger
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshift.operators import estimates, keyed, reports, updates
+from lakeshift.operators import estimates, keyed, keyed_log, reports, updates
 from lakeshift.runtime import read_table, run_folder, unique_name
-from lakeshift.sources import lake
+from lakeshift.sources import lake, partitions
 
 WORDS = "word_counts"
 LOG = "word_updates"
@@ -70,16 +72,11 @@ def width_violations(spark: SparkSession, data_dir: str, width: int = 256) -> Da
                                     ["user_name", "word"], width)
 
 
-def _load_word_table(spark: SparkSession, data_dir: str, name: str, ddl: str = WORD_TABLE_DDL,
-                     keyspace: str | None = None) -> str:
+def _load_word_table(spark: SparkSession, data_dir: str, name: str, keyspace: str | None = None) -> str:
     full = f"{keyspace}.{name}" if keyspace else name
     if not spark.catalog.tableExists(full):
-        keyed.declare(spark, full, ddl, ["user_name", "word"])
-    rows = stored_words(spark, data_dir)
-    if ddl != WORD_TABLE_DDL:
-        rows = rows.select("*", F.lit(None).cast("timestamp").alias("written_at"),
-                           F.lit(None).cast("bigint").alias("update_id"))
-    keyed.load(spark, full, rows)
+        keyed.declare(spark, full, WORD_TABLE_DDL, ["user_name", "word"])
+    keyed.load(spark, full, stored_words(spark, data_dir))
     return full
 
 
@@ -105,30 +102,94 @@ def keyed_declare_table(spark: SparkSession, data_dir: str, keyspace: str = KEYS
     return spark.table(full)
 
 
+def word_log_table(spark: SparkSession, stored: DataFrame, name: str, buckets: int = 32) -> DataFrame:
+    """Store the word table such that updates cost what they hold; a stored row is older than any update."""
+    versioned = stored.select("*", F.lit(None).cast("timestamp").alias("written_at"), F.lit(None).cast("bigint").alias("update_id"))
+    return keyed_log.create(spark, name, versioned, ["user_name", "word"], ["written_at", "update_id"], buckets)
+
+
 def apply_updates(spark: SparkSession, name: str, log: DataFrame, quarantine: str) -> DataFrame:
-    """Apply a batch of the update log to a versioned keyed word table.
+    """Apply a batch of the update log to a word table that ``word_log_table`` has made.
 
     Updates with a null key part are written to the ``quarantine`` folder
-    (replacing what an earlier attempt of the same batch wrote); per key
-    the batch's winner is merged in only if it is newer than the stored
-    row, so reruns and late batches cannot undo a newer write.
+    (replacing what an earlier attempt of the same batch wrote). Of the others
+    the batch's winner of each key is appended; it counts if it is newer than the
+    stored row, so reruns and late batches cannot undo a newer write.
     """
     updates.rejected_updates(log).write.mode("overwrite").parquet(quarantine)
     winners = updates.winning_updates(log)
-    return keyed.upsert_newer(spark, name, winners.select(
-        "user_name", "word", "word_count", "written_at", "update_id"
-    ), ["written_at", "update_id"])
+    return keyed_log.upsert(spark, name, winners.select("user_name", "word", "word_count", "written_at", "update_id"))
 
 
 def keyed_upsert_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed word table after applying the whole update log."""
+    """The keyed word table after applying the whole update log; stored rows are neither rewritten nor moved."""
     name = unique_name("words_upserted")
-    _load_word_table(spark, data_dir, name, VERSIONED_WORD_TABLE_DDL)
+    word_log_table(spark, stored_words(spark, data_dir), name)
     table = apply_updates(spark, name, update_log(spark, data_dir),
                           run_folder(spark, "update-rejects"))
     return table.select("user_name", "word", "word_count")
 
 
+def keyed_word_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every count that each key of the word table has held, with the time it held from and to, as a lake table.
+
+    See ``updates.key_history``. The rows with no ``valid_to`` are the word table after all updates.
+    """
+    path = folder or run_folder(spark, "word-history")
+    lake.write_new(updates.key_history(stored_words(spark, data_dir), update_log(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
+USER_PARTS = 32
+
+
+def erase_user_words(spark: SparkSession, data_dir: str, users: Sequence[str] = ("mossgrove",)) -> DataFrame:
+    """Take users out of the stored word table and the stored update log, and report rows removed and kept.
+
+    The word table is partitioned by a hash of the user and the log by arrival day. Only partitions with rows of
+    these users are rewritten, and the files that held them are removed. Running it again completes a stopped run.
+    """
+    words, log = unique_name("stored_words"), unique_name("stored_updates")
+    part = F.pmod(F.xxhash64("user_name"), F.lit(USER_PARTS)).cast("int")
+    lake.create_lake_table(spark, stored_words(spark, data_dir).withColumn("user_part", part), words, partition_by=["user_part"])
+    lake.create_lake_table(spark, by_arrival_day(update_log(spark, data_dir)), log, partition_by=["arrival_day"])
+    return erase_users(spark, {WORDS: (words, "user_part"), LOG: (log, "arrival_day")}, users)
+
+
+def erase_users(spark: SparkSession, tables: Mapping[str, tuple[str, str]], users: Sequence[str]) -> DataFrame:
+    """Erase the users' rows from partitioned tables, given by label as table name and partition column."""
+    report = None
+    for label, (name, column) in tables.items():
+        removed = partitions.erase_rows(spark, name, column, F.col("user_name").isin(list(users)))
+        kept = spark.table(name).agg(F.lit(label).alias("table_name"), F.lit(removed).cast("bigint").alias("removed"),
+                                     F.count(F.lit(1)).alias("kept"))
+        report = kept if report is None else report.unionByName(kept)
+    return report
+
+
+def by_arrival_day(log: DataFrame) -> DataFrame:
+    return log.withColumn("arrival_day", updates.utc_day("arrived_at"))
+
+
+def compact_update_lake(spark: SparkSession, name: str, target: int = partitions.FILE_BYTES) -> DataFrame:
+    """Merge the small files of an update-log lake table within each arrival day; report rows, files and bytes a day."""
+    partitions.compact_partitions(spark, name, "arrival_day", target)
+    return partitions.partition_files(spark, name, "arrival_day")
+
+
+def lake_clustered_updates(spark: SparkSession, data_dir: str, target: int = 100_000, folder: str | None = None) -> DataFrame:
+    """Store the update log sorted by user and time of writing; report what each of its files holds.
+
+    ``lake.read_clustered`` reads one user's rows from the few files whose range holds that user.
+    """
+    path = folder or run_folder(spark, "clustered-updates")
+    order = ["user_name", "written_at", "update_id"]
+    lake.write_clustered(spark, update_log(spark, data_dir), path, order, target)
+    files = lake.clustered_files(spark, path)
+    return files.select("file_no", "row_count", F.col("first.user_name").alias("first_user"), F.col("first.written_at").alias("first_written_at"),
+                        F.col("last.user_name").alias("last_user"), F.col("last.written_at").alias("last_written_at"))
+
+
 def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key touched by a valid update: stored count, winning count and the action."""
     return updates.change_log(stored_words(spark, data_dir),
@@ -263,11 +324,32 @@ FROM winners w LEFT JOIN word_counts s ON s.user_name = w.user_name AND s.word =
 """
 
 UPSERT_CHANGE_SUMMARY_SQL = f"""
-SELECT action, count(*) AS keys FROM ({UPSERT_CHANGE_LOG_SQL}) GROUP BY action
+SELECT a.action, count(c.action) AS keys FROM (VALUES ('insert'), ('update'), ('same')) a(action)
+LEFT JOIN ({UPSERT_CHANGE_LOG_SQL}) c ON c.action = a.action GROUP BY a.action
 UNION ALL
 SELECT 'rejected', count(DISTINCT update_id) FROM word_updates WHERE user_name IS NULL OR word IS NULL
 """
 
+KEYED_WORD_HISTORY_SQL = """
+WITH versions AS (
+  SELECT user_name, word, word_count, NULL::TIMESTAMPTZ AS valid_from FROM word_counts
+  UNION ALL
+  SELECT user_name, word, word_count, written_at FROM word_updates
+  WHERE user_name IS NOT NULL AND word IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_name, word, written_at ORDER BY update_id DESC) = 1)
+SELECT user_name, word, word_count, valid_from,
+       lead(valid_from) OVER (PARTITION BY user_name, word ORDER BY valid_from NULLS FIRST) AS valid_to
+FROM versions
+"""
+
+ERASE_USER_WORDS_SQL = """
+SELECT 'word_counts' AS table_name, count(*) FILTER (WHERE user_name = 'mossgrove') AS removed,
+       count(*) FILTER (WHERE user_name IS DISTINCT FROM 'mossgrove') AS kept FROM word_counts
+UNION ALL
+SELECT 'word_updates', count(*) FILTER (WHERE user_name = 'mossgrove'),
+       count(*) FILTER (WHERE user_name IS DISTINCT FROM 'mossgrove') FROM word_updates
+"""
+
 UPDATE_REJECTS_SQL = """
 SELECT DISTINCT update_id,
        CASE WHEN user_name IS NULL AND word IS NULL THEN 'null_user_and_word'

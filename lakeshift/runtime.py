@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 _LOCAL_ROOT: dict[str, str] = {}
+_MADE: set[str] = set()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -43,7 +44,28 @@ def shared_root(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder path for one run of a job (not yet created)."""
-    return f"{shared_root(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
+    folder = f"{shared_root(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
+    _MADE.add(_plain(folder))
+    return folder
+
+
+def _plain(path: str) -> str:
+    """A path without scheme and doubled slashes, as catalogs and file systems write it differently."""
+    return "/" + "/".join(part for part in path.split(":", 1)[-1].split("/") if part)
+
+
+def made_here(path: str) -> bool:
+    """Whether ``path`` is a run folder that this process has named, or lies in one."""
+    parts = _plain(path).split("/")
+    return ".." not in parts and any("/".join(parts[:k]) in _MADE for k in range(2, len(parts) + 1))
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this process has made under ``run_folder``; any other path is an error."""
+    if not made_here(path):
+        raise ValueError(f"{path} was not made by this run")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def unique_name(label: str) -> str:

@@ -16,7 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from lakeshift.runtime import run_folder, unique_name
 
@@ -46,6 +47,36 @@ def write_new(df: DataFrame, path: str, fmt: str = "parquet",
     return path
 
 
+def write_clustered(spark: SparkSession, df: DataFrame, path: str, order: Sequence[str], target: int = 100_000) -> str:
+    """Write ``df`` as files of about ``target`` rows that follow each other in ``order``, and a list of their ranges.
+
+    Rows are range-partitioned and sorted, nulls first. A range that turns out long is cut into files of at most
+    twice the target. The list, in ``path/files``, tells readers which files can hold a value.
+    """
+    parts = max(1, -(-df.count() * 4 // (target * 3)))
+    rows = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    rows.write.mode("errorifexists").option("maxRecordsPerFile", 2 * target).parquet(f"{path}/rows")
+    key = F.struct(*order)
+    files = spark.read.parquet(f"{path}/rows").groupBy(F.col("_metadata.file_path").alias("path")).agg(
+        F.count(F.lit(1)).alias("row_count"), F.min(key).alias("first"), F.max(key).alias("last"))
+    place = F.row_number().over(Window.orderBy("first", "last", "path")).cast("int")
+    files.select(place.alias("file_no"), "*").write.parquet(f"{path}/files")
+    return path
+
+
+def clustered_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row for each file of a clustered table: ``file_no``, ``path``, ``row_count``, and its ``first`` and ``last`` key."""
+    return spark.read.parquet(f"{path}/files")
+
+
+def read_clustered(spark: SparkSession, path: str, column: str, value: object) -> DataFrame:
+    """The rows with ``column`` (the first of the order) equal to ``value``, from the files whose range holds it."""
+    holding = clustered_files(spark, path).where(
+        F.coalesce(F.col("first")[column] <= F.lit(value), F.lit(True)) & (F.col("last")[column] >= F.lit(value)))
+    rows = spark.read.schema(spark.read.parquet(f"{path}/rows").schema).parquet(*[r["path"] for r in holding.select("path").collect()] or [f"{path}/rows"])
+    return rows.where(F.col(column) == F.lit(value))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder ``path`` and its parents if they are missing."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
