@@ -276,6 +276,8 @@ def align_documents(docs: DataFrame, byte_file: str, piece_file: str, kind: pa.S
 
 #: A link is the pair of tokens that end at a common cut, as one number: the first id times this, plus the second.
 LINK_BASE = 1 << 15
+#: Links that are looked up at once.
+LINKS_AT_ONCE = 1 << 18
 LINKED = pa.struct([("n_a", pa.int64()), ("n_b", pa.int64()), ("groups_sha256", pa.string()), ("links", pa.list_(pa.int32()))])
 
 
@@ -303,8 +305,13 @@ def link_strength(linked: DataFrame):
     def strength(column: pa.Array) -> pa.Array:
         known, times, best = table.value
         first = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))])
-        place = np.searchsorted(known, column.flatten().to_numpy(zero_copy_only=False))
-        return ta.struct_of(kind, [{"n_best": ta.text_sums(best[place].astype(np.int64), first), "count_sum": ta.text_sums(times[place], first)}])
+        flat, parts, at = column.flatten().to_numpy(zero_copy_only=False), [], 0
+        while at < len(column):
+            to = max(at + 1, int(np.searchsorted(first, first[at] + LINKS_AT_ONCE, side="right")) - 1)
+            place, share = np.searchsorted(known, flat[first[at] : first[to]]), first[at : to + 1] - first[at]
+            parts.append({"n_best": ta.text_sums(best[place], share), "count_sum": ta.text_sums(times[place], share)})
+            at = to
+        return ta.struct_of(kind, parts)
 
     return strength
 
