@@ -8,14 +8,15 @@ log's winner per key is its latest ``written_at``, ties to the larger
 
 from __future__ import annotations
 
+import string
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.operators import estimates, keyed, keyed_log, reports, updates
 from lakeshift.runtime import read_table, run_folder, unique_name
-from lakeshift.sources import lake, partitions
+from lakeshift.sources import csv_files, lake, partitions
 
 WORDS = "word_counts"
 LOG = "word_updates"
@@ -140,6 +141,47 @@ def keyed_word_history(spark: SparkSession, data_dir: str, folder: str | None =
     return spark.read.parquet(path)
 
 
+def clean_handle(name: str) -> Column:
+    """A user name without blanks at its ends and with A to Z in lower case; accents and other letters stay as they are."""
+    return F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def merged_handles(stored: DataFrame, log: DataFrame) -> DataFrame:
+    """One row per clean handle and word of the stored rows and valid updates, with the number of spellings it unites.
+
+    The latest update under any spelling gives the count, ties going to the larger ``update_id``; without an update the
+    largest stored count does. Updates are reduced to one row per spelling and word before handles meet.
+    """
+    old = stored.select("user_name", "word", F.col("word_count").alias("stored"), F.lit(None).cast("int").alias("word_count"),
+                        F.lit(None).cast("timestamp").alias("written_at"), F.lit(None).cast("bigint").alias("update_id"))
+    new = updates.winning_updates(log).withColumn("stored", F.lit(None).cast("int"))
+    rows = old.unionByName(new)
+    latest = F.max_by(F.struct("word_count", "update_id"), F.struct("written_at", "update_id"))
+    merged = rows.groupBy(clean_handle("user_name").alias("handle"), "word").agg(
+        latest.alias("latest"), F.max("stored").alias("stored"), F.count_distinct("user_name").alias("spellings"))
+    count = F.when(F.col("latest.update_id").isNotNull(), F.col("latest.word_count")).otherwise(F.col("stored"))
+    return merged.select(F.col("handle").alias("user_name"), "word", count.alias("word_count"), "spellings")
+
+
+def keyed_merge_handles(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The keyed word table with all spellings of a user united under one handle.
+
+    The mended rows replace the table's in one step, so a failed write leaves the old ones.
+    """
+    name = table or unique_name("words_mended")
+    if not spark.catalog.tableExists(name):
+        keyed.declare(spark, name, WORD_TABLE_DDL + ", spellings bigint", ["user_name", "word"])
+    return keyed.load(spark, name, merged_handles(stored_words(spark, data_dir), update_log(spark, data_dir)), keys_checked=True)
+
+
+def csv_export_updates(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Export the update log as CSV files, one folder an arrival day, and read them back."""
+    path = folder or run_folder(spark, "csv-export")
+    log = by_arrival_day(update_log(spark, data_dir))
+    csv_files.write_exact(log, path, ["arrival_day"])
+    return csv_files.read_exact(spark, path, log.schema)
+
+
 USER_PARTS = 32
 
 
@@ -342,6 +384,18 @@ SELECT user_name, word, word_count, valid_from,
 FROM versions
 """
 
+KEYED_MERGE_HANDLES_SQL = """
+WITH valid AS (
+  SELECT user_name, word, word_count, written_at, update_id FROM word_updates WHERE user_name IS NOT NULL AND word IS NOT NULL),
+rows AS (
+  SELECT user_name, word, word_count, NULL AS written_at, NULL AS update_id FROM word_counts UNION ALL SELECT * FROM valid),
+clean AS (
+  SELECT *, translate(trim(user_name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS handle FROM rows),
+counts AS (SELECT handle, word, count(DISTINCT user_name) AS spellings FROM clean GROUP BY ALL)
+SELECT handle AS user_name, word, word_count, spellings FROM clean JOIN counts USING (handle, word)
+QUALIFY row_number() OVER (PARTITION BY handle, word ORDER BY written_at DESC NULLS LAST, update_id DESC NULLS LAST, word_count DESC NULLS LAST) = 1
+"""
+
 ERASE_USER_WORDS_SQL = """
 SELECT 'word_counts' AS table_name, count(*) FILTER (WHERE user_name = 'mossgrove') AS removed,
        count(*) FILTER (WHERE user_name IS DISTINCT FROM 'mossgrove') AS kept FROM word_counts
@@ -383,3 +437,7 @@ UPDATES_BY_ARRIVAL_DAY_SQL = """
 SELECT *, DATE '1970-01-01' + CAST(floor(epoch_us(arrived_at) / 86400000000) AS INTEGER) AS arrival_day
 FROM (SELECT DISTINCT * FROM word_updates)
 """
+
+UPDATES_WITH_ARRIVAL_DAY_SQL = """
+SELECT *, DATE '1970-01-01' + CAST(floor(epoch_us(arrived_at) / 86400000000) AS INTEGER) AS arrival_day FROM word_updates
+"""

@@ -5,8 +5,6 @@ User names and words are made up for the tests.
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from lakeshift import runtime
 from lakeshift.operators import keyed, keyed_log, updates
 from lakeshift.plans import exchange, landing, words
 from lakeshift.runtime import run_folder, unique_name
-from lakeshift.sources import lake, partitions
+from lakeshift.sources import csv_files, lake, partitions
 from tests.compare import assert_same
 
 ROWS = "user_name string, word string, word_count int, written_at int, update_id int"
@@ -61,7 +59,8 @@ def test_refused_and_failed_batches_leave_the_rows(spark):
     assert _rows(spark.table(name)) == [("ann", "kalo", 1, None, None)]
 
 
-@pytest.mark.parametrize("job,sql", [(words.keyed_word_history, words.KEYED_WORD_HISTORY_SQL), (words.erase_user_words, words.ERASE_USER_WORDS_SQL)])
+@pytest.mark.parametrize("job,sql", [(words.keyed_word_history, words.KEYED_WORD_HISTORY_SQL), (words.erase_user_words, words.ERASE_USER_WORDS_SQL),
+                                     (words.keyed_merge_handles, words.KEYED_MERGE_HANDLES_SQL), (words.csv_export_updates, words.UPDATES_WITH_ARRIVAL_DAY_SQL)])
 def test_jobs_match_reference_on_odd_tables(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
 
@@ -170,3 +169,23 @@ def test_listings_meet_the_usual_price_of_their_kind(spark):
     found = {r["line_no"]: r["avg_price"] for r in landing.with_usual_price(listed, stock).collect()}
     assert found == {**dict.fromkeys(range(50), 150.0), 50: None, 51: None}
     assert landing.with_usual_price(listed, stock).count() == 52
+
+
+def test_exact_csv_keeps_every_text_and_time(spark):
+    texts = [None, "", " ", " a ", "NA", "null", '"', '""', 'a"b,c', "two\nlines", "r\r\nn", "\\", 'x\\"', "\\N", "é,😀", "#x", "\t", "'", ","]
+    rows = spark.createDataFrame([(k, text, k % 2) for k, text in enumerate(texts)], "n int, text string, part int").withColumn(
+        "at", F.timestamp_micros(F.lit(1_780_000_000_123_457) + F.col("n"))).select("n", "text", "at", "part")
+    path = run_folder(spark, "exact-csv")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    try:
+        csv_files.write_exact(rows, path, ["part"])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert _rows(csv_files.read_exact(spark, path, rows.schema)) == _rows(rows)
+
+
+def test_spellings_of_a_handle_are_united(spark):
+    stored = spark.createDataFrame([("ann", "x", 1), ("Ann ", "x", 9), ("ann", "y", None), ("Élo", "x", 2)], "user_name string, word string, word_count int")
+    log = spark.createDataFrame([(1, "ANN", "y", None, 5), (2, " ann", "y", 7, 4), (3, None, "y", 8, 9)], "update_id long, user_name string, word string, word_count int, t int").select(
+        "update_id", "user_name", "word", "word_count", F.timestamp_seconds("t").alias("written_at"))
+    assert _rows(words.merged_handles(stored, log)) == [("ann", "x", 9, 2), ("ann", "y", None, 3), ("Élo", "x", 2, 1)]
