@@ -7,8 +7,9 @@ found on the bytes. A null text counts as an empty one.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -162,9 +163,27 @@ def list_column(values: np.ndarray, first: np.ndarray) -> pa.Array:
     return pa.LargeListArray.from_arrays(pa.array(first.astype(np.int64)), pa.array(values))
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system: Spark keeps idle Python processes, and each would hold on to what its last batch took."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def arrow_function(kind: pa.DataType) -> Callable:
     """Decorator: a Spark function over whole Arrow columns that returns a column of this Arrow type."""
-    return F.arrow_udf(from_arrow_type(kind))
+
+    def declare(function: Callable) -> Callable:
+        @wraps(function)
+        def run(*columns: pa.Array) -> pa.Array:
+            made = function(*columns)
+            give_back_memory()
+            return made
+
+        return F.arrow_udf(run, from_arrow_type(kind))
+
+    return declare
 
 
 def owners(first: np.ndarray) -> np.ndarray:
