@@ -6,15 +6,16 @@ their sets' Jaccard similarity is at least `percent` / 100.
 
 If two sets are that similar, then under any order of all n-grams the first few of one set (its
 prefix) share one with the prefix of the other. So candidates must meet in their prefixes under
-each of several orders before their sets are compared. All orders put rare n-grams first. How rare
-one is comes from a table of hashed counts over all documents; its size is fixed, and collisions in
-it only cost time, since any order is a valid one.
-
-Copies with equal sets are one node from the start. Similar sets have similar sizes, so
-prefixes meet only within neighbouring bands of sizes. Candidates that meet under the first order are
-gathered into clusters, and clusters are compared tile by tile inside tasks, so pairs never become
-rows; a document leaves a comparison once it is in the same component. A cluster of n different
-documents costs n * n / 2 vectorised comparisons at worst, spread over its pairs of tiles.
+each of several global orders before their sets are compared. All orders put rare n-grams first and
+differ among equally rare ones. How rare one is comes from a table of hashed counts over all
+documents; its size is fixed, and collisions in it only cost time, since any order is a valid one.
+
+Copies with equal sets are one node from the start. Nodes that meet under the first order, over any
+number of others, form clusters. Each further order splits the clusters: only members that also meet
+under it stay together. Similar sets have similar sizes, so there they meet only within neighbouring
+bands of sizes. What is left is compared tile by tile inside tasks, so pairs never become rows; a
+document leaves a comparison once it is in the same component. A cluster of n different documents
+costs n * n / 2 vectorised comparisons at worst, spread over its pairs of tiles.
 """
 
 from __future__ import annotations
@@ -59,11 +60,11 @@ def prefix_length(size: int, percent: int) -> int:
     return size + (-percent * size) // 100 + 1
 
 
-def prefix(grams: np.ndarray, rarity: np.ndarray, percent: int) -> np.ndarray:
-    """The set's first n-grams when rare ones come first, and then those with small hashes."""
+def prefix(grams: np.ndarray, rarity: np.ndarray, percent: int, order: int) -> np.ndarray:
+    """The set's first n-grams when rare ones come first, and then those with small hashes; each order hashes anew."""
     length = prefix_length(len(grams), percent)
     often = rarity[grams & np.uint64(len(rarity) - 1)].astype(np.uint64)
-    rank = (often << np.uint64(58)) | (grams >> np.uint64(6))
+    rank = (often << np.uint64(58)) | (ta.mix(grams + np.uint64(order)) >> np.uint64(6))
     return grams[np.argpartition(rank, length - 1)[:length]] if length < len(grams) else grams
 
 
@@ -80,12 +81,13 @@ def ngram_rarity(docs: DataFrame, words: int) -> np.ndarray:
                 grams = np.concatenate([np.zeros(0, np.uint64), *ngram_sets(part, words)])
                 np.add.at(counts, (grams & np.uint64(len(counts) - 1)).astype(np.int64), np.uint32(1))
         rows = np.minimum(counts, 255).astype(np.uint8).reshape(-1, CHUNK)
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(rows)), pa.int32()), pa.array([row.tobytes() for row in rows], pa.binary())], ["chunk", "counts"])
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(rows)), pa.int32()), pa.array([pa.compress(row.tobytes(), "zstd", asbytes=True) for row in rows], pa.binary())],
+                                         ["chunk", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
         total = np.zeros(CHUNK, np.uint64)
         for counts in table["counts"]:
-            total += np.frombuffer(counts.as_buffer(), np.uint8)
+            total += np.frombuffer(pa.decompress(counts.as_buffer(), CHUNK, "zstd"), np.uint8)
         digits = np.ceil(np.log2(total + 1.0)).astype(np.uint8)
         return pa.table({"chunk": table["chunk"][:1], "digits": pa.array([digits.tobytes()], pa.binary())})
 
@@ -154,6 +156,14 @@ def similar_pairs(nodes: np.ndarray, tiles: np.ndarray, sets: list[np.ndarray],
     return links
 
 
+def meeting_nodes(postings: DataFrame) -> DataFrame:
+    """Return `node` and `component` for all nodes that share a `key` with another one, over any number of others."""
+    repeated = postings.groupBy("key").count().where("count > 1").select("key")
+    shared = postings.where(KeyFilter(repeated, POSTING_BITS).may_hold("key"))
+    hubs = shared.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last").select("key", "hub")
+    return connected_components(shared.join(hubs, "key").select("hub", "node"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Return `row_key`, `doc_id`, `n_shingles`, `component` and `component_id`, the smallest doc_id a document links to, over any number of links.
 
@@ -165,6 +175,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     rarity = spark.sparkContext.broadcast(ngram_rarity(docs, words))
     kind = pa.struct([("n_shingles", pa.int64()), ("node", pa.int64()), ("prefix", pa.list_(pa.int64()))])
 
+    def prefixes(sets: list[np.ndarray], order: int) -> pa.Array:
+        heads = [prefix(x, rarity.value, percent, order) for x in sets]
+        return ta.list_column(np.concatenate(heads).view(np.int64), np.concatenate([[0], np.cumsum([len(x) for x in heads])]))
+
     @ta.arrow_function(kind)
     def signature(text: pa.Array) -> pa.Array:
         parts = []
@@ -172,10 +186,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             sets = ngram_sets(part, words)
             sizes = np.array([len(x) for x in sets])
             node = ta.mix(np.array([x.sum(dtype=np.uint64) for x in sets], np.uint64) + sizes.astype(np.uint64)).view(np.int64)
-            heads = [prefix(x, rarity.value, percent) for x in sets]
-            first = np.concatenate([[0], np.cumsum([len(x) for x in heads])])
-            parts.append({"n_shingles": sizes, "node": pa.array(node, mask=sizes == 0),
-                          "prefix": ta.list_column(np.concatenate(heads).view(np.int64), first)})
+            parts.append({"n_shingles": sizes, "node": pa.array(node, mask=sizes == 0), "prefix": prefixes(sets, 0)})
         return ta.struct_of(kind, parts)
 
     folder = run_folder(spark, "ngram-join")
@@ -183,16 +194,31 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     docs.select("doc_id", "row_key", signature("text").alias("s")).select("doc_id", "row_key", "s.*").write.parquet(path)
     signatures = spark.read.parquet(path)
 
-    band = F.floor(F.log("n_shingles") / (1.001 * np.log(100 / percent)))
-    postings = (signatures.select("node", F.array(band, band + 1).alias("bands"), F.explode("prefix").alias("gram"))
-                .select("node", "gram", F.explode("bands").alias("band")).select("node", F.xxhash64("gram", "band").alias("key"))) if percent < 100 else signatures.select("node", F.explode("prefix").alias("key"))
-    repeated = postings.groupBy("key").count().where("count > 1").select("key")
-    shared = postings.where(KeyFilter(repeated, POSTING_BITS).may_hold("key"))
-    hubs = shared.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last").select("key", "hub")
-    clusters = connected_components(shared.join(hubs, "key").select("hub", "node"))
+    clusters = meeting_nodes(signatures.select("node", F.explode("prefix").alias("key")))
+    nodes = signatures.where("node IS NOT NULL").groupBy("node").agg(F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"))
+    nodes.join(clusters, "node").write.parquet(f"{folder}/candidates")
+    candidates = spark.read.parquet(f"{folder}/candidates")
+    wanted = KeyFilter(candidates.select("row_key")).may_hold("row_key")
+    further_kind = pa.struct([(f"order_{k}", pa.list_(pa.int64())) for k in range(1, ORDERS)])
+
+    @ta.arrow_function(further_kind)
+    def further_prefixes(text: pa.Array) -> pa.Array:
+        parts = []
+        for part in ta.slices(text):
+            sets = ngram_sets(part, words)
+            parts.append({f"order_{k}": prefixes(sets, k) for k in range(1, ORDERS)})
+        return ta.struct_of(further_kind, parts)
+
+    (docs.where(wanted).select("row_key", further_prefixes("text").alias("p")).join(candidates.select("row_key", "node", "n_shingles"), "row_key")
+         .select("node", "n_shingles", "p.*").write.parquet(f"{folder}/prefixes"))
+    further = spark.read.parquet(f"{folder}/prefixes")
+    band = F.floor(F.log("n_shingles") / (1.001 * np.log(100 / percent))) if percent < 100 else F.col("n_shingles")
+    for order in range(1, ORDERS):
+        met = (further.join(clusters, "node").select("node", "component", F.array(band, band + 1).alias("bands"), F.explode(f"order_{order}").alias("gram"))
+               .select("node", "component", "gram", F.explode("bands").alias("band")))
+        clusters = meeting_nodes(met.select("node", F.xxhash64("component", "gram", "band").alias("key")))
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    members = (signatures.where("node IS NOT NULL").groupBy("node").agg(F.min("row_key").alias("row_key"))
-               .join(clusters, "node").join(sizes, "component"))
+    members = candidates.select("node", "row_key").join(clusters, "node").join(sizes, "component")
 
     tile = F.pmod(F.xxhash64("node"), "tiles").cast("int")
     members.write.parquet(f"{folder}/members")
