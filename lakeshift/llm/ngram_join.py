@@ -7,15 +7,15 @@ their sets' Jaccard similarity is at least `percent` / 100.
 If two sets are that similar, then under any order of all n-grams the first few of one set (its
 prefix) share one with the prefix of the other. So candidates must meet in their prefixes under
 each of several global orders before their sets are compared. All orders put rare n-grams first and
-differ among equally rare ones. How rare one is comes from a table of hashed counts over all
+differ among equally rare ones. Similar sets have similar sizes, so prefixes meet only within
+neighbouring bands of sizes, and there the smaller set needs only about half of its prefix. How rare one is comes from a table of hashed counts over all
 documents; its size is fixed, and collisions in it only cost time, since any order is a valid one.
 
 Copies with equal sets are one node from the start. Nodes that meet under the first order, over any
 number of others, form clusters. Each further order splits the clusters: only members that also meet
-under it stay together. Similar sets have similar sizes, so there they meet only within neighbouring
-bands of sizes. What is left is compared tile by tile inside tasks, so pairs never become rows; a
-document leaves a comparison once it is in the same component. A cluster of n different documents
-costs n * n / 2 vectorised comparisons at worst, spread over its pairs of tiles.
+under it stay together. What is left is compared tile by tile inside tasks, so pairs never become
+rows; a document leaves a comparison once it is in the same component. A cluster of n different
+documents costs n * n / 2 vectorised comparisons at worst, spread over its pairs of tiles.
 """
 
 from __future__ import annotations
@@ -60,12 +60,20 @@ def prefix_length(size: int, percent: int) -> int:
     return size + (-percent * size) // 100 + 1
 
 
+def short_length(size: int, percent: int) -> int:
+    """The same for the smaller of two similar sets, which share at least 2 * percent / (100 + percent) of it."""
+    return size + (-2 * percent * size) // (100 + percent) + 1
+
+
 def prefix(grams: np.ndarray, rarity: np.ndarray, percent: int, order: int) -> np.ndarray:
-    """The set's first n-grams when rare ones come first, and then those with small hashes; each order hashes anew."""
+    """The set's first n-grams when rare ones come first, and then those with small hashes; each order hashes anew.
+
+    The n-grams that it needs as the smaller of two sets come first.
+    """
     length = prefix_length(len(grams), percent)
     often = rarity[grams & np.uint64(len(rarity) - 1)].astype(np.uint64)
     rank = (often << np.uint64(58)) | (ta.mix(grams + np.uint64(order)) >> np.uint64(6))
-    return grams[np.argpartition(rank, length - 1)[:length]] if length < len(grams) else grams
+    return grams[np.argpartition(rank, [short_length(len(grams), percent) - 1, length - 1])[:length]]
 
 
 def ngram_rarity(docs: DataFrame, words: int) -> np.ndarray:
@@ -194,7 +202,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     docs.select("doc_id", "row_key", signature("text").alias("s")).select("doc_id", "row_key", "s.*").write.parquet(path)
     signatures = spark.read.parquet(path)
 
-    clusters = meeting_nodes(signatures.select("node", F.explode("prefix").alias("key")))
+    band = F.floor(F.log("n_shingles") / (1.001 * np.log(100 / percent))) if percent < 100 else 2 * F.col("n_shingles")
+    short = F.col("n_shingles") - F.ceil(2 * percent * F.col("n_shingles") / (100 + percent)) + 1
+
+    def postings(sets: DataFrame, grams: str, *group: str) -> DataFrame:
+        """Each set's prefix in its own band, and what it needs as the smaller set in the next one."""
+        own = sets.where("node IS NOT NULL").select("node", *group, band.alias("band"), short.alias("short"), F.posexplode(grams).alias("at", "gram"))
+        bands = F.when(F.col("at") < F.col("short"), F.array("band", F.col("band") + 1)).otherwise(F.array("band"))
+        return own.select("node", *group, "gram", F.explode(bands).alias("band")).select("node", F.xxhash64(*group, "gram", "band").alias("key"))
+
+    clusters = meeting_nodes(postings(signatures, "prefix"))
     nodes = signatures.where("node IS NOT NULL").groupBy("node").agg(F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"))
     nodes.join(clusters, "node").write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
@@ -212,11 +229,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     (docs.where(wanted).select("row_key", further_prefixes("text").alias("p")).join(candidates.select("row_key", "node", "n_shingles"), "row_key")
          .select("node", "n_shingles", "p.*").write.parquet(f"{folder}/prefixes"))
     further = spark.read.parquet(f"{folder}/prefixes")
-    band = F.floor(F.log("n_shingles") / (1.001 * np.log(100 / percent))) if percent < 100 else F.col("n_shingles")
     for order in range(1, ORDERS):
-        met = (further.join(clusters, "node").select("node", "component", F.array(band, band + 1).alias("bands"), F.explode(f"order_{order}").alias("gram"))
-               .select("node", "component", "gram", F.explode("bands").alias("band")))
-        clusters = meeting_nodes(met.select("node", F.xxhash64("component", "gram", "band").alias("key")))
+        clusters = meeting_nodes(postings(further.join(clusters, "node"), f"order_{order}", "component"))
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
     members = candidates.select("node", "row_key").join(clusters, "node").join(sizes, "component")
 
