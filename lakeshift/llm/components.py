@@ -13,7 +13,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass links every node's neighbours to the smallest of them, first the larger ones and then
     the smaller ones, until nothing changes; the number of passes grows with the logarithm of the
-    graph. Each pass is checkpointed in the shared folder, so a lost executor doesn't cost the passes before it.
+    graph. Edges are shuffled once by their node, both for the minimum and for the join with it. Each
+    pass is checkpointed in the shared folder, so a lost executor doesn't cost the passes before it.
     """
     shared_root(edges.sparkSession)
     a, b = edges.columns[:2]
@@ -21,9 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     loops = pairs.where("high = low").select("high", "low")
     pairs, before = pairs.where("high != low"), None
     while True:
-        both = pairs.union(pairs.select("low", "high")).toDF("node", "other")
+        both = pairs.union(pairs.select("low", "high")).toDF("node", "other").repartition("node")
         least = both.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("least"))
-        large = both.join(least, "node").where("other > node").select(F.col("other").alias("node"), F.col("least").alias("other")).distinct()
+        large = both.join(least, "node").where("other > node").select(F.col("other").alias("node"), F.col("least").alias("other")).repartition("node")
         least = large.groupBy("node").agg(F.min("other").alias("least"))
         small = large.join(least, "node").where("other != least").select("other", "least").union(least.select("node", "least"))
         pairs = small.toDF("high", "low").distinct().checkpoint()
