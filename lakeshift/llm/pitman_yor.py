@@ -10,8 +10,8 @@ the average of its predictive probabilities over the last sweeps. The vocabulary
 parent's weight goes to known words by spelling, half to all alike, and an unknown word counts as one more.
 
 Words are runs of characters other than ASCII white space, with A-Z in lower case; each text ends with
-one end token. Counts cover all training texts. Texts are turned into blocks of codes once, and only
-the different words and word pairs of a block are shuffled; pairs travel as packed lists of hashes, and
+one end token. Counts cover all training texts. Texts are turned into blocks of codes once and stored in
+buckets. Blocks stay there: only their different words and word pairs are shuffled, to the buckets and back. Pairs travel as packed lists of hashes, and
 their counts return in the same order. A pair's tables are drawn from its hash, so every block that holds
 the pair draws the same. A null text has the end token alone.
 """
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.llm import text_arrays as ta
-from lakeshift.runtime import read_table, run_folder
+from lakeshift.runtime import read_table, run_folder, unique_name
 
 STOP = 256
 GROUPS = 16
@@ -196,9 +196,20 @@ class Pairs:
         return tables
 
 
-def count_pairs(spark: SparkSession, path: str) -> DataFrame:
-    """Add to each block in this folder its pairs' training counts over all blocks, doubled, plus 1 in the one block that stands for the pair."""
-    blocks = spark.read.parquet(path)
+def in_buckets(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows in buckets by their block, so that joins and groups by block leave them in place."""
+    spark, name = rows.sparkSession, unique_name("blocks")
+    rows.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").option("path", path).saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # takes the name away; the files stay
+    return stored
+
+
+def count_pairs(blocks: DataFrame) -> DataFrame:
+    """For each block its pairs' training counts over all blocks, doubled, plus 1 in the one block that stands for the pair.
+
+    `followers` and `customers` count, for each of the block's words, the pairs that it opens and closes.
+    """
     buckets = 1 + (blocks.agg(F.sum(F.element_at("first", -1))).first()[0] or 0) // BUCKET
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,6 +242,7 @@ def count_pairs(spark: SparkSession, path: str) -> DataFrame:
         pairs, counted = Pairs({name: block[name][0] for name in block.column_names}), counted.sort_by("bucket")
         values = np.concatenate([unpack(x, n) for x, n in zip(counted["counted"].to_pylist(), counted["size"].to_pylist())])
         own = (values & 1 == 1) & (values > 1)
+        block = block.select(["block"])
         for name, side in (("followers", pairs.before), ("customers", pairs.word)):
             block = block.append_column(name, pa.array([np.bincount(side[own], minlength=pairs.size)], pa.list_(pa.int64())))
         for name, count in (("once", 1), ("twice", 2)):
@@ -239,9 +251,8 @@ def count_pairs(spark: SparkSession, path: str) -> DataFrame:
 
     counted = (blocks.select("block", "held_out", "first", "codes", "words").mapInArrow(deal, "block bigint, bucket bigint, size bigint, keys binary, counts binary")
                .groupBy("bucket").applyInArrow(add, "block bigint, bucket bigint, size bigint, counted binary"))
-    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in blocks.schema)
-    return spark.read.parquet(path).groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
-        tally, f"{columns}, followers array<bigint>, customers array<bigint>, once bigint, twice bigint, pairs binary")
+    return blocks.select("block", "first", "codes", "words").groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
+        tally, "block bigint, followers array<bigint>, customers array<bigint>, once bigint, twice bigint, pairs binary")
 
 
 def encode_blocks(docs: DataFrame) -> DataFrame:
@@ -338,12 +349,12 @@ def score_texts(docs: DataFrame, sweeps: int = 5, averaged: int = 3, context_swe
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "pitman-yor")
-    encode_blocks(docs).write.parquet(f"{folder}/blocks")
-    count_pairs(spark, f"{folder}/blocks").write.parquet(f"{folder}/pairs")
-    blocks = spark.read.parquet(f"{folder}/pairs")
-    discount = discount_of(*blocks.agg(*[F.coalesce(F.sum(x), F.lit(0)) for x in ("once", "twice")]).first())
-    entries = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts", "followers", "customers"))).select(
-        "block", "pos", F.col("col.words").alias("word"), F.col("col.counts").alias("count"), "col.followers", "col.customers")
+    texts = in_buckets(encode_blocks(docs), f"{folder}/blocks")
+    counted = in_buckets(count_pairs(texts), f"{folder}/pairs")
+    blocks = texts.join(counted.hint("merge"), "block")  # without a shuffle
+    discount = discount_of(*counted.agg(*[F.coalesce(F.sum(x), F.lit(0)) for x in ("once", "twice")]).first())
+    entries = blocks.select(F.col("block").alias("home"), F.posexplode(F.arrays_zip("words", "counts", "followers", "customers"))).select(
+        "home", "pos", F.col("col.words").alias("word"), F.col("col.counts").alias("count"), "col.followers", "col.customers")
     seated = entries.select("word", "count", "followers", "customers", F.lit(0.0).alias("old_weight"), F.lit(0.0).alias("old_chance"))
     answer_columns = "count bigint, followers bigint, old_weight double, old_chance double, chance double"
 
@@ -390,9 +401,9 @@ def score_texts(docs: DataFrame, sweeps: int = 5, averaged: int = 3, context_swe
         vocabulary = spark.read.parquet(f"{folder}/vocabulary-{number}")
         states = learn_words(vocabulary, spelling, sweeps)
         spelling = states[-1].spelling
-        answers = entries.select("block", "pos", "word").join(vocabulary.mapInArrow(predictor(states), f"word string, {answer_columns}"), "word").drop("word")
+        answers = entries.select("home", "pos", "word").join(vocabulary.mapInArrow(predictor(states), f"word string, {answer_columns}"), "word").drop("word")
         if number < context_sweeps:
-            seated = (spark.read.parquet(f"{folder}/pairs").select("block", "first", "codes", "words", "counts", "pairs").groupBy("block").cogroup(answers.groupBy("block"))
+            seated = (blocks.select("block", "first", "codes", "words", "counts", "pairs").groupBy("block").cogroup(answers.groupBy("home"))
                       .applyInArrow(seater(number + 1), "word string, count bigint, old_weight double, old_chance double, followers bigint, customers bigint"))
     tokens, kinds = vocabulary.agg(*[F.coalesce(F.sum(x), F.lit(0)) for x in (F.col("count"), (F.col("count") > 0).cast("int"))]).first()
 
@@ -406,7 +417,7 @@ def score_texts(docs: DataFrame, sweeps: int = 5, averaged: int = 3, context_swe
                          "n_known": ta.text_sums(counts[pairs.codes] > 0, first), "base_score": ta.text_sums(base[pairs.codes], first),
                          "score": ta.text_sums(scores[pairs.of_token], first)})
 
-    scored = (spark.read.parquet(f"{folder}/pairs").select("block", "doc_id", "held_out", "first", "codes", "words", "pairs").groupBy("block").cogroup(answers.groupBy("block"))
+    scored = (blocks.select("block", "doc_id", "held_out", "first", "codes", "words", "pairs").groupBy("block").cogroup(answers.groupBy("home"))
               .applyInArrow(add_up, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
 
