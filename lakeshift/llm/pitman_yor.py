@@ -156,6 +156,29 @@ def word_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return ta.text_bytes(column.cast(pa.string()))
 
 
+def tidy_batches(function: Callable) -> Callable:
+    """Have a function over batches return freed memory to the system after each batch and at its end."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for made in function(batches):
+            yield made
+            ta.give_back_memory()
+        ta.give_back_memory()
+
+    return run
+
+
+def tidy_blocks(function: Callable) -> Callable:
+    """The same for a function over a block and what has come for it."""
+
+    def run(key: tuple, block: pa.Table, found: pa.Table) -> pa.Table:
+        made = function(block, found)
+        ta.give_back_memory()
+        return made
+
+    return run
+
+
 def generator(sweep: int, data: np.ndarray) -> np.random.Generator:
     """Random numbers that a repeated task draws again."""
     return np.random.default_rng([sweep, len(data), int(data[:4096].sum())])
@@ -212,6 +235,7 @@ def count_pairs(blocks: DataFrame) -> DataFrame:
     """
     buckets = 1 + (blocks.agg(F.sum(F.element_at("first", -1))).first()[0] or 0) // BUCKET
 
+    @tidy_batches
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
@@ -238,7 +262,8 @@ def count_pairs(blocks: DataFrame) -> DataFrame:
         parts = np.split(counted, np.cumsum(sizes)[:-1])
         return messages.select(["block", "bucket", "size"]).append_column("counted", pa.array([pack(part) for part in parts], pa.binary()))
 
-    def tally(_: tuple, block: pa.Table, counted: pa.Table) -> pa.Table:
+    @tidy_blocks
+    def tally(block: pa.Table, counted: pa.Table) -> pa.Table:
         pairs, counted = Pairs({name: block[name][0] for name in block.column_names}), counted.sort_by("bucket")
         values = np.concatenate([unpack(x, n) for x, n in zip(counted["counted"].to_pylist(), counted["size"].to_pylist())])
         own = (values & 1 == 1) & (values > 1)
@@ -258,6 +283,7 @@ def count_pairs(blocks: DataFrame) -> DataFrame:
 def encode_blocks(docs: DataFrame) -> DataFrame:
     """Blocks of texts: ids and held-out marks, each text's first token, token codes, and the block's words with training counts."""
 
+    @tidy_batches
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
@@ -361,6 +387,7 @@ def score_texts(docs: DataFrame, sweeps: int = 5, averaged: int = 3, context_swe
     def predictor(states: list[Sweep]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         kept = spark.sparkContext.broadcast(states[-averaged:])
 
+        @tidy_batches
         def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 data, first = word_bytes(batch.column("word"))
@@ -383,7 +410,8 @@ def score_texts(docs: DataFrame, sweeps: int = 5, averaged: int = 3, context_swe
         return row, pairs, known, values, pairs.tables(values >> 1, known["old_weight"][pairs.before] * known["old_chance"][pairs.word], discount, seed)
 
     def seater(seed: int) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
-        def reseat(_: tuple, block: pa.Table, answer: pa.Table) -> pa.Table:
+        @tidy_blocks
+        def reseat(block: pa.Table, answer: pa.Table) -> pa.Table:
             """Seat the block's pairs anew, and count the tables of those it stands for."""
             row, pairs, known, values, _ = in_context(block, answer, seed - 1)
             weight = strength + discount * known["followers"]
@@ -407,7 +435,8 @@ def score_texts(docs: DataFrame, sweeps: int = 5, averaged: int = 3, context_swe
                       .applyInArrow(seater(number + 1), "word string, count bigint, old_weight double, old_chance double, followers bigint, customers bigint"))
     tokens, kinds = vocabulary.agg(*[F.coalesce(F.sum(x), F.lit(0)) for x in (F.col("count"), (F.col("count") > 0).cast("int"))]).first()
 
-    def add_up(_: tuple, block: pa.Table, answer: pa.Table) -> pa.Table:
+    @tidy_blocks
+    def add_up(block: pa.Table, answer: pa.Table) -> pa.Table:
         row, pairs, known, values, tables = in_context(block, answer, context_sweeps)
         counts, first = known["count"], pairs.first
         base = np.log10((counts + 0.1) / (tokens + 0.1 * (kinds + 1)))
