@@ -8,13 +8,14 @@ log's winner per key is its latest ``written_at``, ties to the larger
 
 from __future__ import annotations
 
+import datetime
 import string
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshift.operators import estimates, keyed, keyed_log, reports, updates
+from lakeshift.operators import estimates, keyed, keyed_log, ledger, reports, updates
 from lakeshift.runtime import read_table, run_folder, unique_name
 from lakeshift.sources import csv_files, lake, partitions
 
@@ -232,6 +233,59 @@ def lake_clustered_updates(spark: SparkSession, data_dir: str, target: int = 100
                         F.col("last.user_name").alias("last_user"), F.col("last.written_at").alias("last_written_at"))
 
 
+def word_ledger(folder: str) -> ledger.Ledger:
+    return ledger.Ledger(folder, ["user_name", "word"], ["written_at", "update_id"], "word", "word_count")
+
+
+def keyed_totals_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Users and total count of each word, kept right while the log is applied to the word table month by month of arrival.
+
+    See ``ledger``: each load corrects the stored totals of the words it touches.
+    """
+    book = word_ledger(folder or run_folder(spark, "word-ledger"))
+    book.load(spark, stored_words(spark, data_dir).withColumns({"written_at": F.lit(None).cast("timestamp"), "update_id": F.lit(None).cast("bigint")}))
+    log = update_log(spark, data_dir).withColumn("month", F.trunc(updates.utc_day("arrived_at"), "month"))
+    for (month,) in log.select("month").distinct().orderBy("month").collect():
+        book.load(spark, updates.winning_updates(log.where(F.col("month").eqNullSafe(F.lit(month)))))
+    return book.totals(spark).select("word", F.col("keys").alias("users"), F.col("total").alias("total_count"))
+
+
+LOADED_WEEK = "lakeshift.loaded_week"
+
+
+def updates_by_day(log: DataFrame) -> DataFrame:
+    """Each update's day of writing and the Monday of the week it arrived in, both in UTC; updates without either time are left out."""
+    return log.select("update_id", "user_name", updates.utc_day("written_at").alias("day"),
+                      F.trunc(updates.utc_day("arrived_at"), "week").alias("week")).where("day IS NOT NULL AND week IS NOT NULL")
+
+
+def restate_days(spark: SparkSession, name: str, log: DataFrame, week: datetime.date) -> DataFrame:
+    """Load the updates that arrived in the week from this Monday on into the table of daily totals.
+
+    Only days for which the week brings updates are counted again, over all weeks loaded so far, and rewritten. A
+    week loaded again, the last or an earlier one, changes nothing.
+    """
+    found = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {lake.quote_name(name)}").collect()}
+    last = max(week, datetime.date.fromisoformat(found.get(LOADED_WEEK, str(week))))
+    known = updates_by_day(log)
+    days = [r["day"] for r in known.where(F.col("week") == F.lit(week)).select("day").distinct().orderBy("day").collect()]
+    totals = known.where(F.col("day").isin(days) & (F.col("week") <= F.lit(last))).groupBy("day").agg(
+        F.count_distinct("update_id").alias("updates"), F.count_distinct("user_name").alias("users"), F.count_distinct("week").alias("loads"))
+    partitions.replace_partitions(spark, name, "day", days, totals)
+    spark.sql(f"ALTER TABLE {lake.quote_name(name)} SET TBLPROPERTIES ({lake.quote_literal(LOADED_WEEK)} = {lake.quote_literal(str(last))})")
+    return spark.table(name)
+
+
+def late_day_restatement(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Daily totals of updates by day of writing, loaded week by week of arrival; late updates restate the days they belong to."""
+    name, log = table or unique_name("update_days"), update_log(spark, data_dir)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {lake.quote_name(name)} (updates bigint, users bigint, loads bigint, day date) USING parquet "
+              f"PARTITIONED BY (day) LOCATION {lake.quote_literal(run_folder(spark, 'update-days'))}")
+    for (week,) in updates_by_day(log).select("week").distinct().orderBy("week").collect():
+        restate_days(spark, name, log, week)
+    return spark.table(name).select("day", "updates", "users", "loads")
+
+
 def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key touched by a valid update: stored count, winning count and the action."""
     return updates.change_log(stored_words(spark, data_dir),
@@ -441,3 +495,14 @@ FROM (SELECT DISTINCT * FROM word_updates)
 UPDATES_WITH_ARRIVAL_DAY_SQL = """
 SELECT *, DATE '1970-01-01' + CAST(floor(epoch_us(arrived_at) / 86400000000) AS INTEGER) AS arrival_day FROM word_updates
 """
+
+WORD_TOTALS_AFTER_UPDATES_SQL = f"""
+SELECT word, count(*) AS users, CAST(coalesce(sum(word_count), 0) AS BIGINT) AS total_count FROM ({WORDS_AFTER_UPSERT_SQL}) GROUP BY word
+"""
+
+UPDATE_DAYS_SQL = """
+SELECT DATE '1970-01-01' + CAST(floor(epoch_us(written_at) / 86400000000) AS INTEGER) AS day,
+       count(DISTINCT update_id) AS updates, count(DISTINCT user_name) AS users,
+       count(DISTINCT floor((epoch_us(arrived_at) / 86400000000 + 3) / 7)) AS loads
+FROM word_updates WHERE written_at IS NOT NULL AND arrived_at IS NOT NULL GROUP BY 1
+"""

@@ -189,3 +189,32 @@ def test_spellings_of_a_handle_are_united(spark):
     log = spark.createDataFrame([(1, "ANN", "y", None, 5), (2, " ann", "y", 7, 4), (3, None, "y", 8, 9)], "update_id long, user_name string, word string, word_count int, t int").select(
         "update_id", "user_name", "word", "word_count", F.timestamp_seconds("t").alias("written_at"))
     assert _rows(words.merged_handles(stored, log)) == [("ann", "x", 9, 2), ("ann", "y", None, 3), ("Élo", "x", 2, 1)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_totals_beside_the_word_table_and_daily_totals_equal_single_counts(spark, folder, sf001, odd):
+    data_dir = sf001 if folder == "sf0.01" else odd
+    path, name = run_folder(spark, "ledger-test"), unique_name("days_test")
+    assert_same(words.keyed_totals_refresh(spark, data_dir, path), data_dir, words.WORD_TOTALS_AFTER_UPDATES_SQL)
+    assert_same(words.word_ledger(path).rows(spark).select("user_name", "word", "word_count"), data_dir, words.WORDS_AFTER_UPSERT_SQL)
+    assert_same(words.late_day_restatement(spark, data_dir, name), data_dir, words.UPDATE_DAYS_SQL)
+    log = words.update_log(spark, data_dir)
+    first = words.updates_by_day(log).agg(F.min("week")).first()[0]
+    again = words.restate_days(spark, name, log, first).select("day", "updates", "users", "loads")
+    assert_same(again, data_dir, words.UPDATE_DAYS_SQL)
+
+
+def test_loads_keep_table_and_totals_in_agreement(spark):
+    loads = [[("ann", "kalo", 1, None, None), ("bob", "kalo", None, None, None)],
+             [("ann", "kalo", 5, 10, 1), ("cid", "é", None, 3, 2)], [("ann", "kalo", 4, 9, 8), ("bob", "kalo", 2, 9, 9)], []]
+    for order in ([0, 1, 2, 3], [2, 0, 1, 1, 2]):
+        book = words.word_ledger(run_folder(spark, "ledger-test"))
+        for k in order:
+            book.load(spark, spark.createDataFrame(loads[k], ROWS))
+            fresh = book.rows(spark).groupBy("word").agg(F.count("*"), F.coalesce(F.sum("word_count"), F.lit(0)))
+            assert _rows(book.totals(spark)) == _rows(fresh)
+        assert _rows(book.totals(spark)) == [("kalo", 2, 7), ("é", 1, 0)]
+    broken = spark.createDataFrame([("ann", "kalo", 9, 99, 99)], ROWS).withColumn("word_count", F.raise_error(F.lit("lost")).cast("int"))
+    with pytest.raises(Exception, match="lost"):
+        book.load(spark, broken)
+    assert _rows(book.totals(spark)) == [("kalo", 2, 7), ("é", 1, 0)]
