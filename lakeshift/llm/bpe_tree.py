@@ -148,8 +148,9 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, decode: bool = True,
     halvings = F.ceil(F.log2(F.col("size") / leaf)).cast("int")
     long = packed.where(F.col("size") > leaf).select("row", F.sha2("row.text", 256).alias("text_key"), "size",
                                                     F.ceil(F.col("size") / F.pow(F.lit(2), halvings)).cast("int").alias("width"))
-    pieces = (long.select("text_key", "width", "row.text", F.explode(F.sequence(F.lit(0), F.floor((F.col("size") - 1) / F.col("width")).cast("int"))).alias("part"))
-              .select("text_key", "part", F.expr("substring(text, part * width + 1, width)").alias("piece")).dropDuplicates(["text_key", "part"]))
+    up_to_width = F.concat(F.lit("(?s).{1,"), F.col("width").cast("string"), F.lit("}"))  # cuts a text into all its parts in one pass
+    pieces = (long.select("text_key", F.posexplode(F.regexp_extract_all("row.text", up_to_width, F.lit(0))).alias("part", "piece"))
+              .dropDuplicates(["text_key", "part"]))
     token_kind = pa.struct([(name, pa.list_(pa.int32())) for name in ("ids", "starts", "ends")])
 
     @ta.arrow_function(token_kind)
