@@ -64,4 +64,4 @@ class Ledger:
         written = spark.read.parquet(f"{self.folder}/rows/{name}")
         (written.groupBy(self.group).agg(F.count_if("_added").alias("keys"), F.sum("_change").alias("total"))
                 .write.parquet(f"{self.folder}/totals/{name}"))
-        spark.createDataFrame([(name,)], "load string").coalesce(1).write.mode("append").parquet(f"{self.folder}/loads")
+        spark.range(1, numPartitions=1).select(F.lit(name).alias("load")).write.mode("append").parquet(f"{self.folder}/loads")
