@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshift.llm import text_arrays as ta
@@ -34,7 +34,6 @@ from lakeshift.runtime import read_table, run_folder
 
 SKETCH_BITS = 24
 CHUNK = 1 << 16
-POSTING_BITS = 25
 TILE = 1500
 ORDERS = 3
 
@@ -164,12 +163,15 @@ def similar_pairs(nodes: np.ndarray, tiles: np.ndarray, sets: list[np.ndarray],
     return links
 
 
+def shared_keys(postings: DataFrame) -> DataFrame:
+    """Link every `node` to the smallest one that has a `key` in common with it; a key's rows move once, whatever the number of keys."""
+    hub = F.min("node").over(Window.partitionBy("key"))
+    return postings.select("node", hub.alias("hub")).where("hub != node").select("hub", "node")
+
+
 def meeting_nodes(postings: DataFrame) -> DataFrame:
     """Return `node` and `component` for all nodes that share a `key` with another one, over any number of others."""
-    repeated = postings.groupBy("key").count().where("count > 1").select("key")
-    shared = postings.where(KeyFilter(repeated, POSTING_BITS).may_hold("key"))
-    hubs = shared.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last").select("key", "hub")
-    return connected_components(shared.join(hubs, "key").select("hub", "node"))
+    return connected_components(shared_keys(postings))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -97,6 +97,14 @@ def test_languages_of_held_out_texts(spark):
     assert [row["guess"]["lang"] for row in odd] == ["und", "und"]
 
 
+def test_shared_keys_shuffle_postings_once(spark):
+    postings = spark.createDataFrame([(1, 7), (2, 7), (3, 7), (3, 8), (4, 9), (4, 9), (5, 8)], "node long, key long")
+    links = ngram_join.shared_keys(postings)
+    assert {tuple(row) for row in links.collect()} == {(1, 2), (1, 3), (3, 5)}
+    plan = links._jdf.queryExecution().executedPlan().initialPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Join" not in plan
+
+
 def test_toxic_sentences_are_located(spark):
     rng = random.Random(4)
     rows = [(k, "One two. " + ("You awful person. " if k % 4 == 0 else "You good person. ") + " ".join(rng.choices(["a", "b", "c"], k=5))) for k in range(400)]
