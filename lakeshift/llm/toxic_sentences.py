@@ -1,6 +1,7 @@
 """Toxicity as multiple-instance learning: documents carry labels, sentences carry scores.
 
-A sentence's score is a logistic function of its hashed words. A document's score is their
+A sentence's score is a logistic function of its hashed words and their first bytes, which inflected
+and compound forms of a word share, so that forms never seen in training count too. A document's score is their
 noisy-or, 1 - product(1 - sentence score): one toxic sentence is enough. Training sees only the
 labels of documents, and the gradient of the noisy-or passes the blame to the sentences that earn
 it. The scores therefore also locate the offending sentences.
@@ -24,12 +25,13 @@ from lakeshift.llm import text_arrays as ta
 from lakeshift.runtime import read_table
 
 BITS = 18
+STEM = 4
 _ENDS = np.isin(np.arange(256), list(b".!?\n"))
 
 
 @dataclass
 class Sentences:
-    """Sentences of a batch of texts: their spans, each text's first one, and their different words' buckets."""
+    """Sentences of a batch of texts: their spans, each text's first one, and the buckets of their different words and word stems."""
 
     starts: np.ndarray
     ends: np.ndarray
@@ -42,8 +44,10 @@ def read_sentences(data: np.ndarray, bounds: np.ndarray) -> Sentences:
     cuts = np.unique(np.concatenate([np.flatnonzero(_ENDS[data]) + 1, bounds]))
     masked = ta.plain_words(data)
     starts, ends, _ = ta.word_spans(masked, bounds)
-    bucket = (ta.span_hashes(masked, starts, ends) >> np.uint64(64 - BITS)).astype(np.int64)
-    keys = np.unique((np.searchsorted(cuts, starts, side="right") - 1 << BITS) + bucket)
+    sentence, long = np.searchsorted(cuts, starts, side="right") - 1, ends - starts > STEM
+    stems = ta.span_hashes(masked, starts[long], starts[long] + STEM, seed=1)
+    bucket = (np.concatenate([ta.span_hashes(masked, starts, ends), stems]) >> np.uint64(64 - BITS)).astype(np.int64)
+    keys = np.unique((np.concatenate([sentence, sentence[long]]) << BITS) + bucket)
     return Sentences(cuts[:-1], cuts[1:], np.searchsorted(cuts, bounds), keys & ((1 << BITS) - 1),
                      np.searchsorted(keys >> BITS, np.arange(len(cuts))))
 
@@ -53,7 +57,7 @@ _BAG = pa.struct([("words", pa.list_(pa.int32())), ("sizes", pa.list_(pa.int32()
 
 @ta.arrow_function(_BAG)
 def sentence_words(text: pa.Array) -> pa.Array:
-    """For each text, sentence by sentence, the buckets of its different words, and how many each sentence has."""
+    """For each text, sentence by sentence, the buckets of its different words and stems, and how many each sentence has."""
     parts = []
     for part in ta.slices(text):
         found = read_sentences(*ta.text_bytes(part))

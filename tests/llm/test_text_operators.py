@@ -105,6 +105,16 @@ def test_shared_keys_shuffle_postings_once(spark):
     assert plan.count("Exchange ") == 1 and "Join" not in plan
 
 
+def test_toxicity_ranks_unseen_forms_of_known_words(spark):
+    """Made-up texts: each toxic one holds its own ending of the made-up stem `grumf`."""
+    rows = [(k, words(k, 30) + (f" grumf{words(k + 5000, 1).strip()}{k}." if k % 4 == 0 else f" calm{k}.")) for k in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(300)], "doc_id long, toxic int")
+    model = toxic_sentences.fit_toxicity(table, labels)
+    scores = {row[0]: row[1] for row in table.where("doc_id >= 300").select("doc_id", toxic_sentences.score_sentences(model)["score"]).collect()}
+    assert min(scores[k] for k in range(300, 400, 4)) > max(v for k, v in scores.items() if k % 4)
+
+
 def test_toxic_sentences_are_located(spark):
     rng = random.Random(4)
     rows = [(k, "One two. " + ("You awful person. " if k % 4 == 0 else "You good person. ") + " ".join(rng.choices(["a", "b", "c"], k=5))) for k in range(400)]
