@@ -82,12 +82,14 @@ def ngram_rarity(docs: DataFrame, words: int) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << SKETCH_BITS, np.uint32)
+        counts = np.zeros(1 << SKETCH_BITS, np.uint8)
         for batch in batches:
             for part in ta.slices(batch.column(0)):
                 grams = np.concatenate([np.zeros(0, np.uint64), *ngram_sets(part, words)])
-                np.add.at(counts, (grams & np.uint64(len(counts) - 1)).astype(np.int64), np.uint32(1))
-        rows = np.minimum(counts, 255).astype(np.uint8).reshape(-1, CHUNK)
+                slots, times = np.unique(grams & np.uint64(len(counts) - 1), return_counts=True)
+                counts[slots] = np.minimum(counts[slots] + times, 255)
+        rows = counts.reshape(-1, CHUNK)
+        ta.give_back_memory()
         yield pa.RecordBatch.from_arrays([pa.array(range(len(rows)), pa.int32()), pa.array([pa.compress(row.tobytes(), "zstd", asbytes=True) for row in rows], pa.binary())],
                                          ["chunk", "counts"])
 
@@ -249,6 +251,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         table = table.take(rows)
         sets = [x for part in ta.slices(table["text"]) for x in ngram_sets(part, words)]
         links = similar_pairs(nodes, table["tile"].to_numpy(), sets, percent)
+        del table, sets
+        ta.give_back_memory()
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     links = placed.groupBy("component", "low", "high").applyInArrow(compare, "a bigint, b bigint")
