@@ -304,3 +304,9 @@ def test_quarantine_load_of_clean_lines_has_an_empty_quarantine(spark, tmp_path)
     rows, bad = landing.load_with_quarantine(spark, _frame(spark, clean), str(tmp_path / "clean"))
     assert bad.count() == 0
     assert rows.count() == csv_lines.accepted_rows(_frame(spark, clean)).count()
+
+
+def test_each_field_is_looked_up_once_when_lines_are_filtered(spark):
+    lines = spark.createDataFrame([("a.csv", 1, "carat,price"), ("a.csv", 2, "0.5,400")], "file_name string, line_no bigint, line string")
+    plan = csv_lines.accepted_rows(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("element_at(") == len(csv_lines.GEM_LAYOUT.order)
