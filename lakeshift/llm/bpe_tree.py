@@ -116,17 +116,34 @@ def encode_words(tokenizer: Tokenizer, part: pa.Array) -> tuple[np.ndarray, np.n
     lists = pc.ascii_split_whitespace(pc.fill_null(part.cast(pa.large_string()), ""))
     words = lists.flatten().dictionary_encode()
     flat, sizes = encode_apart(tokenizer, words.dictionary)
-    which = words.indices.to_numpy()
-    ends = np.cumsum(sizes[which])
-    place = np.repeat((np.cumsum(sizes) - sizes)[which] - (ends - sizes[which]), sizes[which]) + np.arange(ends[-1] if len(ends) else 0)
+    ends = np.concatenate([[0], np.cumsum(sizes[words.indices.to_numpy()])])
     bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))]).astype(np.int64)
-    return flat[place], np.concatenate([[0], ends])[bounds]
+    return ta.list_column(flat, np.concatenate([[0], np.cumsum(sizes)])).take(words.indices).flatten().to_numpy(), ends[bounds]
 
 
 def decode_rows(tokenizer: Tokenizer, ids: np.ndarray, first: np.ndarray) -> list[str]:
     return [tokenizer.decode(ids[a:b].tolist(), skip_special_tokens=False) for a, b in zip(first[:-1], first[1:])]
 
 
+def encode_column(tokenizer: Tokenizer, text: pa.Array, decode: bool) -> pa.StructArray:
+    """Ids of each text and, with `decode`, the text that they decode to.
+
+    The ids of all slices grow in one array, so that they never lie in memory twice.
+    """
+    ids, firsts, decoded = np.zeros(0, np.int32), [np.zeros(1, np.int64)], []
+    for part in ta.slices(text):
+        found, first = encode_words(tokenizer, part)
+        at = len(ids)
+        ids.resize(at + len(found), refcheck=False)
+        ids[at:] = found
+        firsts.append(first[1:] + at)
+        decoded.append(pa.array(decode_rows(tokenizer, found, first), pa.string()) if decode else pa.nulls(len(part), pa.string()))
+        del found
+        ta.give_back_memory()
+    lists = ta.list_column(ids, np.concatenate(firsts)).cast(pa.list_(pa.int32()))
+    return pa.StructArray.from_arrays([lists, pa.concat_arrays(decoded) if decoded else pa.array([], pa.string())], ["ids", "decoded"])
+
+
 def encode_documents(docs: DataFrame, tokenizer_file: str, decode: bool = True, leaf: int = LEAF) -> DataFrame:
     """Return `row`, the given row as a struct, `ids`, and `decoded`, the text that the ids decode to (null without `decode`)."""
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -135,12 +152,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, decode: bool = True,
 
     @ta.arrow_function(kind)
     def encode(text: pa.Array) -> pa.Array:
-        parts, tokenizer = [], tokenizer_of(definition.value)
-        for part in ta.slices(text, 1 << 22):
-            ids, first = encode_words(tokenizer, part)
-            parts.append({"ids": ta.list_column(ids, first),
-                          "decoded": pa.array(decode_rows(tokenizer, ids, first) if decode else [None] * len(part), pa.string())})
-        return ta.struct_of(kind, parts)
+        return encode_column(tokenizer_of(definition.value), text, decode)
 
     packed = docs.select(F.struct("*").alias("row"), F.coalesce(F.length("text"), F.lit(0)).alias("size"))
     short = packed.where(F.col("size") <= leaf).select("row", encode("row.text").alias("code"))
@@ -165,6 +177,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, decode: bool = True,
                  for row, at in zip(rows, cuts)]
         tokenizer = tokenizer_of(definition.value)
         ids = join_tree(tokenizer, "".join(row["piece"] for row in rows), cuts, parts).ids
+        del rows, parts
+        ta.give_back_memory()
         return pa.table({"text_key": table["text_key"][:1], "ids": pa.array([ids], pa.list_(pa.int32())),
                          "decoded": pa.array([tokenizer.decode(ids.tolist(), skip_special_tokens=False) if decode else None], pa.string())})
 

@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -182,3 +183,12 @@ def test_empty_tables(docs):
     assert secret_index.find_secrets(none).count() == 0
     assert bpe_tree.encode_documents(none, bpe_tree.default_tokenizer()).count() == 0
     assert pitman_yor.score_texts(none.select("doc_id", "text", F.lit(False).alias("held_out")), sweeps=1, averaged=1).count() == 0
+
+
+def test_ids_of_many_slices_are_those_of_each_text():
+    with open(bpe_tree.default_tokenizer(), encoding="utf-8") as file:
+        tokenizer = bpe_tree.tokenizer_of(file.read())
+    texts = [None, "", *(f"word{k} Straße\n" * 500 for k in range(4)), " last one "]
+    made = bpe_tree.encode_column(tokenizer, pa.array(texts * 100), decode=False).to_pylist()
+    assert [row["ids"] for row in made] == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts] * 100
+    assert {row["decoded"] for row in made} == {None}
