@@ -4,23 +4,26 @@ A document's set holds its different runs of `words` words, A-Z in lower case; a
 run, and a text without a word has an empty set and links with nothing. Two documents link when
 their sets' Jaccard similarity is at least `percent` / 100.
 
-If two sets are that similar, then under any order of all n-grams the first few of one set (its
-prefix) share one with the prefix of the other. So candidates must meet in their prefixes under
-each of several global orders before their sets are compared. All orders put rare n-grams first and
-differ among equally rare ones. Similar sets have similar sizes, so prefixes meet only within
-neighbouring bands of sizes, and there the smaller set needs only about half of its prefix. How rare one is comes from a table of hashed counts over all
-documents; its size is fixed, and collisions in it only cost time, since any order is a valid one.
-
-Copies with equal sets are one node from the start. Nodes that meet under the first order, over any
-number of others, form clusters. Each further order splits the clusters: only members that also meet
-under it stay together. What is left is compared tile by tile inside tasks, so pairs never become
-rows; a document leaves a comparison once it is in the same component. A cluster of n different
-documents costs n * n / 2 vectorised comparisons at worst, spread over its pairs of tiles.
+Two sets that are this similar differ in few n-grams. So each set is cut into more parts than there can
+be differences, by ranges of the n-grams' hashes, and some parts of two similar sets must be equal. A
+part holds several n-grams, so other texts hardly ever share one. N-grams that are frequent over all
+documents are left out of the parts, as many texts have them in common. A set with too many empty parts,
+such as a text of frequent lines, also looks for others of this kind by its prefix: if all n-grams are
+ordered, rare ones first, then the first few of two similar sets share one. Similar sets have similar
+sizes, so sets meet only within bands of sizes. How rare an n-gram is comes from a table of hashed counts
+over all documents; its size is fixed, and collisions in it only cost time, since any order is a valid one.
+
+Copies with equal sets are one node from the start. Nodes that meet, over any number of others, form
+clusters. These are compared tile by tile inside tasks, so pairs never become rows; a document leaves a
+comparison once it is in the same component. A cluster of n different documents costs n * n / 2
+vectorised comparisons at worst, spread over its pairs of tiles.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +39,7 @@ SKETCH_BITS = 24
 CHUNK = 1 << 16
 TILE = 1500
 ORDERS = 3
+BAND = 1.5
 
 
 def ngram_sets(part: pa.Array, words: int) -> list[np.ndarray]:
@@ -59,20 +63,55 @@ def prefix_length(size: int, percent: int) -> int:
     return size + (-percent * size) // 100 + 1
 
 
-def short_length(size: int, percent: int) -> int:
-    """The same for the smaller of two similar sets, which share at least 2 * percent / (100 + percent) of it."""
-    return size + (-2 * percent * size) // (100 + percent) + 1
+def differences(size: int, percent: int) -> int:
+    """The most n-grams that are in only one of two similar sets, the smaller of which has this size."""
+    return size * (100 - percent) // percent
 
 
-def prefix(grams: np.ndarray, rarity: np.ndarray, percent: int, order: int) -> np.ndarray:
-    """The set's first n-grams when rare ones come first, and then those with small hashes; each order hashes anew.
+def spare_parts(size: int, percent: int) -> int:
+    """How many parts a set has beyond its possible differences; so many parts of two similar sets are equal."""
+    return 2 + differences(size, percent) // 8
 
-    The n-grams that it needs as the smaller of two sets come first.
-    """
+
+def band_of(size: int) -> int:
+    return int(math.log(size) / math.log(BAND))
+
+
+@lru_cache(maxsize=256)
+def parts_in_band(band: int, percent: int) -> int:
+    """Into how many parts the sets of a band are cut: as many as its largest set needs."""
+    largest = math.ceil(BAND ** (band + 1)) + 1
+    return differences(largest, percent) + spare_parts(largest, percent)
+
+
+def prefix(grams: np.ndarray, rarity: np.ndarray, percent: int) -> np.ndarray:
+    """The set's first n-grams when rare ones come first, and then those with small hashes."""
     length = prefix_length(len(grams), percent)
     often = rarity[grams & np.uint64(len(rarity) - 1)].astype(np.uint64)
-    rank = (often << np.uint64(58)) | (ta.mix(grams + np.uint64(order)) >> np.uint64(6))
-    return grams[np.argpartition(rank, [short_length(len(grams), percent) - 1, length - 1])[:length]]
+    rank = (often << np.uint64(58)) | (ta.mix(grams) >> np.uint64(6))
+    return grams[np.argpartition(rank, length - 1)[:length]]
+
+
+def meeting_keys(grams: np.ndarray, rarity: np.ndarray, usual: int, percent: int) -> np.ndarray:
+    """Keys of a sorted set, one of which it shares with every similar set that is not equal to it.
+
+    N-grams with more than `usual` digits in `rarity` are frequent. The set meets larger ones in their band.
+    """
+    size = len(grams)
+    if differences(size, percent) == 0:
+        return grams[:0]
+    used = differences(size, percent) + spare_parts(size, percent)
+    rare = grams[rarity[grams & np.uint64(len(rarity) - 1)] <= usual]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(rare, dtype=np.uint64)])
+    keys = []
+    for band in range(band_of(size), band_of(100 * size // percent) + 1):
+        part = (rare >> np.uint64(32)) * np.uint64(parts_in_band(band, percent)) >> np.uint64(32)
+        bounds = np.searchsorted(part, np.arange(used + 1, dtype=np.uint64))
+        filled = np.flatnonzero(np.diff(bounds))
+        keys.append(ta.mix(sums[bounds[filled + 1]] - sums[bounds[filled]] + ta.mix(filled.astype(np.uint64) + np.uint64(band << 32))))
+        if used - len(filled) >= spare_parts(-(-size * percent // 100), percent):
+            keys.append(ta.mix(prefix(grams, rarity, percent) + np.uint64(band + 1)))
+    return np.concatenate(keys)
 
 
 def ngram_rarity(docs: DataFrame, words: int) -> np.ndarray:
@@ -115,10 +154,11 @@ def picked(first: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.repeat(first[rows] - at, sizes) + np.arange(sizes.sum()), at
 
 
-def similar_pairs(nodes: np.ndarray, tiles: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that join every two similar sets, directly or over others; sets of two tiles are compared across tiles only.
+def similar_pairs(nodes: np.ndarray, tiles: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Link every node to the smallest one that it reaches over similar sets; sets of two tiles are compared across tiles only.
 
-    Here the orders go by how many of these sets hold an n-gram, counted exactly.
+    Only sets that meet in their prefixes under several orders are compared. The orders go by how many of
+    these sets hold an n-gram, counted exactly. `nodes` ascend.
     """
     sizes = np.array([len(x) for x in sets])
     _, codes, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -137,7 +177,7 @@ def similar_pairs(nodes: np.ndarray, tiles: np.ndarray, sets: list[np.ndarray],
     by_gram = np.argsort(flat, kind="stable")
     holders = ta.owners(heads)[by_gram]
     lists = np.searchsorted(flat[by_gram], np.arange(len(held) + 1))
-    component, links, across = np.arange(len(sets)), [], tiles.min() != tiles.max()
+    component, across = np.arange(len(sets)), tiles.min() != tiles.max()
     marked = np.zeros(len(held), bool)
     for at in range(len(sets) - 1):
         others = np.unique(holders[picked(lists, flat[heads[at] : heads[at + 1]])[0]])
@@ -161,8 +201,9 @@ def similar_pairs(nodes: np.ndarray, tiles: np.ndarray, sets: list[np.ndarray],
         for other in others[100 * shared >= percent * (sizes[at] + sizes[others] - shared)]:
             if component[other] != component[at]:
                 component[component == component[other]] = component[at]
-                links.append((nodes[at], nodes[other]))
-    return links
+    _, smallest, which = np.unique(component, return_index=True, return_inverse=True)
+    linked = np.flatnonzero(smallest[which] != np.arange(len(sets)))
+    return nodes[smallest[which[linked]]], nodes[linked]
 
 
 def shared_keys(postings: DataFrame) -> DataFrame:
@@ -171,11 +212,6 @@ def shared_keys(postings: DataFrame) -> DataFrame:
     return postings.select("node", hub.alias("hub")).where("hub != node").select("hub", "node")
 
 
-def meeting_nodes(postings: DataFrame) -> DataFrame:
-    """Return `node` and `component` for all nodes that share a `key` with another one, over any number of others."""
-    return connected_components(shared_keys(postings))
-
-
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Return `row_key`, `doc_id`, `n_shingles`, `component` and `component_id`, the smallest doc_id a document links to, over any number of links.
 
@@ -184,59 +220,42 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    rarity = spark.sparkContext.broadcast(ngram_rarity(docs, words))
-    kind = pa.struct([("n_shingles", pa.int64()), ("node", pa.int64()), ("prefix", pa.list_(pa.int64()))])
+    signature_kind = pa.struct([("n_shingles", pa.int64()), ("node", pa.int64())])
+    posting_kind = pa.struct([("node", pa.int64()), ("keys", pa.list_(pa.int64()))])
 
-    def prefixes(sets: list[np.ndarray], order: int) -> pa.Array:
-        heads = [prefix(x, rarity.value, percent, order) for x in sets]
-        return ta.list_column(np.concatenate(heads).view(np.int64), np.concatenate([[0], np.cumsum([len(x) for x in heads])]))
+    def set_nodes(sets: list[np.ndarray]) -> tuple[np.ndarray, pa.Array]:
+        sizes = np.array([len(x) for x in sets])
+        node = ta.mix(np.array([x.sum(dtype=np.uint64) for x in sets], np.uint64) + sizes.astype(np.uint64)).view(np.int64)
+        return sizes, pa.array(node, mask=sizes == 0)
 
-    @ta.arrow_function(kind)
+    @ta.arrow_function(signature_kind)
     def signature(text: pa.Array) -> pa.Array:
-        parts = []
-        for part in ta.slices(text):
-            sets = ngram_sets(part, words)
-            sizes = np.array([len(x) for x in sets])
-            node = ta.mix(np.array([x.sum(dtype=np.uint64) for x in sets], np.uint64) + sizes.astype(np.uint64)).view(np.int64)
-            parts.append({"n_shingles": sizes, "node": pa.array(node, mask=sizes == 0), "prefix": prefixes(sets, 0)})
-        return ta.struct_of(kind, parts)
+        parts = [set_nodes(ngram_sets(part, words)) for part in ta.slices(text)]
+        return ta.struct_of(signature_kind, [{"n_shingles": sizes, "node": node} for sizes, node in parts])
 
     folder = run_folder(spark, "ngram-join")
-    path = f"{folder}/signatures"
-    docs.select("doc_id", "row_key", signature("text").alias("s")).select("doc_id", "row_key", "s.*").write.parquet(path)
-    signatures = spark.read.parquet(path)
-
-    band = F.floor(F.log("n_shingles") / (1.001 * np.log(100 / percent))) if percent < 100 else 2 * F.col("n_shingles")
-    short = F.col("n_shingles") - F.ceil(2 * percent * F.col("n_shingles") / (100 + percent)) + 1
-
-    def postings(sets: DataFrame, grams: str, *group: str) -> DataFrame:
-        """Each set's prefix in its own band, and what it needs as the smaller set in the next one."""
-        own = sets.where("node IS NOT NULL").select("node", *group, band.alias("band"), short.alias("short"), F.posexplode(grams).alias("at", "gram"))
-        bands = F.when(F.col("at") < F.col("short"), F.array("band", F.col("band") + 1)).otherwise(F.array("band"))
-        return own.select("node", *group, "gram", F.explode(bands).alias("band")).select("node", F.xxhash64(*group, "gram", "band").alias("key"))
-
-    clusters = meeting_nodes(postings(signatures, "prefix"))
-    nodes = signatures.where("node IS NOT NULL").groupBy("node").agg(F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"))
-    nodes.join(clusters, "node").write.parquet(f"{folder}/candidates")
-    candidates = spark.read.parquet(f"{folder}/candidates")
-    wanted = KeyFilter(candidates.select("row_key")).may_hold("row_key")
-    further_kind = pa.struct([(f"order_{k}", pa.list_(pa.int64())) for k in range(1, ORDERS)])
-
-    @ta.arrow_function(further_kind)
-    def further_prefixes(text: pa.Array) -> pa.Array:
+    docs.select("doc_id", "row_key", signature("text").alias("s")).select("doc_id", "row_key", "s.*").write.parquet(f"{folder}/signatures")
+    signatures = spark.read.parquet(f"{folder}/signatures")
+
+    counted = ngram_rarity(docs, words)
+    usual = max(3, int(np.median(counted)) + 1)
+    rarity = spark.sparkContext.broadcast(counted)
+    del counted
+
+    @ta.arrow_function(posting_kind)
+    def postings(text: pa.Array) -> pa.Array:
         parts = []
         for part in ta.slices(text):
             sets = ngram_sets(part, words)
-            parts.append({f"order_{k}": prefixes(sets, k) for k in range(1, ORDERS)})
-        return ta.struct_of(further_kind, parts)
-
-    (docs.where(wanted).select("row_key", further_prefixes("text").alias("p")).join(candidates.select("row_key", "node", "n_shingles"), "row_key")
-         .select("node", "n_shingles", "p.*").write.parquet(f"{folder}/prefixes"))
-    further = spark.read.parquet(f"{folder}/prefixes")
-    for order in range(1, ORDERS):
-        clusters = meeting_nodes(postings(further.join(clusters, "node"), f"order_{order}", "component"))
+            keys = [meeting_keys(x, rarity.value, usual, percent) for x in sets]
+            parts.append({"node": set_nodes(sets)[1],
+                          "keys": ta.list_column(np.concatenate(keys).view(np.int64), np.concatenate([[0], np.cumsum([len(x) for x in keys])]))})
+        return ta.struct_of(posting_kind, parts)
+
+    clusters = connected_components(shared_keys(docs.select(postings("text").alias("p")).select("p.node", F.explode("p.keys").alias("key"))))
+    nodes = signatures.where("node IS NOT NULL").groupBy("node").agg(F.min("row_key").alias("row_key"))
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    members = candidates.select("node", "row_key").join(clusters, "node").join(sizes, "component")
+    members = nodes.join(clusters, "node").join(sizes, "component")
 
     tile = F.pmod(F.xxhash64("node"), "tiles").cast("int")
     members.write.parquet(f"{folder}/members")
@@ -250,13 +269,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         nodes, rows = np.unique(table["node"].to_numpy(), return_index=True)
         table = table.take(rows)
         sets = [x for part in ta.slices(table["text"]) for x in ngram_sets(part, words)]
-        links = similar_pairs(nodes, table["tile"].to_numpy(), sets, percent)
+        least, linked = similar_pairs(nodes, table["tile"].to_numpy(), sets, percent)
         del table, sets
         ta.give_back_memory()
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+        return pa.table({"a": least, "b": linked})
 
     links = placed.groupBy("component", "low", "high").applyInArrow(compare, "a bigint, b bigint")
-    joined = signatures.drop("prefix").join(connected_components(links), "node", "left")
+    joined = signatures.join(connected_components(links), "node", "left")
     joined = joined.withColumn("component", F.coalesce("component", "node")).drop("node")
     smallest = joined.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return joined.join(smallest, "component", "left").select(

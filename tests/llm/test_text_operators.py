@@ -106,6 +106,22 @@ def test_shared_keys_shuffle_postings_once(spark):
     assert plan.count("Exchange ") == 1 and "Join" not in plan
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_similar_sets_meet_and_texts_with_a_common_passage_do_not(percent):
+    rng, rarity = np.random.default_rng(5), np.zeros(1 << 10, np.uint8)
+    rarity[0] = 9  # n-grams whose last bits are 0 are frequent
+    for size in [*range(1, 60), 300, 900] * 3:
+        base = rng.integers(0, 1 << 64, size, np.uint64, endpoint=False)
+        new = rng.integers(0, 1 << 64, size, np.uint64, endpoint=False)
+        base[: size // 3] &= np.uint64(2**64 - 1024)
+        gone = int(rng.integers(0, size * (100 - percent) // 100 + 1))
+        added = (100 * (size - gone) - percent * size) // percent
+        near = np.unique(np.concatenate([base[gone:], new[:added]]))
+        keys = [set(ngram_join.meeting_keys(np.unique(x), rarity, 3, percent).tolist()) for x in (base, near, np.concatenate([base[: size // 3], new[size // 3 :]]))]
+        assert keys[0] & keys[1] or set(near) == set(base)
+        assert not keys[0] & keys[2]
+
+
 def test_toxicity_ranks_unseen_forms_of_known_words(spark):
     """Made-up texts: each toxic one holds its own ending of the made-up stem `grumf`."""
     rows = [(k, words(k, 30) + (f" grumf{words(k + 5000, 1).strip()}{k}." if k % 4 == 0 else f" calm{k}.")) for k in range(400)]
