@@ -401,19 +401,18 @@ def score_texts(docs: DataFrame, sweeps: int = 5, averaged: int = 3, context_swe
 
         return predict
 
-    def in_context(block: pa.Table, answer: pa.Table, seed: int) -> tuple[dict, Pairs, dict, np.ndarray, np.ndarray]:
-        """The block, its pairs, what is known of its words, and the pairs' counts and present tables."""
+    def in_context(block: pa.Table, answer: pa.Table) -> tuple[dict, Pairs, dict, np.ndarray]:
+        """The block, its pairs, what is known of its words, and the pairs' counts."""
         row = {name: block[name][0] for name in block.column_names}
         order, pairs = np.argsort(answer["pos"].to_numpy()), Pairs(row)
         known = {name: answer[name].to_numpy()[order] for name in answer.column_names}
-        values = unpack(row["pairs"].as_py(), len(pairs.keys))
-        return row, pairs, known, values, pairs.tables(values >> 1, known["old_weight"][pairs.before] * known["old_chance"][pairs.word], discount, seed)
+        return row, pairs, known, unpack(row["pairs"].as_py(), len(pairs.keys))
 
     def seater(seed: int) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
         @tidy_blocks
         def reseat(block: pa.Table, answer: pa.Table) -> pa.Table:
             """Seat the block's pairs anew, and count the tables of those it stands for."""
-            row, pairs, known, values, _ = in_context(block, answer, seed - 1)
+            row, pairs, known, values = in_context(block, answer)
             weight = strength + discount * known["followers"]
             tables = pairs.tables(values >> 1, weight[pairs.before] * known["chance"][pairs.word], discount, seed)
             tables[values & 1 == 0] = 0
@@ -431,13 +430,14 @@ def score_texts(docs: DataFrame, sweeps: int = 5, averaged: int = 3, context_swe
         spelling = states[-1].spelling
         answers = entries.select("home", "pos", "word").join(vocabulary.mapInArrow(predictor(states), f"word string, {answer_columns}"), "word").drop("word")
         if number < context_sweeps:
-            seated = (blocks.select("block", "first", "codes", "words", "counts", "pairs").groupBy("block").cogroup(answers.groupBy("home"))
+            seated = (blocks.select("block", "first", "codes", "words", "counts", "pairs").groupBy("block").cogroup(answers.select("home", "pos", "followers", "chance").groupBy("home"))
                       .applyInArrow(seater(number + 1), "word string, count bigint, old_weight double, old_chance double, followers bigint, customers bigint"))
     tokens, kinds = vocabulary.agg(*[F.coalesce(F.sum(x), F.lit(0)) for x in (F.col("count"), (F.col("count") > 0).cast("int"))]).first()
 
     @tidy_blocks
     def add_up(block: pa.Table, answer: pa.Table) -> pa.Table:
-        row, pairs, known, values, tables = in_context(block, answer, context_sweeps)
+        row, pairs, known, values = in_context(block, answer)
+        tables = pairs.tables(values >> 1, known["old_weight"][pairs.before] * known["old_chance"][pairs.word], discount, context_sweeps)
         counts, first = known["count"], pairs.first
         base = np.log10((counts + 0.1) / (tokens + 0.1 * (kinds + 1)))
         parent = (strength + discount * known["followers"])[pairs.before] * known["chance"][pairs.word]
