@@ -11,15 +11,18 @@ parent's weight goes to known words by spelling, half to all alike, and an unkno
 
 Words are runs of characters other than ASCII white space, with A-Z in lower case; each text ends with
 one end token. Counts cover all training texts. Texts are turned into blocks of codes once and stored in
-buckets. Blocks stay there: only their different words and word pairs are shuffled, to the buckets and back. Pairs travel as packed lists of hashes, and
-their counts return in the same order. A pair's tables are drawn from its hash, so every block that holds
-the pair draws the same. A null text has the end token alone.
+buckets. Blocks stay there: only their different words and word pairs are shuffled, as packed lists in the order of
+their hashes, and what is known of them returns in the same order. A pair's tables are drawn from its hash, so every
+block that holds the pair draws the same. A null text has the end token alone.
+
+Lists of words are stored as bytes, with a space after each word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +38,8 @@ GROUPS = 16
 BLOCK = 1 << 24
 BUCKET = 1 << 19
 END = b"\n"
+SPACE = 0x20
+SYMBOLS = np.where(np.arange(256) == SPACE, STOP, np.arange(256)).astype(np.int32)
 
 
 def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, rng: np.random.Generator, singly: int = 12) -> np.ndarray:
@@ -43,7 +48,7 @@ def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, rng: np.rand
     The first customers are seated one by one, the tables of all later ones are drawn together.
     """
     tables = (customers > 0).astype(float)
-    for seated in range(1, singly):
+    for seated in range(1, min(singly, int(customers.max(initial=1)))):
         opens = rng.random(len(customers)) < fresh / (fresh + seated - discount * tables)
         tables += opens & (customers > seated)
     more = customers > singly
@@ -68,16 +73,35 @@ class KeyedDraws:
             return mean
         draw, angle = self.random(len(mean)), self.random(len(mean))
         small, drawn = np.minimum(mean, 50), np.zeros(len(mean))
-        term = np.exp(-small)
+        left, term = np.arange(len(mean)), np.exp(-small)
         below = term.copy()
         for k in range(1, 120):
-            drawn += draw > below
-            term *= small / k
+            above = draw[left] > below
+            left, term, below = left[above], term[above], below[above]
+            if not len(left):
+                break
+            drawn[left] += 1
+            term *= small[left] / k
             below += term
         normal = np.sqrt(-2 * np.log(draw)) * np.cos(2 * np.pi * angle)
         return np.where(mean > 50, np.maximum(np.rint(mean + np.sqrt(mean) * normal), 0), drawn)
 
 
+class Words:
+    """A list of words as stored: their bytes, and where each word starts, with the end of the last."""
+
+    def __init__(self, stored: pa.Buffer) -> None:
+        self.data = np.frombuffer(stored, np.uint8)
+        self.first = np.append(0, np.flatnonzero(self.data == SPACE) + 1)
+
+    def hashes(self) -> np.ndarray:
+        return ta.span_hashes(self.data, self.first[:-1], self.first[1:])
+
+    def column(self) -> pa.LargeBinaryArray:
+        """The words as a column, each with its space."""
+        return pa.Array.from_buffers(pa.large_binary(), len(self.first) - 1, [None, pa.py_buffer(self.first), pa.py_buffer(self.data)])
+
+
 @dataclass
 class Spelling:
     """Predictive probabilities of the next byte, or STOP, after each context of two bytes."""
@@ -94,19 +118,20 @@ class Spelling:
         return Spelling(np.frombuffer(pa.decompress(packed, shape[0] * shape[1] * 4, "zstd"), np.float32).reshape(shape).astype(float))
 
     @staticmethod
-    def places(data: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Context and symbol of every byte and stop of these words, and each word's first place."""
-        sizes = np.diff(first)
-        at = first + np.arange(len(first))
-        symbols = np.full(at[-1], STOP, np.int64)
-        symbols[np.arange(len(data)) + np.repeat(np.arange(len(sizes)), sizes)] = data
-        one = np.concatenate([[STOP], symbols[:-1]])
-        two = np.concatenate([[STOP, STOP], symbols[:-2]])[: len(symbols)]
-        return one * GROUPS + np.where(one == STOP, 0, two % GROUPS), symbols, at
-
-    def log_words(self, data: np.ndarray, first: np.ndarray) -> np.ndarray:
-        context, symbol, at = self.places(data, first)
-        return ta.text_sums(np.log(self.chances[context, symbol]), at)
+    def cells(data: np.ndarray) -> np.ndarray:
+        """For every byte of a list of words, where the table of chances has it after its context."""
+        symbols = SYMBOLS[data]
+        one, two = np.full((2, len(data)), STOP, np.int32)
+        one[1:], two[2:] = symbols[:-1], symbols[:-2]
+        return (one * GROUPS + np.where(one == STOP, 0, two & (GROUPS - 1))) * (STOP + 1) + symbols
+
+    @cached_property
+    def logs(self) -> np.ndarray:
+        return np.log(self.chances).ravel()
+
+    def of_words(self, words: Words) -> np.ndarray:
+        """The probability of spelling each word."""
+        return np.exp(np.add.reduceat(self.logs[self.cells(words.data)], words.first[:-1]))
 
     @staticmethod
     def sample(customers: np.ndarray, before: Spelling | None, rng: np.random.Generator, strength: float = 2.0, discount: float = 0.5) -> Spelling:
@@ -145,15 +170,14 @@ class Sweep:
     spelled: float = 1.0
     strength: float = 10.0
 
-    def fresh(self, data: np.ndarray, first: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Each word's weight of a new table: half by its spelling among the known words, half alike for every word."""
-        chance = np.exp(self.spelling.log_words(data, first))
-        spelled = chance / (self.spelled + np.where(counts == 0, chance, 0))
-        return (self.strength + self.discount * self.tables) * (spelled + 1 / (self.kinds + 1)) / 2
-
-
-def word_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return ta.text_bytes(column.cast(pa.string()))
+    def seat(self, words: Words, customers: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        """Draw each word's tables; return them and its weight of a new one: half by its spelling among the known words, half alike for all."""
+        chance = self.spelling.of_words(words)
+        spelled = chance / (self.spelled + np.where(customers == 0, chance, 0))
+        fresh = (self.strength + self.discount * self.tables) * (spelled + 1 / (self.kinds + 1)) / 2
+        tables, several = np.minimum(customers, 1).astype(float), np.flatnonzero(customers > 1)
+        tables[several] = seat(customers[several], fresh[several], self.discount, rng)
+        return tables, fresh
 
 
 def tidy_batches(function: Callable) -> Callable:
@@ -168,6 +192,17 @@ def tidy_batches(function: Callable) -> Callable:
     return run
 
 
+def tidy_groups(function: Callable) -> Callable:
+    """The same for a function over a group of rows."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        made = function(rows)
+        ta.give_back_memory()
+        return made
+
+    return run
+
+
 def tidy_blocks(function: Callable) -> Callable:
     """The same for a function over a block and what has come for it."""
 
@@ -179,19 +214,55 @@ def tidy_blocks(function: Callable) -> Callable:
     return run
 
 
-def generator(sweep: int, data: np.ndarray) -> np.random.Generator:
-    """Random numbers that a repeated task draws again."""
-    return np.random.default_rng([sweep, len(data), int(data[:4096].sum())])
+def joined(words: pa.Array) -> bytes:
+    """A column of words, each with its space, as a list to store."""
+    _, bounds, data = words.buffers()
+    bounds = np.frombuffer(bounds, np.int64)[words.offset : words.offset + len(words) + 1]
+    return data[int(bounds[0]) : int(bounds[-1])].to_pybytes()
+
+
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
+    for batch in batches:
+        for k in range(batch.num_rows):
+            yield {name: batch.column(name)[k] for name in batch.schema.names}
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress 64-bit numbers, with their bytes of equal weight side by side."""
-    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+    """Compress numbers, with their bytes of equal weight side by side."""
+    return pa.compress(np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), "zstd", asbytes=True)
+
 
+def unpack(packed: bytes | pa.Buffer, size: int, kind: type = np.int64) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(packed, size * width, "zstd", asbytes=True), np.uint8).reshape(width, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
-def unpack(packed: bytes, size: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, size * 8, "zstd", asbytes=True), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
+
+def sorting(keys: np.ndarray) -> np.ndarray:
+    """The order that sorts these hashes, equal ones by place.
+
+    Sorting their upper bits with the places below them is much faster than `argsort`, and nearly always enough.
+    """
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64)) & low).astype(np.int64)
+    ranked = keys[order]
+    return order if (ranked[1:] >= ranked[:-1]).all() else np.argsort(keys, kind="stable")
+
+
+def ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each different hash stands first, in their order, and the rank of every hash among them."""
+    order = sorting(keys)
+    ranked, which = keys[order], np.empty(len(keys), np.int64)
+    new = np.append(True, ranked[1:] != ranked[:-1])[: len(keys)]
+    which[order] = np.cumsum(new) - 1
+    return order[new], which
+
+
+def spans(ranked: np.ndarray, buckets: int) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """The buckets that these sorted hashes fall into, and the span of each."""
+    bucket = ((ranked >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    at = np.flatnonzero(np.diff(bucket, prepend=-1))
+    return bucket[at], list(zip(at, np.append(at[1:], len(bucket))))
 
 
 class Pairs:
@@ -199,24 +270,22 @@ class Pairs:
 
     def __init__(self, row: dict[str, pa.Scalar]) -> None:
         self.first = row["first"].values.to_numpy()
-        codes = np.frombuffer(pa.decompress(row["codes"].as_buffer(), int(self.first[-1]) * 4, "zstd"), np.int32)
-        data, bounds = word_bytes(row["words"].values)
-        hashes = ta.span_hashes(data, bounds[:-1], bounds[1:])
-        found, which = np.unique(np.roll(codes, 1).astype(np.int64) * len(hashes) + codes, return_inverse=True)
-        before, word = np.divmod(found, len(hashes))
-        keys = ta.mix(ta.mix(hashes[before]) + hashes[word])
-        order = np.argsort(keys)
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        self.codes, self.size = codes, len(hashes)
-        self.before, self.word, self.keys, self.of_token = before[order], word[order], keys[order], place[which]
+        self.codes = np.frombuffer(pa.decompress(row["codes"].as_buffer(), int(self.first[-1]) * 4, "zstd"), np.int32)
+        self.hashes, before = Words(row["words"].as_buffer()).hashes(), np.roll(self.codes, 1)
+        keys = ta.mix(ta.mix(self.hashes)[before] + self.hashes[self.codes])
+        at, self.of_token = ranks(keys)
+        self.before, self.word, self.keys = before[at], self.codes[at], keys[at]
 
     def tables(self, counts: np.ndarray, fresh: np.ndarray, discount: float, seed: int) -> np.ndarray:
         """The tables of each pair; without weight for a new one, a single table."""
-        tables = np.minimum(counts, 1).astype(float)
-        for part in (np.flatnonzero((counts > 1) & (counts <= 12)), np.flatnonzero(counts > 12)):
+        tables, least = np.minimum(counts, 1).astype(float), [2, 3, 5, 8, 13, np.inf]
+        for part in (np.flatnonzero((counts >= low) & (counts < high)) for low, high in zip(least, least[1:])):
             tables[part] = seat(counts[part], fresh[part], discount, KeyedDraws(self.keys[part], seed))
-        return tables
+        return tables.astype(np.int64)
+
+    def seated(self, tables: np.ndarray, own: np.ndarray) -> bytes:
+        """For each of the block's words, the tables of the pairs that it opens, then of those that it closes, if the block stands for them."""
+        return pack(np.concatenate([np.bincount(side[own], tables[own], len(self.hashes)) for side in (self.before, self.word)]).astype(np.int64))
 
 
 def in_buckets(rows: DataFrame, path: str) -> DataFrame:
@@ -231,32 +300,28 @@ def in_buckets(rows: DataFrame, path: str) -> DataFrame:
 def count_pairs(blocks: DataFrame) -> DataFrame:
     """For each block its pairs' training counts over all blocks, doubled, plus 1 in the one block that stands for the pair.
 
-    `followers` and `customers` count, for each of the block's words, the pairs that it opens and closes.
+    Each pair seen in training starts with one table; `seated` has the tables by word, as `Pairs.seated` gives them.
     """
     buckets = 1 + (blocks.agg(F.sum(F.element_at("first", -1))).first()[0] or 0) // BUCKET
 
     @tidy_batches
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                row = {name: batch.column(name)[k] for name in batch.schema.names}
-                pairs = Pairs(row)
-                train = np.repeat(~row["held_out"].values.to_numpy(zero_copy_only=False), np.diff(pairs.first))
-                counts = np.bincount(pairs.of_token[train], minlength=len(pairs.keys))
-                bucket = ((pairs.keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-                used, at = np.unique(bucket, return_index=True)
-                spans = list(zip(at, np.append(at[1:], len(bucket))))
-                yield pa.RecordBatch.from_pydict({
-                    "block": pa.array([row["block"].as_py()] * len(used), pa.int64()), "bucket": used, "size": np.array([b - a for a, b in spans], np.int64),
-                    "keys": pa.array([pack(np.diff(pairs.keys[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
-                    "counts": pa.array([pack(counts[a:b]) for a, b in spans], pa.binary())})
+        for row in rows_of(batches):
+            pairs = Pairs(row)
+            train = np.repeat(~row["held_out"].values.to_numpy(zero_copy_only=False), np.diff(pairs.first))
+            counts = np.bincount(pairs.of_token[train], minlength=len(pairs.keys))
+            used, parts = spans(pairs.keys, buckets)
+            yield pa.RecordBatch.from_pydict({
+                "block": pa.array([row["block"].as_py()] * len(used), pa.int64()), "bucket": used, "size": np.array([b - a for a, b in parts], np.int64),
+                "keys": pa.array([pack(np.diff(pairs.keys[a:b], prepend=np.uint64(0))) for a, b in parts], pa.binary()),
+                "counts": pa.array([pack(counts[a:b]) for a, b in parts], pa.binary())})
 
     def add(messages: pa.Table) -> pa.Table:
         messages = messages.sort_by("block")
         sizes = messages["size"].to_pylist()
-        keys = np.concatenate([np.cumsum(unpack(x, n).view(np.uint64)) for x, n in zip(messages["keys"].to_pylist(), sizes)])
+        keys = np.concatenate([np.cumsum(unpack(x, n, np.uint64)) for x, n in zip(messages["keys"].to_pylist(), sizes)])
         counts = np.concatenate([unpack(x, n) for x, n in zip(messages["counts"].to_pylist(), sizes)])
-        _, first, which = np.unique(keys, return_index=True, return_inverse=True)
+        first, which = ranks(keys)
         counted = 2 * np.bincount(which, counts).astype(np.int64)[which]
         counted[first] += 1
         parts = np.split(counted, np.cumsum(sizes)[:-1])
@@ -266,18 +331,55 @@ def count_pairs(blocks: DataFrame) -> DataFrame:
     def tally(block: pa.Table, counted: pa.Table) -> pa.Table:
         pairs, counted = Pairs({name: block[name][0] for name in block.column_names}), counted.sort_by("bucket")
         values = np.concatenate([unpack(x, n) for x, n in zip(counted["counted"].to_pylist(), counted["size"].to_pylist())])
-        own = (values & 1 == 1) & (values > 1)
-        block = block.select(["block"])
-        for name, side in (("followers", pairs.before), ("customers", pairs.word)):
-            block = block.append_column(name, pa.array([np.bincount(side[own], minlength=pairs.size)], pa.list_(pa.int64())))
-        for name, count in (("once", 1), ("twice", 2)):
-            block = block.append_column(name, pa.array([int((values[own] >> 1 == count).sum())], pa.int64()))
-        return block.append_column("pairs", pa.array([pack(values)], pa.binary()))
+        own, tables = values & 1 == 1, np.minimum(values >> 1, 1)
+        return pa.table({"block": block["block"], "once": [int((values == 3).sum())], "twice": [int((values == 5).sum())],
+                         "pairs": pa.array([pack(values)], pa.binary()), "tables": pa.array([pack(tables)], pa.binary()),
+                         "seated": pa.array([pairs.seated(tables, own)], pa.binary())})
 
     counted = (blocks.select("block", "held_out", "first", "codes", "words").mapInArrow(deal, "block bigint, bucket bigint, size bigint, keys binary, counts binary")
                .groupBy("bucket").applyInArrow(add, "block bigint, bucket bigint, size bigint, counted binary"))
     return blocks.select("block", "first", "codes", "words").groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
-        tally, "block bigint, followers array<bigint>, customers array<bigint>, once bigint, twice bigint, pairs binary")
+        tally, "block bigint, once bigint, twice bigint, pairs binary, tables binary, seated binary")
+
+
+def gather_words(blocks: DataFrame) -> DataFrame:
+    """The different words of all blocks, dealt to rows by their hashes, with the sums of what each block has for them.
+
+    A row's `sums` are its words' training counts, then the tables of the pairs that each word opens, then of
+    those that it closes: these are its customers in the word restaurant. `places` says where the words of each
+    block in `homes` stand in the row; `sizes` has their numbers.
+    """
+    buckets = 1 + (blocks.agg(F.sum("kinds")).first()[0] or 0) // BUCKET
+
+    @tidy_batches
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            words, size = Words(row["words"].as_buffer()), row["kinds"].as_py()
+            hashes = words.hashes()
+            order = sorting(hashes)
+            used, parts = spans(hashes[order], buckets)
+            sums = np.concatenate([unpack(row["counts"].as_buffer(), size), unpack(row["seated"].as_buffer(), 2 * size)]).reshape(3, -1)[:, order]
+            dealt = words.column().take(pa.array(order))
+            yield pa.RecordBatch.from_pydict({
+                "home": pa.array([row["block"].as_py()] * len(used), pa.int64()), "bucket": used, "size": np.array([b - a for a, b in parts], np.int64),
+                "words": pa.array([joined(dealt[a:b]) for a, b in parts], pa.binary()), "sums": pa.array([pack(sums[:, a:b]) for a, b in parts], pa.binary())})
+
+    @tidy_groups
+    def merge(messages: pa.Table) -> pa.Table:
+        messages = messages.sort_by("home")
+        sizes = messages["size"].to_pylist()
+        words = Words(pa.py_buffer(b"".join(messages["words"].to_pylist()))).column().dictionary_encode()
+        which, parts = words.indices.to_numpy(), np.concatenate([unpack(x, 3 * n).reshape(3, n) for x, n in zip(messages["sums"].to_pylist(), sizes)], axis=1)
+        sums = np.array([np.bincount(which, part) for part in parts]).astype(np.int64)
+        count, _, customers = sums
+        return pa.table({"bucket": messages["bucket"][:1], "words": pa.array([joined(words.dictionary)], pa.binary()), "sums": pa.array([pack(sums)], pa.binary()),
+                         "homes": pa.array([messages["home"].to_pylist()], pa.list_(pa.int64())), "sizes": pa.array([sizes], pa.list_(pa.int64())),
+                         "places": pa.array([pack(which.astype(np.int32))], pa.binary()), "tokens": [int(count.sum())], "kinds": [int((count > 0).sum())],
+                         "customers": [int(customers.sum())], "once": [int((customers == 1).sum())], "twice": [int((customers == 2).sum())]})
+
+    return (blocks.select("block", "words", "kinds", "counts", "seated").mapInArrow(deal, "home bigint, bucket bigint, size bigint, words binary, sums binary")
+            .groupBy("bucket").applyInArrow(merge, "bucket bigint, words binary, sums binary, homes array<bigint>, sizes array<bigint>, places binary, "
+                                                   "tokens bigint, kinds bigint, customers bigint, once bigint, twice bigint"))
 
 
 def encode_blocks(docs: DataFrame) -> DataFrame:
@@ -303,16 +405,24 @@ def encode_blocks(docs: DataFrame) -> DataFrame:
                 first = first + np.arange(len(first))
                 train = ~rows.column("held_out").to_numpy(zero_copy_only=False)
                 counts = np.bincount(tokens[np.repeat(train, np.diff(first))], minlength=len(words.dictionary))
+                kinds, bounds = ta.text_bytes(words.dictionary)
                 yield pa.RecordBatch.from_pydict({
                     "block": pa.array([number], pa.int64()),
                     "doc_id": pa.array([rows.column("doc_id")], pa.list_(pa.int64())), "held_out": pa.array([rows.column("held_out")], pa.list_(pa.bool_())),
                     "first": pa.array([first], pa.list_(pa.int64())), "codes": pa.array([pa.compress(tokens.astype(np.int32).tobytes(), "zstd", asbytes=True)], pa.binary()),
-                    "words": pa.array([words.dictionary.cast(pa.string())], pa.list_(pa.string())), "counts": pa.array([counts], pa.list_(pa.int64())),
+                    "words": pa.array([np.insert(kinds, bounds[1:], SPACE).tobytes()], pa.binary()),
+                    "kinds": [len(counts)], "counts": pa.array([pack(counts)], pa.binary()),
                 })
                 number += 1
 
     return docs.select("doc_id", "held_out", "text").mapInArrow(
-        encode, "block bigint, doc_id array<bigint>, held_out array<boolean>, first array<bigint>, codes binary, words array<string>, counts array<bigint>")
+        encode, "block bigint, doc_id array<bigint>, held_out array<boolean>, first array<bigint>, codes binary, words binary, kinds bigint, counts binary")
+
+
+def known_of(row: dict[str, pa.Scalar]) -> tuple[Words, np.ndarray]:
+    """The words of a row of the vocabulary, and their sums."""
+    words = Words(row["words"].as_buffer())
+    return words, unpack(row["sums"].as_buffer(), 3 * (len(words.first) - 1)).reshape(3, -1)
 
 
 def seat_words(vocabulary: DataFrame, state: Sweep, number: int) -> tuple[np.ndarray, float]:
@@ -321,17 +431,16 @@ def seat_words(vocabulary: DataFrame, state: Sweep, number: int) -> tuple[np.nda
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, tables = np.zeros(cells), 0.0
-        for batch in batches:
-            data, first = word_bytes(batch.column("word"))
-            counts = batch.column("customers").to_numpy()
-            seats = seat(counts, state.fresh(data, first, counts), state.discount, generator(number, data))
-            context, symbol, at = Spelling.places(data, first)
-            total += np.bincount(context * (STOP + 1) + symbol, np.repeat(seats, np.diff(at)), minlength=cells)
+        for row in rows_of(batches):
+            words, (_, _, customers) = known_of(row)
+            seats, _ = state.seat(words, customers, np.random.default_rng([number, row["bucket"].as_py()]))
+            total += np.bincount(Spelling.cells(words.data), np.repeat(seats, np.diff(words.first)), minlength=cells)
             tables += seats.sum()
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"cell": np.append(used, -1), "customers": np.append(total[used], tables)})
 
-    seen = vocabulary.where("count > 0").mapInArrow(count, "cell bigint, customers double").groupBy("cell").agg(F.sum("customers").alias("customers")).toArrow()
+    seen = (vocabulary.select("bucket", "words", "sums").mapInArrow(count, "cell bigint, customers double")
+            .groupBy("cell").agg(F.sum("customers").alias("customers")).toArrow())
     cell, customers = seen["cell"].to_numpy(), seen["customers"].to_numpy()
     result = np.zeros(cells)
     result[cell[cell >= 0]] = customers[cell >= 0]
@@ -342,15 +451,15 @@ def spelled_share(vocabulary: DataFrame, spelling: Spelling) -> float:
     """The probability that a spelled word is one of those in the training texts."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_pydict({"share": [float(sum(np.exp(spelling.log_words(*word_bytes(batch.column(0)))).sum() for batch in batches))]})
+        known = (known_of(row) for row in rows_of(batches))
+        yield pa.RecordBatch.from_pydict({"share": [float(sum(spelling.of_words(words)[count > 0].sum() for words, (count, _, _) in known))]})
 
-    return vocabulary.where("count > 0").select("word").mapInArrow(add, "share double").agg(F.sum("share")).first()[0] or 1.0
+    return vocabulary.select("words", "sums").mapInArrow(add, "share double").agg(F.sum("share")).first()[0] or 1.0
 
 
 def learn_words(vocabulary: DataFrame, start: Spelling | None, sweeps: int) -> list[Sweep]:
     """The sampler's states over the word restaurant, whose customers are the tables of all contexts."""
-    customers, kinds, once, twice = vocabulary.agg(*[F.coalesce(F.sum(x), F.lit(0)) for x in (
-        F.col("customers"), (F.col("count") > 0).cast("int"), (F.col("customers") == 1).cast("int"), (F.col("customers") == 2).cast("int"))]).first()
+    customers, kinds, once, twice = vocabulary.agg(*[F.coalesce(F.sum(x), F.lit(0)) for x in ("customers", "kinds", "once", "twice")]).first()
     rng, spelling = np.random.default_rng(11), start or Spelling(np.full(((STOP + 1) * GROUPS, STOP + 1), 1 / (STOP + 1)))
     states = [Sweep(spelling, kinds, kinds, customers, discount_of(once, twice), spelled_share(vocabulary, spelling))]
     for number in range(sweeps):
@@ -377,77 +486,78 @@ def score_texts(docs: DataFrame, sweeps: int = 5, averaged: int = 3, context_swe
     folder = run_folder(spark, "pitman-yor")
     texts = in_buckets(encode_blocks(docs), f"{folder}/blocks")
     counted = in_buckets(count_pairs(texts), f"{folder}/pairs")
-    blocks = texts.join(counted.hint("merge"), "block")  # without a shuffle
     discount = discount_of(*counted.agg(*[F.coalesce(F.sum(x), F.lit(0)) for x in ("once", "twice")]).first())
-    entries = blocks.select(F.col("block").alias("home"), F.posexplode(F.arrays_zip("words", "counts", "followers", "customers"))).select(
-        "home", "pos", F.col("col.words").alias("word"), F.col("col.counts").alias("count"), "col.followers", "col.customers")
-    seated = entries.select("word", "count", "followers", "customers", F.lit(0.0).alias("old_weight"), F.lit(0.0).alias("old_chance"))
-    answer_columns = "count bigint, followers bigint, old_weight double, old_chance double, chance double"
 
     def predictor(states: list[Sweep]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         kept = spark.sparkContext.broadcast(states[-averaged:])
 
         @tidy_batches
         def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                data, first = word_bytes(batch.column("word"))
-                customers, chance = batch.column("customers").to_numpy(), np.zeros(batch.num_rows)
+            """Tell each block the training count, followers and chance without context of its words."""
+            for row in rows_of(batches):
+                words, sums = known_of(row)
+                customers, chance = sums[2], np.zeros(sums.shape[1])
                 for number, state in enumerate(kept.value):
-                    fresh = state.fresh(data, first, customers)
-                    seats = seat(customers, fresh, state.discount, generator(1000 + number, data))
+                    seats, fresh = state.seat(words, customers, np.random.default_rng([1000 + number, row["bucket"].as_py()]))
                     chance += (np.maximum(customers - state.discount * seats, 0) + fresh) / (state.strength + state.tokens)
-                yield pa.RecordBatch.from_pydict({name: batch.column(name) for name in ("word", "count", "followers", "old_weight", "old_chance")}
-                                                 | {"chance": chance / len(kept.value)})
+                sizes, chance = row["sizes"].values.to_numpy(), (chance / len(kept.value)).astype(np.float32)
+                parts = np.split(unpack(row["places"].as_buffer(), int(sizes.sum()), np.int32), np.cumsum(sizes)[:-1])
+                yield pa.RecordBatch.from_pydict({
+                    "home": row["homes"].values, "bucket": pa.array([row["bucket"].as_py()] * len(parts), pa.int64()), "size": sizes,
+                    "sums": pa.array([pack(sums[:2, part]) for part in parts], pa.binary()), "chance": pa.array([pack(chance[part]) for part in parts], pa.binary())})
 
         return predict
 
-    def in_context(block: pa.Table, answer: pa.Table) -> tuple[dict, Pairs, dict, np.ndarray]:
-        """The block, its pairs, what is known of its words, and the pairs' counts."""
-        row = {name: block[name][0] for name in block.column_names}
-        order, pairs = np.argsort(answer["pos"].to_numpy()), Pairs(row)
-        known = {name: answer[name].to_numpy()[order] for name in answer.column_names}
-        return row, pairs, known, unpack(row["pairs"].as_py(), len(pairs.keys))
+    def in_context(block: pa.Table, answer: pa.Table) -> tuple[dict, Pairs, np.ndarray, np.ndarray, np.ndarray]:
+        """The block, its pairs and their counts, its words' training counts, and the weight of a new table for each pair."""
+        row, answer = {name: block[name][0] for name in block.column_names}, answer.sort_by("bucket")
+        pairs, sizes = Pairs(row), answer["size"].to_pylist()
+        order, sums, chance = sorting(pairs.hashes), np.empty((2, len(pairs.hashes)), np.int64), np.empty(len(pairs.hashes))
+        sums[:, order] = np.concatenate([unpack(x, 2 * n).reshape(2, n) for x, n in zip(answer["sums"].to_pylist(), sizes)], axis=1)
+        chance[order] = np.concatenate([unpack(x, n, np.float32) for x, n in zip(answer["chance"].to_pylist(), sizes)])
+        fresh = (strength + discount * sums[1])[pairs.before] * chance[pairs.word]
+        return row, pairs, unpack(row["pairs"].as_buffer(), len(pairs.keys)), sums[0], fresh
 
     def seater(seed: int) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
         @tidy_blocks
         def reseat(block: pa.Table, answer: pa.Table) -> pa.Table:
             """Seat the block's pairs anew, and count the tables of those it stands for."""
-            row, pairs, known, values = in_context(block, answer)
-            weight = strength + discount * known["followers"]
-            tables = pairs.tables(values >> 1, weight[pairs.before] * known["chance"][pairs.word], discount, seed)
-            tables[values & 1 == 0] = 0
-            sums = {name: np.bincount(side, tables, pairs.size).astype(np.int64) for name, side in (("followers", pairs.before), ("customers", pairs.word))}
-            return pa.table({"word": row["words"].values, "count": row["counts"].values, "old_weight": weight, "old_chance": known["chance"]} | sums)
+            _, pairs, values, _, fresh = in_context(block, answer)
+            tables = pairs.tables(values >> 1, fresh, discount, seed)
+            return pa.table({"block": block["block"], "tables": pa.array([pack(tables)], pa.binary()),
+                             "seated": pa.array([pairs.seated(tables, values & 1 == 1)], pa.binary())})
 
         return reseat
 
-    spelling = None
-    for number in range(context_sweeps + 1):
-        (seated.groupBy("word").agg(*[F.sum(name).alias(name) for name in ("count", "followers", "customers")],
-                                    *[F.max(name).alias(name) for name in ("old_weight", "old_chance")]).write.parquet(f"{folder}/vocabulary-{number}"))
+    spelling, seated = None, counted.select("block", "tables", "seated")
+    for number in range(context_sweeps + 1):  # the joins by block need no shuffle
+        blocks = texts.select("block", "words", "kinds", "counts").join(seated.select("block", "seated").hint("merge"), "block")
+        gather_words(blocks).write.parquet(f"{folder}/vocabulary-{number}")
         vocabulary = spark.read.parquet(f"{folder}/vocabulary-{number}")
         states = learn_words(vocabulary, spelling, sweeps)
         spelling = states[-1].spelling
-        answers = entries.select("home", "pos", "word").join(vocabulary.mapInArrow(predictor(states), f"word string, {answer_columns}"), "word").drop("word")
+        answers = (vocabulary.select("bucket", "words", "sums", "homes", "sizes", "places")
+                   .mapInArrow(predictor(states), "home bigint, bucket bigint, size bigint, sums binary, chance binary").groupBy("home"))
         if number < context_sweeps:
-            seated = (blocks.select("block", "first", "codes", "words", "counts", "pairs").groupBy("block").cogroup(answers.select("home", "pos", "followers", "chance").groupBy("home"))
-                      .applyInArrow(seater(number + 1), "word string, count bigint, old_weight double, old_chance double, followers bigint, customers bigint"))
-    tokens, kinds = vocabulary.agg(*[F.coalesce(F.sum(x), F.lit(0)) for x in (F.col("count"), (F.col("count") > 0).cast("int"))]).first()
+            blocks = texts.select("block", "first", "codes", "words").join(counted.select("block", "pairs").hint("merge"), "block")
+            anew = blocks.groupBy("block").cogroup(answers).applyInArrow(seater(number + 1), "block bigint, tables binary, seated binary")
+            seated = in_buckets(anew, f"{folder}/tables-{number}")
+    tokens, kinds = vocabulary.agg(*[F.coalesce(F.sum(x), F.lit(0)) for x in ("tokens", "kinds")]).first()
 
     @tidy_blocks
     def add_up(block: pa.Table, answer: pa.Table) -> pa.Table:
-        row, pairs, known, values = in_context(block, answer)
-        tables = pairs.tables(values >> 1, known["old_weight"][pairs.before] * known["old_chance"][pairs.word], discount, context_sweeps)
-        counts, first = known["count"], pairs.first
+        row, pairs, values, counts, fresh = in_context(block, answer)
+        tables, first = unpack(row["tables"].as_buffer(), len(values)), pairs.first
         base = np.log10((counts + 0.1) / (tokens + 0.1 * (kinds + 1)))
-        parent = (strength + discount * known["followers"])[pairs.before] * known["chance"][pairs.word]
-        scores = np.log10((np.maximum((values >> 1) - discount * tables, 0) + parent) / (strength + counts[pairs.before]))
+        scores = np.log10((np.maximum((values >> 1) - discount * tables, 0) + fresh) / (strength + counts[pairs.before]))
         return pa.table({"doc_id": row["doc_id"].values, "held_out": row["held_out"].values, "n_tokens": np.diff(first),
                          "n_known": ta.text_sums(counts[pairs.codes] > 0, first), "base_score": ta.text_sums(base[pairs.codes], first),
                          "score": ta.text_sums(scores[pairs.of_token], first)})
 
-    scored = (blocks.select("block", "doc_id", "held_out", "first", "codes", "words", "pairs").groupBy("block").cogroup(answers.groupBy("home"))
-              .applyInArrow(add_up, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"))
+    blocks = (texts.select("block", "doc_id", "held_out", "first", "codes", "words").join(counted.select("block", "pairs").hint("merge"), "block")
+              .join(seated.select("block", "tables").hint("merge"), "block"))
+    scored = blocks.groupBy("block").cogroup(answers).applyInArrow(
+        add_up, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -172,6 +173,21 @@ def test_chances_of_the_next_word_add_up_to_one(spark):
     assert abs(max(abs(np.linalg.eigvals(chances))) - 1) < 0.01
 
 
+def test_words_of_all_blocks_are_gathered_in_packed_rows(spark):
+    """Thousands of words in several blocks take one row, with the counts of each word and of its different neighbours."""
+    rng = random.Random(3)
+    rows = [(k, " ".join(words(rng.randrange(3000), 1) for _ in range(200)), k % 10 == 0) for k in range(60)]
+    blocks = pitman_yor.encode_blocks(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartition(3, "doc_id")).cache()
+    gathered = pitman_yor.gather_words(blocks.join(pitman_yor.count_pairs(blocks).select("block", "seated"), "block")).toArrow()
+    assert blocks.count() == 3 and gathered.num_rows == 1
+    known, sums = pitman_yor.known_of({name: gathered[name][0] for name in gathered.column_names})
+    found = {word.decode()[:-1]: tuple(row) for word, row in zip(known.column().to_pylist(), sums.T.tolist())}
+    texts = [["\n", *text.split(), "\n"] for _, text, held_out in rows if not held_out]
+    counts, pairs = Counter(word for text in texts for word in text[1:]), {pair for text in texts for pair in zip(text, text[1:])}
+    opened, closed = Counter(before for before, _ in pairs), Counter(word for _, word in pairs)
+    assert found == {word: (counts[word], opened[word], closed[word]) for word in {"\n", *(word for _, text, _ in rows for word in text.split())}}
+
+
 def test_documents_across_token_files(spark, tmp_path):
     stream = [5, 7, 1, 2, 3, 7, 7, 4, 4, 4, 4, 4, 7, 9]
     for number, part in enumerate([stream[:4], stream[4:9], stream[9:]]):
